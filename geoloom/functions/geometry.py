@@ -20,17 +20,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # WKT grammar pieces used to accept or reject geometry text (after blank normalisation).
-_NUM = r"[-+]?(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d+)?"
-_C = rf"{_NUM} {_NUM}(?: {_NUM}){{0,2}}"
-_L = rf"\({_C}(?:,{_C})*\)"
-_P = rf"\({_L}(?:,{_L})*\)"
+_NUM = r"[-+]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][-+]?+\d++)?+"
+_C = rf"{_NUM} {_NUM}(?: {_NUM}){{0,2}}+"
+_L = rf"\({_C}(?:,{_C})*+\)"
+_P = rf"\({_L}(?:,{_L})*+\)"
 _WKT_PATTERNS = {
     "POINT": rf"^POINT\({_C}\)$",
     "LINESTRING": rf"^LINESTRING{_L}$",
     "POLYGON": rf"^POLYGON{_P}$",
-    "MULTIPOINT": rf"^MULTIPOINT\((?:\({_C}\)|{_C})(?:,(?:\({_C}\)|{_C}))*\)$",
+    "MULTIPOINT": rf"^MULTIPOINT\((?:\({_C}\)|{_C})(?:,(?:\({_C}\)|{_C}))*+\)$",
     "MULTILINESTRING": rf"^MULTILINESTRING{_P}$",
-    "MULTIPOLYGON": rf"^MULTIPOLYGON\({_P}(?:,{_P})*\)$",
+    "MULTIPOLYGON": rf"^MULTIPOLYGON\({_P}(?:,{_P})*+\)$",
 }
 POLYGONAL = ("POLYGON", "MULTIPOLYGON")
 LINEAR = ("LINESTRING", "MULTILINESTRING")
@@ -273,19 +273,19 @@ def centroid(geom) -> dict[str, Column]:
         (F.when(t["i"] == 0, F.lit(1.0)).otherwise(F.lit(-1.0)) * F.signum(t["m"]["a2"])).alias("s"),
         t["m"].alias("m")))
     a6 = _sum(F.transform(oriented, lambda t: t["s"] * t["m"]["a2"])) * 3
-    px = _sum(F.transform(oriented, lambda t: t["s"] * t["m"]["mx6"])) / a6
-    py = _sum(F.transform(oriented, lambda t: t["s"] * t["m"]["my6"])) / a6
+    px = F.try_divide(_sum(F.transform(oriented, lambda t: t["s"] * t["m"]["mx6"])), a6)
+    py = F.try_divide(_sum(F.transform(oriented, lambda t: t["s"] * t["m"]["my6"])), a6)
     segs = F.flatten(F.transform(g["parts"], lambda p: segments(p[0])))
     seg_l = F.transform(segs, lambda s: F.struct(
         F.hypot(s["b"]["x"] - s["a"]["x"], s["b"]["y"] - s["a"]["y"]).alias("l"),
         ((s["a"]["x"] + s["b"]["x"]) / 2).alias("mx"), ((s["a"]["y"] + s["b"]["y"]) / 2).alias("my")))
     tot = _sum(F.transform(seg_l, lambda s: s["l"]))
-    lx = _sum(F.transform(seg_l, lambda s: s["l"] * s["mx"])) / tot
-    ly = _sum(F.transform(seg_l, lambda s: s["l"] * s["my"])) / tot
+    lx = F.try_divide(_sum(F.transform(seg_l, lambda s: s["l"] * s["mx"])), tot)
+    ly = F.try_divide(_sum(F.transform(seg_l, lambda s: s["l"] * s["my"])), tot)
     verts = all_vertices(g)
     nv = F.size(verts)
-    vx = _sum(F.transform(verts, lambda p: p["x"])) / nv
-    vy = _sum(F.transform(verts, lambda p: p["y"])) / nv
+    vx = F.try_divide(_sum(F.transform(verts, lambda p: p["x"])), nv)
+    vy = F.try_divide(_sum(F.transform(verts, lambda p: p["y"])), nv)
     t = g["type"]
     return {"cx": F.when(F.size(g["parts"]) == 0, F.lit(None).cast("double"))
             .when(t.isin(*POLYGONAL), px).when(t.isin(*LINEAR), lx).otherwise(vx),
