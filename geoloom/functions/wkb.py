@@ -10,10 +10,11 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 
-@pandas_udf("binary")
+@pandas_udf(T.BinaryType())
 def _point_wkb(x: pd.Series, y: pd.Series) -> pd.Series:
     n = len(x)
     buf = np.empty((n, 21), dtype=np.uint8)
