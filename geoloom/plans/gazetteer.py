@@ -279,3 +279,102 @@ def country_letter_points(spark: SparkSession, folder: str, step: float = 0.5) -
     return j.select("iso", "lon", "lat", chars).select(
         "iso", (F.col("pos") + 1).cast("int").alias("pos"), F.col("col").alias("ch"),
         (F.round(F.col("lon"), 0) + step * F.col("pos")).alias("x"), F.round(F.col("lat"), 0).alias("y"))
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, one view per delivered table) stating what several jobs return.
+# ---------------------------------------------------------------------------------------------
+
+FEATURE_CLASS_LABELS_SQL = """
+SELECT geonameid, featureclass,
+       CASE featureclass WHEN 'A' THEN 'administrative' WHEN 'H' THEN 'water' WHEN 'L' THEN 'area'
+            WHEN 'P' THEN 'populated place' WHEN 'R' THEN 'road' WHEN 'S' THEN 'spot' WHEN 'T' THEN 'terrain'
+            WHEN 'U' THEN 'undersea' WHEN 'V' THEN 'vegetation' ELSE '' END AS class_label
+FROM (SELECT DISTINCT * FROM gazetteer)
+"""
+
+PLACE_POPULATION_RANKS_SQL = """
+WITH p AS (SELECT DISTINCT * FROM gazetteer),
+ppl AS (SELECT geonameid, CAST(RANK() OVER (PARTITION BY countrycode ORDER BY population DESC) AS INTEGER) AS pop_rank
+        FROM p WHERE featurecode LIKE 'PPL%'),
+mt AS (SELECT geonameid, CAST(RANK() OVER (PARTITION BY countrycode ORDER BY dem DESC) AS INTEGER) AS mt_rank
+       FROM p WHERE featurecode = 'MT')
+SELECT p.geonameid, countrycode, featurecode, pop_rank, mt_rank
+FROM p LEFT JOIN ppl USING (geonameid) LEFT JOIN mt USING (geonameid)
+"""
+
+COUNTRY_TOP_PLACES_SQL = """
+WITH r AS (SELECT *, RANK() OVER (PARTITION BY countrycode ORDER BY population DESC) AS rk
+           FROM (SELECT DISTINCT * FROM gazetteer WHERE featurecode LIKE 'PPL%'))
+SELECT countrycode, string_agg(name || '.....' || format('{:,}', population), ';'
+                               ORDER BY population DESC, geonameid) AS pop_ranks
+FROM r WHERE rk <= 5 GROUP BY countrycode
+"""
+
+COUNTRY_TOP_PEAKS_SQL = """
+WITH r AS (SELECT *, RANK() OVER (PARTITION BY countrycode ORDER BY dem DESC) AS rk
+           FROM (SELECT DISTINCT * FROM gazetteer WHERE featurecode = 'MT'))
+SELECT countrycode, string_agg(name || '.....' || format('{:,}', coalesce(elevation, dem)) || 'm', ';'
+                               ORDER BY dem DESC, geonameid) AS mt_ranks
+FROM r WHERE rk <= 3 GROUP BY countrycode
+"""
+
+TOP_POPULATION_DENSE_RANKS_SQL = """
+WITH r AS (SELECT *, DENSE_RANK() OVER (ORDER BY population DESC) AS dr FROM (SELECT DISTINCT * FROM gazetteer))
+SELECT geonameid, name, countrycode, population, CAST(dr AS INTEGER) AS dense_rank FROM r WHERE dr <= 10
+"""
+
+PLACE_SERIAL_IDS_SQL = """
+SELECT geonameid, CAST(ROW_NUMBER() OVER (ORDER BY geonameid) AS BIGINT) AS fid
+FROM (SELECT DISTINCT geonameid FROM gazetteer)
+"""
+
+POPULATION_QUARTILE_CLASSES_SQL = """
+WITH p AS (SELECT DISTINCT geonameid, population FROM gazetteer WHERE population > 0),
+q AS (SELECT quantile_cont(population, 0.25) AS q1, quantile_cont(population, 0.5) AS q2,
+             quantile_cont(population, 0.75) AS q3, CAST(min(population) AS DOUBLE) AS q0,
+             CAST(max(population) AS DOUBLE) AS q4 FROM p),
+c AS (SELECT p.population, q.*, CASE WHEN population <= q1 THEN 1 WHEN population <= q2 THEN 2
+                                     WHEN population <= q3 THEN 3 ELSE 4 END AS k FROM p, q)
+SELECT CAST(k AS INTEGER) AS quartile_class,
+       any_value(CASE k WHEN 1 THEN q0 WHEN 2 THEN q1 WHEN 3 THEN q2 ELSE q3 END) AS lower_bound,
+       any_value(CASE k WHEN 1 THEN q1 WHEN 2 THEN q2 WHEN 3 THEN q3 ELSE q4 END) AS upper_bound,
+       count(*) AS n_places, min(population) AS min_pop, max(population) AS max_pop
+FROM c GROUP BY k
+"""
+
+NEAREST_PLACES_TO_POINT_SQL = """
+WITH p AS (SELECT DISTINCT geonameid, name, sqrt((lon - 10.0) * (lon - 10.0) + (lat - 45.0) * (lat - 45.0)) AS d
+           FROM gazetteer)
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY d, geonameid) AS INTEGER) AS rn, geonameid, name, d AS distance
+FROM p ORDER BY d, geonameid LIMIT 10
+"""
+
+CAPITAL_ROW_LABELS_SQL = """
+WITH s AS (SELECT *, 5 * round_even(lon / 5, 0) AS sx, 5 * round_even(lat / 5, 0) AS sy
+           FROM (SELECT DISTINCT geonameid, name, lon, lat FROM gazetteer WHERE featurecode = 'PPLC'))
+SELECT sy + 0.0 AS sy, min(sx) + 0.0 AS anchor_x, count(*) AS n,
+       string_agg(name, ' ' ORDER BY sx, lon, geonameid) AS label
+FROM s GROUP BY sy
+"""
+
+WORLD_SQUARE_GRID_SQL = """
+WITH p AS (SELECT DISTINCT geonameid, CAST(lon AS DECIMAL(18, 8)) AS x, CAST(lat AS DECIMAL(18, 8)) AS y FROM gazetteer),
+c AS (SELECT LEAST(CAST(floor(x * 5) AS INTEGER), 899) AS i, LEAST(CAST(floor(y * 5) AS INTEGER), 449) AS j FROM p),
+n AS (SELECT i, j, count(*) AS n FROM c GROUP BY i, j),
+g AS (SELECT CAST(a.i AS INTEGER) AS i, CAST(b.j AS INTEGER) AS j FROM range(-900, 900) a(i), range(-450, 450) b(j))
+SELECT g.i, g.j, g.i / 5.0 AS xmin, g.j / 5.0 AS ymin, CAST(coalesce(n.n, 0) AS BIGINT) AS n_places
+FROM g LEFT JOIN n USING (i, j)
+"""
+
+CELL_PLACE_NAMES_SQL = """
+WITH p AS (SELECT DISTINCT geonameid, name, population, CAST(lon AS DECIMAL(18, 8)) AS x,
+                  CAST(lat AS DECIMAL(18, 8)) AS y FROM gazetteer),
+ci AS (SELECT *, unnest(CASE WHEN x * 5 = floor(x * 5) THEN [floor(x * 5) - 1, floor(x * 5)]
+                             ELSE [floor(x * 5)] END) AS i FROM p),
+cj AS (SELECT *, unnest(CASE WHEN y * 5 = floor(y * 5) THEN [floor(y * 5) - 1, floor(y * 5)]
+                             ELSE [floor(y * 5)] END) AS j FROM ci)
+SELECT CAST(i AS INTEGER) AS i, CAST(j AS INTEGER) AS j, count(*) AS n_places,
+       string_agg(name, ',' ORDER BY population DESC, geonameid) AS places
+FROM cj WHERE i BETWEEN -900 AND 899 AND j BETWEEN -450 AND 449 GROUP BY i, j
+"""
