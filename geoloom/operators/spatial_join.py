@@ -15,6 +15,7 @@ larger. Each round is checkpointed to the shared checkpoint folder.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -159,3 +160,22 @@ def nearest(points: DataFrame, pkey: list[str], x: str, y: str, segs: DataFrame,
     for d in done[1:]:
         out = out.unionByName(d)
     return out
+
+
+def box_pairs(left: DataFrame, right: DataFrame, lbox: Sequence[str], rbox: Sequence[str], cell: float,
+              strict: bool = False) -> DataFrame:
+    """All (left, right) row pairs whose bounding boxes meet (overlap with positive area when
+    ``strict``). Both sides are keyed by the cells their boxes cover; a pair is kept only in the
+    cell holding the lower-left corner of the two boxes' overlap, so each pair appears once."""
+    l0, l1, l2, l3 = lbox
+    r0, r1, r2, r3 = rbox
+    lc = explode_box_cells(left, l0, l1, l2, l3, cell)
+    rc = explode_box_cells(right, r0, r1, r2, r3, cell)
+    j = lc.join(rc, ["__ci", "__cj"])
+    if strict:
+        meet = (F.col(l0) < F.col(r2)) & (F.col(r0) < F.col(l2)) & (F.col(l1) < F.col(r3)) & (F.col(r1) < F.col(l3))
+    else:
+        meet = (F.col(l0) <= F.col(r2)) & (F.col(r0) <= F.col(l2)) & (F.col(l1) <= F.col(r3)) & (F.col(r1) <= F.col(l3))
+    cx = F.floor(F.greatest(F.col(l0), F.col(r0)) / F.lit(cell))
+    cy = F.floor(F.greatest(F.col(l1), F.col(r1)) / F.lit(cell))
+    return j.where(meet & (F.col("__ci") == cx) & (F.col("__cj") == cy)).drop("__ci", "__cj")

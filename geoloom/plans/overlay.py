@@ -1,12 +1,160 @@
-"""Polygon validity and overlay jobs."""
+"""Polygon validity and overlay jobs: repairs, overlaps, differences, level overlays and
+clipping lines to polygons.
+
+Candidate pairs come from the cell join on bounding boxes (``spatial_join.box_pairs``); the
+exact area or length of each pair is measured by the planar kernel (``functions.planar``) in
+pandas UDFs that receive only the coordinates they need.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.functions import pandas_udf
+
+from geoloom.functions import geometry as G
+from geoloom.functions import planar as P
+from geoloom.operators import spatial_join as SJ
+from geoloom.session import ship_package, write_table
+
+
+def xs_of(geom: str) -> Column:
+    return F.transform(F.col(geom)["parts"], lambda p: F.transform(p, lambda r: F.transform(r, lambda v: v["x"])))
+
+
+def ys_of(geom: str) -> Column:
+    return F.transform(F.col(geom)["parts"], lambda p: F.transform(p, lambda r: F.transform(r, lambda v: v["y"])))
+
+
+_VALID_T = T.StructType([T.StructField("is_valid", T.BooleanType()), T.StructField("repaired_area", T.DoubleType())])
+
+
+@pandas_udf(_VALID_T)
+def _validity(xs: pd.Series, ys: pd.Series) -> pd.DataFrame:
+    valid, areas = [], []
+    for px, py in zip(xs, ys):
+        polys = P.to_polygons(px, py)
+        valid.append(P.is_valid_multipolygon(polys))
+        areas.append(float(sum(P.even_odd_area(p) for p in polys)))
+    return pd.DataFrame({"is_valid": valid, "repaired_area": areas})
+
+
+@pandas_udf(T.DoubleType())
+def _intersection_area(xa: pd.Series, ya: pd.Series, xb: pd.Series, yb: pd.Series) -> pd.Series:
+    return pd.Series([P.intersection_area(P.to_polygons(a, b), P.to_polygons(c, d))
+                      for a, b, c, d in zip(xa, ya, xb, yb)], dtype=float)
+
+
+@pandas_udf(T.DoubleType())
+def _covered_area(zx: pd.Series, zy: pd.Series, cxs: pd.Series, cys: pd.Series) -> pd.Series:
+    """Area of the zone covered by the union of the cover polygons (a list per row)."""
+    out = []
+    for a, b, cx, cy in zip(zx, zy, cxs, cys):
+        zone = P.to_polygons(a, b)
+        covers = [] if cx is None else [poly for gx, gy in zip(cx, cy) for poly in P.to_polygons(gx, gy)]
+        n = len(zone)
+        out.append(P.region_area(zone + covers, lambda m: m[:n].any(axis=0) & m[n:].any(axis=0)) if covers else 0.0)
+    return pd.Series(out, dtype=float)
+
+
+def validity(df: DataFrame, geom: str = "g") -> Column:
+    ship_package(df.sparkSession)
+    return _validity(xs_of(geom), ys_of(geom))
 
-from geoloom.plans.streetmap import buildings
+
+def polygon_validation_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """OGC validity of every polygon feature and its area after an even-odd repair; invalid rows
+    are flagged and the repaired areas written."""
+    from geoloom.plans.streetmap import accepted
+    a = accepted(spark, folder).where(F.col("layer") == "multipolygons")
+    out = a.select("osm_id", "layer", validity(a).alias("v")).select("osm_id", "layer", "v.is_valid",
+                                                                        "v.repaired_area")
+    return write_table(out, spark, "polygon_repairs")
 
 
 def valid_buildings(spark: SparkSession, folder: str) -> DataFrame:
-    """Accepted, non-empty building outlines that are valid polygons."""
-    return buildings(spark, folder)
+    """Accepted, non-empty, valid building outlines."""
+    from geoloom.plans.streetmap import buildings
+    b = buildings(spark, folder)
+    return b.withColumn("__v", validity(b)).where("__v.is_valid").drop("__v")
+
+
+def _boxed(df: DataFrame, geom: str, prefix: str) -> DataFrame:
+    b = G.bbox(geom)
+    return df.select("*", *[v.alias(f"{prefix}{k}") for k, v in b.items()])
+
+
+def building_overlaps(spark: SparkSession, folder: str, cell: float = 500.0) -> DataFrame:
+    """Pairs of overlapping valid buildings with their shared area (square metres)."""
+    b = valid_buildings(spark, folder).select(F.col("osm_id"), F.col("osm_id").try_cast("bigint").alias("k"), "g")
+    a = _boxed(b.select(F.col("osm_id").alias("osm_id_a"), F.col("k").alias("ka"), F.col("g").alias("ga")), "ga", "a")
+    c = _boxed(b.select(F.col("osm_id").alias("osm_id_b"), F.col("k").alias("kb"), F.col("g").alias("gb")), "gb", "b")
+    pairs = SJ.box_pairs(a, c, ["axmin", "aymin", "axmax", "aymax"], ["bxmin", "bymin", "bxmax", "bymax"], cell,
+                         strict=True).where(F.col("ka") < F.col("kb"))
+    ship_package(spark)
+    area = _intersection_area(xs_of("ga"), ys_of("ga"), xs_of("gb"), ys_of("gb"))
+    return pairs.select("osm_id_a", "osm_id_b", area.alias("shared_area")).where("shared_area > 0")
+
+
+def zones_minus_buildings(spark: SparkSession, folder: str, cell: float = 2000.0) -> DataFrame:
+    """Open ground of each neighbourhood: its area minus the union of buildings inside it."""
+    from geoloom.plans.streetmap import zones
+    z = _boxed(zones(spark, folder, ["10"]).select("osm_id", "g"), "g", "z")
+    b = _boxed(valid_buildings(spark, folder).select(F.col("g").alias("bg")), "bg", "b")
+    pairs = SJ.box_pairs(z, b, ["zxmin", "zymin", "zxmax", "zymax"], ["bxmin", "bymin", "bxmax", "bymax"], cell)
+    per_zone = pairs.groupBy("osm_id").agg(F.collect_list(xs_of("bg")).alias("cx"), F.collect_list(ys_of("bg")).alias("cy"))
+    j = z.join(per_zone, "osm_id", "left")
+    ship_package(spark)
+    covered = _covered_area(xs_of("g"), ys_of("g"), F.col("cx"), F.col("cy"))
+    out = j.select("osm_id", G.area("g").alias("zone_area"), covered.alias("built_area"))
+    return out.select("osm_id", "zone_area", "built_area", (F.col("zone_area") - F.col("built_area")).alias("open_area"))
+
+
+def basin_level_overlay(spark: SparkSession, folder: str, cell: float = 5.0) -> DataFrame:
+    """Pieces of level-4 and level-6 basins that overlap, with the area of each piece."""
+    from geoloom.plans.basins import basins
+    b4 = _boxed(basins(spark, folder, 4).select(F.col("hybas_id").alias("hybas_id_4"), F.col("g").alias("g4")), "g4", "a")
+    b6 = _boxed(basins(spark, folder, 6).select(F.col("hybas_id").alias("hybas_id_6"), F.col("g").alias("g6")), "g6", "b")
+    pairs = SJ.box_pairs(b4, b6, ["axmin", "aymin", "axmax", "aymax"], ["bxmin", "bymin", "bxmax", "bymax"], cell,
+                         strict=True)
+    ship_package(spark)
+    area = _intersection_area(xs_of("g4"), ys_of("g4"), xs_of("g6"), ys_of("g6"))
+    return pairs.select("hybas_id_4", "hybas_id_6", area.alias("area")).where("area > 1e-12")
+
+
+_CLIP_T = T.StructType([T.StructField("kept_length", T.DoubleType()), T.StructField("kept_parts", T.IntegerType())])
+
+
+@pandas_udf(_CLIP_T)
+def _clip_lines(lx: pd.Series, ly: pd.Series, mx: pd.Series, my: pd.Series) -> pd.DataFrame:
+    lens, parts = [], []
+    for a, b, c, d in zip(lx, ly, mx, my):
+        mask = P.to_polygons(c, d)
+        total, runs = 0.0, 0
+        for x, y in zip(a, b):
+            ln, r = P.clip_line_length(np.column_stack([np.asarray(x, float), np.asarray(y, float)]), mask)
+            total += ln
+            runs += r
+        lens.append(total)
+        parts.append(runs)
+    return pd.DataFrame({"kept_length": lens, "kept_parts": parts})
+
+
+def rivers_clip_to_basin(spark: SparkSession, folder: str) -> DataFrame:
+    """Rivers inside the largest level-4 basin: length kept and number of separate pieces."""
+    from geoloom.plans.raster import largest_level4_basin
+    from geoloom.plans.rivers import rivers
+    mask = _boxed(largest_level4_basin(spark, folder).select(F.col("g").alias("mg")), "mg", "m")
+    r = _boxed(rivers(spark, folder).select("hyriv_id", "g"), "g", "r")
+    # the mask is one polygon (a one-row table), so it is broadcast to the river rows
+    j = r.crossJoin(F.broadcast(mask)).where(
+        (F.col("rxmin") <= F.col("mxmax")) & (F.col("mxmin") <= F.col("rxmax"))
+        & (F.col("rymin") <= F.col("mymax")) & (F.col("mymin") <= F.col("rymax")))
+    lx = F.transform(F.col("g")["parts"], lambda p: F.transform(p[0], lambda v: v["x"]))
+    ly = F.transform(F.col("g")["parts"], lambda p: F.transform(p[0], lambda v: v["y"]))
+    ship_package(spark)
+    out = j.select("hyriv_id", _clip_lines(lx, ly, xs_of("mg"), ys_of("mg")).alias("c"))
+    return out.select("hyriv_id", "c.kept_length", "c.kept_parts").where("kept_length > 0")
