@@ -125,3 +125,51 @@ def key_violations(spark: SparkSession, folder: str) -> DataFrame:
                                      F.col("alternatenameid")))
             .unionByName(_violations(read_table(spark, folder, "station_lines"), "station_lines",
                                      station_id(F.col("line")))))
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) stating what several jobs return.
+# ---------------------------------------------------------------------------------------------
+
+PLACE_LOCAL_NAMES_SQL = """
+WITH p AS (SELECT DISTINCT geonameid, countrycode FROM gazetteer),
+c AS (SELECT DISTINCT ON (iso) iso, nullif(split_part(split_part(languages, ',', 1), '-', 1), '') AS language
+      FROM country_info),
+pl AS (SELECT p.geonameid, p.countrycode, c.language FROM p LEFT JOIN c ON c.iso = p.countrycode),
+a AS (SELECT DISTINCT alternatenameid, geonameid, isolanguage, alternatename FROM alt_names)
+SELECT pl.geonameid, pl.countrycode, pl.language,
+       (SELECT alternatename FROM a WHERE a.geonameid = pl.geonameid AND a.isolanguage = pl.language
+        ORDER BY alternatenameid LIMIT 1) AS localname
+FROM pl
+"""
+
+PREFERRED_ALT_NAMES_SQL = """
+SELECT geonameid, alternatenameid, isolanguage, alternatename
+FROM (SELECT DISTINCT * FROM alt_names WHERE isolanguage NOT IN ('', 'link', 'post', 'iata', 'wkdt', 'unlc'))
+QUALIFY ROW_NUMBER() OVER (PARTITION BY geonameid ORDER BY ispreferredname <> '1', isshortname <> '1',
+                                   ishistoric = '1', alternatenameid) = 1
+"""
+
+PLACE_NAMES_IN_COUNTRY_LANGUAGES_SQL = """
+WITH codes AS (SELECT DISTINCT iso, trim(split_part(c, '-', 1)) AS code
+               FROM (SELECT iso, unnest(string_split(languages, ',')) AS c FROM country_info)
+               WHERE trim(split_part(c, '-', 1)) <> ''),
+p AS (SELECT DISTINCT geonameid, countrycode FROM gazetteer)
+SELECT DISTINCT p.geonameid, a.alternatenameid, a.isolanguage, a.alternatename
+FROM p JOIN codes ON codes.iso = p.countrycode
+JOIN alt_names a ON a.geonameid = p.geonameid AND a.isolanguage = codes.code
+"""
+
+KEY_VIOLATIONS_SQL = """
+WITH s AS (SELECT line, nullif(trim(substr(line, 1, 11)), '') AS k FROM station_lines),
+t AS (
+  SELECT 'gazetteer' AS table_name, CAST(geonameid AS VARCHAR) AS key_value, count(*) AS n_rows,
+         count(DISTINCT g) AS n_distinct_rows FROM (SELECT geonameid, g FROM gazetteer g) GROUP BY geonameid
+  UNION ALL
+  SELECT 'occurrences', CAST(gbifid AS VARCHAR), count(*), count(DISTINCT o) FROM (SELECT gbifid, o FROM occurrences o) GROUP BY gbifid
+  UNION ALL
+  SELECT 'alt_names', CAST(alternatenameid AS VARCHAR), count(*), count(DISTINCT a) FROM (SELECT alternatenameid, a FROM alt_names a) GROUP BY alternatenameid
+  UNION ALL
+  SELECT 'station_lines', k, count(*), count(DISTINCT line) FROM s GROUP BY k)
+SELECT table_name, key_value, n_rows, n_distinct_rows FROM t WHERE key_value IS NULL OR n_rows > 1
+"""

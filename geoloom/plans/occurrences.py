@@ -177,3 +177,46 @@ def country_record_growth(spark: SparkSession, folder: str, prev_year: int = 202
         F.rank().over(Window.orderBy(F.col("pct_change").desc_nulls_last())).cast("int").alias("rank_global"),
         F.dense_rank().over(Window.partitionBy("continent").orderBy(F.col("pct_change").desc_nulls_last()))
         .cast("int").alias("rank_continent"))
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) stating what several jobs return.
+# ---------------------------------------------------------------------------------------------
+
+LATEST_SQL = """(SELECT * FROM occurrences QUALIFY ROW_NUMBER() OVER (PARTITION BY gbifid ORDER BY lastinterpreted DESC) = 1)"""
+
+RECORD_BASIS_COUNTS_SQL = f"""
+SELECT kingdom, basisofrecord, count(*) AS n_records FROM {LATEST_SQL} GROUP BY kingdom, basisofrecord
+"""
+
+OCCURRENCE_INGEST_SQL = f"""
+WITH l AS {LATEST_SQL},
+v AS (SELECT taxonid, string_agg(n, ';' ORDER BY n) AS vernacularname
+      FROM (SELECT DISTINCT taxonid, trim(vernacularname) AS n FROM vernacular_names WHERE trim(vernacularname) <> '')
+      GROUP BY taxonid)
+SELECT gbifid, taxonkey, species, scientificname, nullif(upper(trim(countrycode)), '') AS countrycode, eventdate,
+       decimallongitude AS lon, decimallatitude AS lat, v.vernacularname
+FROM l LEFT JOIN v ON v.taxonid = l.taxonkey
+WHERE decimallatitude BETWEEN -90 AND 90 AND decimallongitude BETWEEN -180 AND 180
+  AND NOT (decimallatitude = 0 AND decimallongitude = 0)
+"""
+
+COUNTRY_RECORD_GROWTH_SQL = f"""
+WITH l AS (SELECT nullif(upper(trim(countrycode)), '') AS code, year FROM {LATEST_SQL}),
+c AS (SELECT code, count(*) FILTER (WHERE year = 2024) AS prev, count(*) FILTER (WHERE year = 2025) AS curr
+      FROM l WHERE code IS NOT NULL GROUP BY code HAVING prev + curr > 0),
+g AS (SELECT c.*, ci.continent,
+             CASE WHEN prev > 0 THEN round((curr - prev) * 100.0 / prev, 1) END AS pct_change
+      FROM c LEFT JOIN (SELECT DISTINCT ON (iso) iso, continent FROM country_info) ci ON ci.iso = c.code)
+SELECT code, continent, prev, curr, CAST(pct_change AS DOUBLE) AS pct_change,
+       CAST(RANK() OVER (ORDER BY pct_change DESC NULLS LAST) AS INTEGER) AS rank_global,
+       CAST(DENSE_RANK() OVER (PARTITION BY continent ORDER BY pct_change DESC NULLS LAST) AS INTEGER) AS rank_continent
+FROM g
+"""
+
+SPECIES_CENTROIDS_SQL = f"""
+SELECT taxonkey, count(*) AS n_points, avg(decimallongitude) AS cx, avg(decimallatitude) AS cy FROM {LATEST_SQL}
+WHERE decimallatitude BETWEEN -90 AND 90 AND decimallongitude BETWEEN -180 AND 180
+  AND NOT (decimallatitude = 0 AND decimallongitude = 0)
+GROUP BY taxonkey
+"""

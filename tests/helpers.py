@@ -28,6 +28,8 @@ def _norm(v):
             return None
     except (TypeError, ValueError):
         pass
+    if isinstance(v, pd.Timestamp):
+        return v.date() if v == v.normalize() else v.to_pydatetime()
     if hasattr(v, "tolist"):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
