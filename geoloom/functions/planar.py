@@ -283,3 +283,176 @@ def clip_line_length(line: np.ndarray, polys: Sequence[Polygon]) -> tuple[float,
                     runs += 1
             inside_prev = bool(ins)
     return total, runs
+
+
+def _capsule_interval(a, d, e0, e1, r):
+    """Parameter interval [lo, hi] of points a + t d within distance r of segment e0-e1 (or None)."""
+    los, his = [], []
+    for c in (e0, e1):
+        f = a - c
+        qa, qb, qc = d @ d, 2 * (f @ d), f @ f - r * r
+        disc = qb * qb - 4 * qa * qc
+        if qa > 0 and disc >= 0:
+            s = np.sqrt(disc)
+            los.append((-qb - s) / (2 * qa))
+            his.append((-qb + s) / (2 * qa))
+    u = e1 - e0
+    L = np.hypot(u[0], u[1])
+    if L > 0:
+        u = u / L
+        n = np.array([-u[1], u[0]])
+        lo, hi = -np.inf, np.inf
+        ok = True
+        # slab constraints: 0 <= (p - e0).u <= L and -r <= (p - e0).n <= r
+        for vec, mn, mx in ((u, 0.0, L), (n, -r, r)):
+            p0 = (a - e0) @ vec
+            dv = d @ vec
+            if dv == 0:
+                if p0 < mn or p0 > mx:
+                    ok = False
+            else:
+                t1, t2 = (mn - p0) / dv, (mx - p0) / dv
+                lo, hi = max(lo, min(t1, t2)), min(hi, max(t1, t2))
+        if ok and lo <= hi:
+            los.append(lo)
+            his.append(hi)
+    if not los:
+        return None
+    return min(los), max(his)
+
+
+def line_length_within(line: np.ndarray, polys: Sequence[Polygon], r: float) -> float:
+    """Length of a polyline inside the region grown by r (round corners): points inside the
+    polygons or within distance r of their boundary."""
+    s, _ = _segments(polys)
+    total = 0.0
+    for i in range(len(line) - 1):
+        a, b = line[i].astype(float), line[i + 1].astype(float)
+        d = b - a
+        ln = float(np.hypot(d[0], d[1]))
+        if ln == 0:
+            continue
+        iv = []
+        seg = np.array([[a[0], a[1], b[0], b[1]]])
+        t = split_points(np.vstack([seg, s]), 0, 1e-12)
+        mx, my = a[0] + d[0] * (t[:-1] + t[1:]) / 2, a[1] + d[1] * (t[:-1] + t[1:]) / 2
+        inside = np.zeros(len(mx), dtype=bool)
+        for poly in polys:
+            ps, _ = _segments([poly])
+            inside |= parity(mx, my, ps)
+        iv.extend((t[k], t[k + 1]) for k in range(len(mx)) if inside[k])
+        for e in s:
+            c = _capsule_interval(a, d, e[:2], e[2:], r)
+            if c is not None:
+                iv.append(c)
+        iv = sorted((max(0.0, lo), min(1.0, hi)) for lo, hi in iv if hi > 0 and lo < 1)
+        covered, cur_lo, cur_hi = 0.0, None, None
+        for lo, hi in iv:
+            if hi <= lo:
+                continue
+            if cur_hi is None or lo > cur_hi:
+                if cur_hi is not None:
+                    covered += cur_hi - cur_lo
+                cur_lo, cur_hi = lo, hi
+            else:
+                cur_hi = max(cur_hi, hi)
+        if cur_hi is not None:
+            covered += cur_hi - cur_lo
+        total += covered * ln
+    return total
+
+
+def convex_hull(xs: np.ndarray, ys: np.ndarray) -> np.ndarray:
+    """Convex hull vertices (counter-clockwise, open) by the monotone chain."""
+    pts = sorted(set(zip(map(float, xs), map(float, ys))))
+    if len(pts) <= 2:
+        return np.array(pts, dtype=float).reshape(-1, 2)
+
+    def cross(o, a, b):
+        return (a[0] - o[0]) * (b[1] - o[1]) - (a[1] - o[1]) * (b[0] - o[0])
+    lower, upper = [], []
+    for p in pts:
+        while len(lower) >= 2 and cross(lower[-2], lower[-1], p) <= 0:
+            lower.pop()
+        lower.append(p)
+    for p in reversed(pts):
+        while len(upper) >= 2 and cross(upper[-2], upper[-1], p) <= 0:
+            upper.pop()
+        upper.append(p)
+    return np.array(lower[:-1] + upper[:-1], dtype=float)
+
+
+def hull_area(h: np.ndarray) -> float:
+    if len(h) < 3:
+        return 0.0
+    return float(abs(np.dot(h[:, 0], np.roll(h[:, 1], -1)) - np.dot(np.roll(h[:, 0], -1), h[:, 1])) / 2.0)
+
+
+def meets(s: np.ndarray, i: int, tol: float = 1e-12) -> np.ndarray:
+    """Boolean array: which segments of ``s`` touch, cross or overlap segment i (closed)."""
+    ax, ay, bx, by = s[i]
+    dx, dy = bx - ax, by - ay
+    ex, ey = s[:, 2] - s[:, 0], s[:, 3] - s[:, 1]
+    wx, wy = s[:, 0] - ax, s[:, 1] - ay
+    den = dx * ey - dy * ex
+    ln = np.hypot(dx, dy)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        t = (wx * ey - wy * ex) / den
+        u = (wx * dy - wy * dx) / den
+    par = np.abs(den) <= tol * ln * np.hypot(ex, ey)
+    cross_ok = ~par & (t >= -1e-12) & (t <= 1 + 1e-12) & (u >= -1e-12) & (u <= 1 + 1e-12)
+    col = par & (np.abs(wx * dy - wy * dx) <= tol * ln * (np.hypot(wx, wy) + ln))
+    l2 = dx * dx + dy * dy
+    with np.errstate(divide="ignore", invalid="ignore"):
+        t0 = (wx * dx + wy * dy) / l2
+        t1 = ((s[:, 2] - ax) * dx + (s[:, 3] - ay) * dy) / l2
+    overlap = col & (np.maximum(t0, t1) >= -1e-12) & (np.minimum(t0, t1) <= 1 + 1e-12)
+    return cross_ok | overlap
+
+
+def line_union(lines: Sequence[np.ndarray]) -> tuple[float, int]:
+    """Total length of the union of polylines (overlaps once) and the number of connected
+    networks (lines sharing any point are connected)."""
+    segs, owner = [], []
+    for k, ln in enumerate(lines):
+        if len(ln) >= 2:
+            segs.append(np.column_stack([ln[:-1], ln[1:]]))
+            owner.append(np.full(len(ln) - 1, k))
+    n = len(lines)
+    parent = list(range(n))
+
+    def find(a):
+        while parent[a] != a:
+            parent[a] = parent[parent[a]]
+            a = parent[a]
+        return a
+    if not segs:
+        return 0.0, n
+    s = np.vstack(segs)
+    o = np.concatenate(owner)
+    keep = (s[:, 0] != s[:, 2]) | (s[:, 1] != s[:, 3])
+    pieces = []
+    for i in range(len(s)):
+        if keep[i]:
+            t = split_points(s[keep], int(np.sum(keep[:i])), 1e-12)
+            ax, ay, bx, by = s[i]
+            x, y = ax + (bx - ax) * t, ay + (by - ay) * t
+            pieces.append(np.column_stack([x[:-1], y[:-1], x[1:], y[1:]]))
+        hit = meets(s, i)
+        for j in np.nonzero(hit)[0]:
+            ra, rb = find(o[i]), find(o[j])
+            if ra != rb:
+                parent[max(ra, rb)] = min(ra, rb)
+    total = 0.0
+    if pieces:
+        p = np.vstack(pieces)
+        p = p[(p[:, 0] != p[:, 2]) | (p[:, 1] != p[:, 3])]
+        # undirected: put the smaller end point first, then drop repeats
+        swap = (p[:, 0] > p[:, 2]) | ((p[:, 0] == p[:, 2]) & (p[:, 1] > p[:, 3]))
+        p[swap] = p[swap][:, [2, 3, 0, 1]]
+        scale = _scale(p)
+        q = np.round(p / (scale * 1e-9)).astype(np.int64)
+        _, first = np.unique(q, axis=0, return_index=True)
+        p = p[first]
+        total = float(np.hypot(p[:, 2] - p[:, 0], p[:, 3] - p[:, 1]).sum())
+    return total, len({find(k) for k in range(n)})

@@ -158,3 +158,31 @@ def rivers_clip_to_basin(spark: SparkSession, folder: str) -> DataFrame:
     ship_package(spark)
     out = j.select("hyriv_id", _clip_lines(lx, ly, xs_of("mg"), ys_of("mg")).alias("c"))
     return out.select("hyriv_id", "c.kept_length", "c.kept_parts").where("kept_length > 0")
+
+
+@pandas_udf(T.DoubleType())
+def _length_within(lx: pd.Series, ly: pd.Series, zx: pd.Series, zy: pd.Series, r: pd.Series) -> pd.Series:
+    out = []
+    for a, b, c, d, rr in zip(lx, ly, zx, zy, r):
+        polys = P.to_polygons(c, d)
+        out.append(sum(P.line_length_within(np.column_stack([np.asarray(x, float), np.asarray(y, float)]),
+                                            polys, float(rr)) for x, y in zip(a, b)))
+    return pd.Series(out, dtype=float)
+
+
+def roads_by_zone(spark: SparkSession, folder: str, margin: float = 100.0, cell: float = 5000.0) -> DataFrame:
+    """Length of each road inside each neighbourhood grown by ``margin`` metres (round corners)."""
+    from geoloom.plans.streetmap import roads, zones
+    z = _boxed(zones(spark, folder, ["10"]).select(F.col("osm_id").alias("zone_osm_id"), F.col("g").alias("zg")),
+               "zg", "z")
+    for k in ("zxmin", "zymin"):
+        z = z.withColumn(k, F.col(k) - margin)
+    for k in ("zxmax", "zymax"):
+        z = z.withColumn(k, F.col(k) + margin)
+    r = _boxed(roads(spark, folder).select(F.col("osm_id").alias("road_osm_id"), F.col("g").alias("rg")), "rg", "r")
+    pairs = SJ.box_pairs(z, r, ["zxmin", "zymin", "zxmax", "zymax"], ["rxmin", "rymin", "rxmax", "rymax"], cell)
+    lx = F.transform(F.col("rg")["parts"], lambda p: F.transform(p[0], lambda v: v["x"]))
+    ly = F.transform(F.col("rg")["parts"], lambda p: F.transform(p[0], lambda v: v["y"]))
+    ship_package(spark)
+    kept = _length_within(lx, ly, xs_of("zg"), ys_of("zg"), F.lit(float(margin)))
+    return pairs.select("zone_osm_id", "road_osm_id", kept.alias("kept_length")).where("kept_length > 0")

@@ -173,3 +173,29 @@ def place_snap_to_rivers(spark: SparkSession, folder: str, tol: float = 0.05) ->
     return j.select("geonameid", F.when(snapped, F.col("__qx")).otherwise(F.col("lon")).alias("x"),
                     F.when(snapped, F.col("__qy")).otherwise(F.col("lat")).alias("y"),
                     snapped.alias("snapped"), "hyriv_id")
+
+
+def river_dissolve_by_basin(spark: SparkSession, folder: str) -> DataFrame:
+    """River network of each level-6 basin cell merged into connected lines: rivers, networks and
+    the length of the union (overlapping stretches once). Written as a table."""
+    import numpy as np
+    import pandas as pd
+    from pyspark.sql import types as T
+    from geoloom.functions import planar as P
+    from geoloom.session import ship_package, write_table
+
+    ship_package(spark)
+    parts = _parts(spark, folder).select("hyriv_id", "part", F.transform("line", lambda v: v["x"]).alias("vx"),
+                                         F.transform("line", lambda v: v["y"]).alias("vy"))
+    r = rivers(spark, folder).select("hyriv_id", "hybas_l12")
+    j = parts.join(r, "hyriv_id")
+    schema = T.StructType([T.StructField("hybas_l12", T.LongType()), T.StructField("n_rivers", T.LongType()),
+                           T.StructField("n_networks", T.LongType()), T.StructField("total_length", T.DoubleType())])
+
+    def dissolve(pdf: pd.DataFrame) -> pd.DataFrame:
+        lines = [np.column_stack([np.asarray(x, float), np.asarray(y, float)]) for x, y in zip(pdf["vx"], pdf["vy"])]
+        total, nets = P.line_union(lines)
+        return pd.DataFrame({"hybas_l12": [int(pdf["hybas_l12"].iloc[0])], "n_rivers": [int(pdf["hyriv_id"].nunique())],
+                             "n_networks": [int(nets)], "total_length": [total]})
+    out = j.groupBy("hybas_l12").applyInPandas(dissolve, schema)
+    return write_table(out, spark, "river_networks")

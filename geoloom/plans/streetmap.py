@@ -303,3 +303,24 @@ def bearing_to_nearest_road(spark: SparkSession, folder: str) -> DataFrame:
     brg = F.when(F.col("__d") > 0, G.bearing(F.col("px"), F.col("py"), F.col("__qx"), F.col("__qy")))
     return j.select("osm_id", F.col("rid").alias("road_osm_id"), F.col("__d").alias("distance"),
                     F.col("__qx").alias("qx"), F.col("__qy").alias("qy"), brg.alias("bearing"))
+
+
+def street_hulls_and_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Per named street: convex hull area of all its vertices and the north-to-south span line.
+
+    Hulls are computed per feature first, then only the hull vertices of a street's features are
+    gathered and hulled again, so a street's group carries few points."""
+    from geoloom.functions.hulls import hull_of_lists as hull
+    from geoloom.session import ship_package
+    ship_package(spark)
+    r = roads(spark, folder).where(F.col("name").isNotNull())
+    v = G.all_vertices("g")
+    per = r.select("name", hull(F.array(F.transform(v, lambda p: p["x"])), F.array(F.transform(v, lambda p: p["y"])))
+                   .alias("h"),
+                   F.array_max(F.transform(v, lambda p: F.struct(p["y"].alias("y"), (-p["x"]).alias("nx")))).alias("n"),
+                   F.array_min(F.transform(v, lambda p: F.struct(p["y"].alias("y"), p["x"].alias("x")))).alias("s"))
+    g = per.groupBy("name").agg(F.count(F.lit(1)).alias("n_lines"), F.collect_list("h.hx").alias("hx"),
+                                F.collect_list("h.hy").alias("hy"), F.max("n").alias("n"), F.min("s").alias("s"))
+    out = g.select("name", "n_lines", hull(F.col("hx"), F.col("hy"))["area"].alias("hull_area"),
+                   F.hypot(-F.col("n.nx") - F.col("s.x"), F.col("n.y") - F.col("s.y")).alias("span_length"))
+    return out
