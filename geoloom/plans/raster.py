@@ -155,3 +155,70 @@ def river_terrain_stats(spark: SparkSession, folder: str) -> DataFrame:
     st = zonal_stats(spark, folder, r.select("hyriv_id", "g"), "hyriv_id")
     stored = write_table(r.drop("g").join(st, "hyriv_id", "left"), spark, "rivers_with_terrain")
     return stored.select("hyriv_id", "pixel_count", "dem_mean", "dem_min", "dem_max")
+
+
+def _bspline(t: Column) -> Column:
+    """Cubic B-spline kernel (support |t| < 2)."""
+    a = F.abs(t)
+    return (F.when(a < 1, (F.lit(4.0) - 6 * a * a + 3 * a * a * a) / 6)
+            .when(a < 2, F.pow(2 - a, 3) / 6).otherwise(F.lit(0.0)))
+
+
+def _resample(px: DataFrame, factor: float) -> DataFrame:
+    """Weighted cubic B-spline resampling of (px, py, value) onto a grid ``factor`` times coarser
+    (factor > 1) or finer (factor < 1). Every source pixel spreads to the target pixels within
+    two kernel widths; each target is the normalised weighted sum."""
+    width = max(1.0, factor)
+
+    def taps(c: str):
+        centre = (F.col(c) + 0.5) / factor - 0.5
+        return F.sequence(F.floor(centre - 2 * width / factor - 1).cast("int"),
+                          F.ceil(centre + 2 * width / factor + 1).cast("int"))
+    e = px.select(F.col("px").alias("sx"), F.col("py").alias("sy"), "value") \
+        .withColumn("tx", F.explode(taps("sx"))).withColumn("ty", F.explode(taps("sy")))
+    # distance in target pixel units between source and target centres, scaled by the kernel width
+    dx = ((F.col("sx") + 0.5) / factor - (F.col("tx") + 0.5)) * (factor / width)
+    dy = ((F.col("sy") + 0.5) / factor - (F.col("ty") + 0.5)) * (factor / width)
+    w = _bspline(dx) * _bspline(dy)
+    return e.withColumn("w", w).where("w > 0").groupBy(F.col("tx").alias("px"), F.col("ty").alias("py")) \
+        .agg((F.sum(F.col("w") * F.col("value")) / F.sum("w")).alias("value"))
+
+
+def raster_resample_smooth(spark: SparkSession, folder: str, factor: int = 2) -> DataFrame:
+    """Terrain smoothed by cubic-spline resampling to a grid ``factor`` times coarser and back;
+    one row per original pixel with its value and the smoothed value."""
+    px, _ = pixels(spark, folder)
+    src = px.select("px", "py", "value")
+    coarse = _resample(src, float(factor))
+    back = _resample(coarse, 1.0 / factor).withColumnRenamed("value", "smoothed")
+    return src.join(back, ["px", "py"], "left")
+
+
+CONTOUR_LEVELS = [-500.0, 0.0, 250.0, 500.0, 1000.0, 1500.0, 2000.0, 3000.0, 4000.0, 6000.0, 9000.0]
+
+
+def terrain_contour_bands(spark: SparkSession, folder: str, levels=None) -> DataFrame:
+    """Terrain cut into bands between fixed levels, each band split into edge-connected blocks of
+    pixels: one row per block with its bounds, pixel count, area and bounding box."""
+    from geoloom.operators.components import connected_components
+    levels = levels or CONTOUR_LEVELS
+    px, grid = pixels(spark, folder)
+    lv = F.array(*[F.lit(v) for v in levels])
+    band = F.size(F.filter(lv, lambda v: v <= F.col("value")))
+    p = px.select("px", "py", "x", "y", "value", band.alias("band")).withColumn(
+        "u", F.col("px").cast("bigint") * 1_000_000 + F.col("py"))
+    right = p.select((F.col("px") - 1).alias("px"), "py", "band", F.col("u").alias("v"))
+    down = p.select("px", (F.col("py") - 1).alias("py"), "band", F.col("u").alias("v"))
+    edges = p.join(right, ["px", "py", "band"]).select("u", "v").unionByName(
+        p.join(down, ["px", "py", "band"]).select("u", "v"))
+    comp = connected_components(edges, p.select("u"))
+    lab = p.join(comp.withColumnRenamed("node", "u"), "u").crossJoin(F.broadcast(grid))
+    pa = F.abs(F.col("sx") * F.col("sy"))
+    lo = F.element_at(F.array(F.lit(None).cast("double"), *[F.lit(v) for v in levels]), F.col("band") + 1)
+    hi = F.element_at(F.array(*[F.lit(v) for v in levels], F.lit(None).cast("double")), F.col("band") + 1)
+    return lab.groupBy("band", "component").agg(
+        F.first(lo).alias("lower"), F.first(hi).alias("upper"), F.count(F.lit(1)).alias("n_pixels"),
+        F.sum(pa).alias("area"), F.min("x").alias("cx_min"), F.max("x").alias("cx_max"),
+        F.min("y").alias("cy_min"), F.max("y").alias("cy_max")) \
+        .select(F.col("component").alias("block_id"), "lower", "upper", "n_pixels", "area",
+                "cx_min", "cy_min", "cx_max", "cy_max")

@@ -199,3 +199,14 @@ def river_dissolve_by_basin(spark: SparkSession, folder: str) -> DataFrame:
                              "n_networks": [int(nets)], "total_length": [total]})
     out = j.groupBy("hybas_l12").applyInPandas(dissolve, schema)
     return write_table(out, spark, "river_networks")
+
+
+def river_simplify_topology(spark: SparkSession, folder: str, tol: float = 0.01) -> DataFrame:
+    """Rivers simplified by a distance tolerance (degrees) without creating self-crossings."""
+    from geoloom.functions.simplify import topology_preserving_wkt
+    r = rivers(spark, folder)
+    xs = F.transform("g.parts", lambda p: F.transform(p[0], lambda v: v["x"]))
+    ys = F.transform("g.parts", lambda p: F.transform(p[0], lambda v: v["y"]))
+    out = r.select("hyriv_id", G.n_points("g").alias("n_points_before"), topology_preserving_wkt(xs, ys, tol).alias("s"))
+    return out.select("hyriv_id", "n_points_before", F.col("s.n_points").alias("n_points"),
+                      F.col("s.geom_wkt").alias("geom_wkt"))
