@@ -173,3 +173,15 @@ t AS (
   SELECT 'station_lines', k, count(*), count(DISTINCT line) FROM s GROUP BY k)
 SELECT table_name, key_value, n_rows, n_distinct_rows FROM t WHERE key_value IS NULL OR n_rows > 1
 """
+
+
+def document_keys(docs: DataFrame) -> DataFrame:
+    """Distinct top-level keys of JSON object documents, with the number of documents having each."""
+    keys = docs.where(F.col("doc").isNotNull()).select(F.explode(F.json_object_keys(F.col("text"))).alias("key"))
+    return keys.groupBy("key").agg(F.count(F.lit(1)).alias("n_documents"))
+
+
+def country_factbook_keys(spark: SparkSession, path: str) -> DataFrame:
+    """Top-level keys of a country factbook held as one JSON document per line under ``path``."""
+    from geoloom.sources.documents import read_documents
+    return document_keys(read_documents(spark, path))

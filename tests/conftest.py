@@ -12,7 +12,7 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 def spark():
     b = (SparkSession.builder.master("local[4]")
          .config("spark.sql.shuffle.partitions", "8")
-         .config("spark.ui.enabled", "false")
+         .config("spark.ui.enabled", "false").config("spark.driver.memory", "6g")
          .config("spark.ui.showConsoleProgress", "false")
          .config("spark.sql.session.timeZone", "UTC"))
     s = b.getOrCreate()
