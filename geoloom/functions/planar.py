@@ -13,6 +13,7 @@ Polygons here are lists of rings; a ring is an ``(n, 2)`` float array, closed (f
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 import numpy as np
@@ -456,3 +457,29 @@ def line_union(lines: Sequence[np.ndarray]) -> tuple[float, int]:
         p = p[first]
         total = float(np.hypot(p[:, 2] - p[:, 0], p[:, 3] - p[:, 1]).sum())
     return total, len({find(k) for k in range(n)})
+
+
+def capsule(a: np.ndarray, b: np.ndarray, r: float, quad_segs: int = 16) -> Polygon:
+    """Closed counter-clockwise polygon of the points within r of segment a-b (round caps)."""
+    d = b - a
+    ang = math.atan2(d[1], d[0]) if np.any(d != 0) else 0.0
+    k = np.arange(2 * quad_segs + 1)
+    t1 = ang - math.pi / 2 + math.pi * k / (2 * quad_segs)
+    t0 = ang + math.pi / 2 + math.pi * k / (2 * quad_segs)
+    cap_b = np.column_stack([b[0] + r * np.cos(t1), b[1] + r * np.sin(t1)])
+    cap_a = np.column_stack([a[0] + r * np.cos(t0), a[1] + r * np.sin(t0)])
+    ring = np.vstack([cap_b, cap_a, cap_b[:1]])
+    return [ring]
+
+
+def buffered_lines_area(lines: Sequence[np.ndarray], radii: Sequence[float], quad_segs: int = 16) -> float:
+    """Area of the union of round-capped, round-joined buffers of polylines."""
+    polys = []
+    for ln, r in zip(lines, radii):
+        if len(ln) == 1:
+            polys.append(capsule(ln[0], ln[0], r, quad_segs))
+        for i in range(len(ln) - 1):
+            polys.append(capsule(ln[i], ln[i + 1], r, quad_segs))
+    if not polys:
+        return 0.0
+    return region_area(polys, lambda m: m.any(axis=0))

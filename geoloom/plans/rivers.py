@@ -210,3 +210,71 @@ def river_simplify_topology(spark: SparkSession, folder: str, tol: float = 0.01)
     out = r.select("hyriv_id", G.n_points("g").alias("n_points_before"), topology_preserving_wkt(xs, ys, tol).alias("s"))
     return out.select("hyriv_id", "n_points_before", F.col("s.n_points").alias("n_points"),
                       F.col("s.geom_wkt").alias("geom_wkt"))
+
+
+def _segment_distance(a: dict, b: dict) -> Column:
+    """Planar distance between two segments given as column dicts with ax, ay, bx, by."""
+    def seg(d):
+        return F.struct(F.struct(d["ax"].alias("x"), d["ay"].alias("y")).alias("a"),
+                        F.struct(d["bx"].alias("x"), d["by"].alias("y")).alias("b"))
+
+    def cross(o, p, q):
+        return (p[0] - o[0]) * (q[1] - o[1]) - (p[1] - o[1]) * (q[0] - o[0])
+    pa = (a["ax"], a["ay"]), (a["bx"], a["by"])
+    pb = (b["ax"], b["ay"]), (b["bx"], b["by"])
+    d1, d2 = cross(pb[0], pb[1], pa[0]), cross(pb[0], pb[1], pa[1])
+    d3, d4 = cross(pa[0], pa[1], pb[0]), cross(pa[0], pa[1], pb[1])
+    proper = (((d1 > 0) & (d2 < 0)) | ((d1 < 0) & (d2 > 0))) & (((d3 > 0) & (d4 < 0)) | ((d3 < 0) & (d4 > 0)))
+    ends = F.least(G.point_segment_distance(a["ax"], a["ay"], seg(b)), G.point_segment_distance(a["bx"], a["by"], seg(b)),
+                   G.point_segment_distance(b["ax"], b["ay"], seg(a)), G.point_segment_distance(b["bx"], b["by"], seg(a)))
+    return F.when(proper, F.lit(0.0)).otherwise(ends)
+
+
+def graduated_river_buffers(spark: SparkSession, folder: str, min_upland: float = 500.0, unit: float = 0.005) -> DataFrame:
+    """Large rivers buffered by a width class of their upstream area (radius = class * unit
+    degrees, round caps and joins); the buffers are united and each resulting polygon is
+    written with its area and the number of rivers whose buffer touches it."""
+    import numpy as np
+    import pandas as pd
+    from pyspark.sql import types as T
+    from geoloom.functions import planar as P
+    from geoloom.operators.components import connected_components
+    from geoloom.session import ship_package, write_table
+
+    ship_package(spark)
+    r = rivers(spark, folder).where(F.col("upland_skm") >= min_upland).withColumn(
+        "radius", F.width_bucket(F.col("upland_skm"), F.lit(0.0), F.lit(1000.0), F.lit(10)) * F.lit(unit))
+    parts = r.select("hyriv_id", "radius", F.posexplode("g.parts").alias("p0", "rings")).select(
+        "hyriv_id", "radius", (F.col("hyriv_id") * 1000 + F.col("p0")).alias("node"), F.col("rings")[0].alias("line"))
+    segs = parts.select("hyriv_id", "radius", "node", F.explode(G.segments(F.col("line"))).alias("s")).select(
+        "node", "radius", F.col("s.a.x").alias("ax"), F.col("s.a.y").alias("ay"), F.col("s.b.x").alias("bx"),
+        F.col("s.b.y").alias("by"))
+    rmax = 11 * unit
+    boxed = segs.select("*", (F.least("ax", "bx") - rmax).alias("x0"), (F.least("ay", "by") - rmax).alias("y0"),
+                        (F.greatest("ax", "bx") + rmax).alias("x1"), (F.greatest("ay", "by") + rmax).alias("y1"))
+    a = boxed.select(*[F.col(c).alias(f"a_{c}") for c in boxed.columns])
+    b = boxed.select(*[F.col(c).alias(f"b_{c}") for c in boxed.columns])
+    pairs = SJ.box_pairs(a, b, ["a_x0", "a_y0", "a_x1", "a_y1"], ["b_x0", "b_y0", "b_x1", "b_y1"], 4 * rmax) \
+        .where(F.col("a_node") < F.col("b_node"))
+    dist = _segment_distance({k: F.col(f"a_{k}") for k in ("ax", "ay", "bx", "by")},
+                             {k: F.col(f"b_{k}") for k in ("ax", "ay", "bx", "by")})
+    edges = pairs.where(dist <= F.col("a_radius") + F.col("b_radius")).select(
+        F.col("a_node").alias("u"), F.col("b_node").alias("v")).distinct()
+    comp = connected_components(edges, parts.select(F.col("node").alias("u")))
+    grouped = parts.join(comp.withColumnRenamed("node", "node"), "node").groupBy("component").agg(
+        F.countDistinct("hyriv_id").alias("n_rivers"),
+        F.collect_list(F.transform("line", lambda v: v["x"])).alias("lx"),
+        F.collect_list(F.transform("line", lambda v: v["y"])).alias("ly"),
+        F.collect_list("radius").alias("rr"))
+    schema = T.StructType([T.StructField("polygon_id", T.LongType()), T.StructField("area", T.DoubleType()),
+                           T.StructField("n_rivers", T.LongType())])
+
+    def union_area(pdf: pd.DataFrame) -> pd.DataFrame:
+        areas = []
+        for lx, ly, rr in zip(pdf["lx"], pdf["ly"], pdf["rr"]):
+            lines = [np.column_stack([np.asarray(x, float), np.asarray(y, float)]) for x, y in zip(lx, ly)]
+            areas.append(P.buffered_lines_area(lines, [float(v) for v in rr]))
+        return pd.DataFrame({"polygon_id": pdf["component"].astype("int64"), "area": areas,
+                             "n_rivers": pdf["n_rivers"].astype("int64")})
+    out = grouped.groupBy("component").applyInPandas(union_area, schema)
+    return write_table(out, spark, "river_corridors")
