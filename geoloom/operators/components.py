@@ -39,8 +39,9 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_r
     e = cut_lineage(edges.select("u", "v").where(F.col("u") != F.col("v")).distinct())
     for _ in range(max_rounds):
         nxt = cut_lineage(_small_star(_large_star(e)))
-        # converged when every edge points to a root (star shape) and nothing changed
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
+        # converged when a round changes no edge: no edge appears in only one of the two tables
+        changed = nxt.select("u", "v").unionAll(e.select("u", "v")).groupBy("u", "v").count() \
+            .where("count = 1").limit(1).count()
         e = nxt
         if changed == 0:
             break

@@ -16,6 +16,7 @@ from geoloom.sources.tables import read_table
 from geoloom.session import write_table
 
 ATTRS = ["name", "highway", "building", "admin_level"]
+ZONE_CELL = 5000.0  # metres; administrative areas span a few kilometres, so each covers a few cells
 
 
 def features(spark: SparkSession, folder: str) -> DataFrame:
@@ -216,7 +217,8 @@ def zone_amenity_counts(spark: SparkSession, folder: str) -> DataFrame:
     z = zones(spark, folder).select(F.col("osm_id").alias("zone_id"), "admin_level", "name", "g")
     a = _points_xy(amenities(spark, folder)).select(
         F.col("osm_id").alias("pid"), "px", "py", (F.col("tags")["amenity"] == "place_of_worship").alias("w"))
-    pairs = SJ.points_in_polygons(a, "px", "py", z.select("zone_id", F.col("admin_level").alias("lvl"), "g"), "g")
+    pairs = SJ.points_in_polygons(a, "px", "py", z.select("zone_id", F.col("admin_level").alias("lvl"), "g"), "g",
+                                  ZONE_CELL)
     counts = pairs.groupBy("zone_id", "lvl").agg(F.countDistinct("pid").alias("amenity_count"),
                                                  F.countDistinct(F.when(F.col("w"), F.col("pid"))).alias("worship_count"))
     counts = counts.withColumnRenamed("lvl", "admin_level")
@@ -233,7 +235,7 @@ def zone_brand_histogram(spark: SparkSession, folder: str) -> DataFrame:
     pts = _points_xy(accepted(spark, folder).where((F.col("layer") == "points") & (F.size("g.parts") > 0)))
     pts = pts.select(F.col("osm_id").alias("pid"), "px", "py", F.col("tags")["brand"].alias("brand")) \
         .where(F.col("brand").isNotNull() & (F.col("brand") != ""))
-    pairs = SJ.points_in_polygons(pts, "px", "py", z.withColumnRenamed("admin_level", "lvl"), "g")
+    pairs = SJ.points_in_polygons(pts, "px", "py", z.withColumnRenamed("admin_level", "lvl"), "g", ZONE_CELL)
     counts = pairs.groupBy("zone_id", "lvl", "brand").agg(F.countDistinct("pid").alias("n"))
     entry = F.struct((-F.col("n")).alias("k"), F.col("brand").alias("b"),
                      F.to_json(F.create_map(F.col("brand"), F.col("n").cast("string"))).alias("j"))
@@ -250,7 +252,7 @@ def zone_feature_collections(spark: SparkSession, folder: str) -> DataFrame:
     z = zones(spark, folder, ["8"]).select(F.col("osm_id").alias("zone_id"), "g")
     a = _points_xy(amenities(spark, folder).where(F.lower("other_tags").contains("wikipedia")))
     a = a.select(F.col("osm_id").alias("pid"), "px", "py", "name", "other_tags")
-    pairs = SJ.points_in_polygons(a, "px", "py", z, "g").dropDuplicates(["zone_id", "pid"])
+    pairs = SJ.points_in_polygons(a, "px", "py", z, "g", ZONE_CELL).dropDuplicates(["zone_id", "pid"])
     ll = G.mercator_to_lonlat(F.struct(F.col("px").alias("x"), F.col("py").alias("y")))
     feat = F.to_json(F.struct(
         F.lit("Feature").alias("type"), F.col("pid").alias("id"),
@@ -282,7 +284,7 @@ def building_zone_by_centroid(spark: SparkSession, folder: str) -> DataFrame:
     c = G.centroid("g")
     bc = b.select(F.col("osm_id").alias("bid"), c["cx"].alias("cx"), c["cy"].alias("cy"))
     z = zones(spark, folder, ["10"]).select(F.col("osm_id").alias("zone_id"), "g")
-    pairs = SJ.points_in_polygons(bc, "cx", "cy", z, "g")
+    pairs = SJ.points_in_polygons(bc, "cx", "cy", z, "g", ZONE_CELL)
     best = pairs.groupBy("bid").agg(F.min(F.struct(F.col("zone_id").try_cast("bigint").alias("k"),
                                                    F.col("zone_id").alias("z"))).alias("b"))
     return bc.join(best, "bid", "left").select(F.col("bid").alias("osm_id"), F.col("b.z").alias("zone_osm_id"),
