@@ -260,3 +260,54 @@ def split_extent_by_roads(spark: SparkSession, folder: str, cell: float = 5000.0
     f = j.select("zone_osm_id", "zg", F.posexplode(_faces(lines_x, lines_y)).alias("k", "f"))
     inside = G.point_intersects_polygon(F.col("f.cx"), F.col("f.cy"), F.col("zg"))
     return f.where(inside).select("zone_osm_id", (F.col("k") + 1).cast("int").alias("face"), "f.area", "f.n_edges")
+
+
+def _disc_offsets(k: float) -> Column:
+    r = int(k)
+    offs = [(di, dj) for di in range(-r, r + 1) for dj in range(-r, r + 1) if di * di + dj * dj <= k * k]
+    return F.array(*[F.struct(F.lit(di).alias("di"), F.lit(dj).alias("dj")) for di, dj in offs])
+
+
+def building_close_gaps(spark: SparkSession, folder: str, d: float = 6.0, cell: float = 2.0) -> DataFrame:
+    """Buildings merged into smooth blocks by a morphological closing (grow by ``d`` metres, then
+    shrink by ``d``) on a ``cell``-metre grid: one row per block with its cells, area and the
+    buildings it holds.
+
+    Every step is a grid-cell join: buildings are rasterised by cell centres, grown by exploding
+    disc offsets (each grown cell keeps the lowest building id that reached it), and shrunk by
+    removing cells near the grown set's outer ring. Blocks are then found on the small graph of
+    building labels whose closed cells touch, not on the cells themselves."""
+    from geoloom.operators.components import connected_components
+    b = valid_buildings(spark, folder).select(F.col("osm_id").try_cast("bigint").alias("bid"), "g")
+    bb = _boxed(b, "g", "b")
+    cand = bb.withColumn("i", F.explode(F.sequence(F.floor(F.col("bxmin") / cell), F.floor(F.col("bxmax") / cell)))) \
+        .withColumn("j", F.explode(F.sequence(F.floor(F.col("bymin") / cell), F.floor(F.col("bymax") / cell))))
+    centre_x, centre_y = (F.col("i") + 0.5) * cell, (F.col("j") + 0.5) * cell
+    filled = cand.where(G.point_intersects_polygon(centre_x, centre_y, F.col("g"))).select("i", "j", "bid")
+    k = d / cell
+    grown = filled.withColumn("o", F.explode(_disc_offsets(k))) \
+        .select((F.col("i") + F.col("o.di")).alias("i"), (F.col("j") + F.col("o.dj")).alias("j"), "bid") \
+        .groupBy("i", "j").agg(F.min("bid").alias("label"))
+    four = F.array(*[F.struct(F.lit(a).alias("di"), F.lit(c).alias("dj")) for a, c in ((1, 0), (-1, 0), (0, 1), (0, -1))])
+    ring = grown.withColumn("o", F.explode(four)).select((F.col("i") + F.col("o.di")).alias("i"),
+                                                       (F.col("j") + F.col("o.dj")).alias("j")).distinct() \
+        .join(grown.select("i", "j"), ["i", "j"], "left_anti")
+    near_ring = ring.withColumn("o", F.explode(_disc_offsets(k))).select(
+        (F.col("i") + F.col("o.di")).alias("i"), (F.col("j") + F.col("o.dj")).alias("j")).distinct()
+    kept = grown.join(near_ring, ["i", "j"], "left_anti")
+    own = filled.groupBy("i", "j").agg(F.min("bid").alias("label"))
+    closed = kept.unionByName(own).groupBy("i", "j").agg(F.min("label").alias("label"))
+    right = closed.select((F.col("i") - 1).alias("i"), "j", F.col("label").alias("v"))
+    up = closed.select("i", (F.col("j") - 1).alias("j"), F.col("label").alias("v"))
+    touch = closed.join(right, ["i", "j"]).unionByName(closed.join(up, ["i", "j"])) \
+        .where(F.col("label") != F.col("v")).select(F.col("label").alias("u"), "v").distinct()
+    comp = connected_components(touch, closed.select(F.col("label").alias("u")))
+    cells = closed.join(comp.withColumnRenamed("node", "label"), "label")
+    members = filled.select("bid").distinct().join(
+        own.join(cells.select("i", "j", "component"), ["i", "j"]).select("label", "component").distinct(),
+        F.col("bid") == F.col("label")).groupBy("component").agg(F.countDistinct("bid").alias("n_buildings"))
+    blocks = cells.groupBy("component").agg(F.count(F.lit(1)).alias("n_cells"))
+    out = blocks.join(members, "component", "left").select(
+        F.col("component").alias("block_id"), "n_cells", (F.col("n_cells") * cell * cell).alias("area"),
+        F.coalesce("n_buildings", F.lit(0)).alias("n_buildings"))
+    return write_table(out, spark, "building_blocks")
