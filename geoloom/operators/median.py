@@ -57,7 +57,7 @@ def weiszfeld(xs: np.ndarray, ys: np.ndarray, tol: float = TOL, max_iter: int =
 def geometric_median(points: DataFrame, by: Sequence[str], x: str, y: str) -> DataFrame:
     """Columns: ``by``, n (points in the group), mx, my."""
     by = list(by)
-    keyed = points.withColumn("__g", F.to_json(F.struct(*by)))
+    keyed = cut_lineage(points.withColumn("__g", F.to_json(F.struct(*by))))
     sizes = keyed.groupBy("__g", *by).agg(F.count(F.lit(1)).alias("n"))
     small = sizes.where(F.col("n") <= LOCAL_GROUP_LIMIT).select("__g")
     large = sizes.where(F.col("n") > LOCAL_GROUP_LIMIT).select("__g")

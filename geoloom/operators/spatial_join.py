@@ -134,6 +134,7 @@ def nearest(points: DataFrame, pkey: list[str], x: str, y: str, segs: DataFrame,
     The first radius comes from the target density (twice the mean spacing over the target
     extent); each round multiplies it by four. A point whose best distance is within the round's
     radius is final, because every target within that radius was examined."""
+    segs = cut_lineage(segs)
     ext = segs.agg(F.min(F.least("__ax", "__bx")).alias("x0"), F.max(F.greatest("__ax", "__bx")).alias("x1"),
                    F.min(F.least("__ay", "__by")).alias("y0"), F.max(F.greatest("__ay", "__by")).alias("y1"),
                    F.count(F.lit(1)).alias("n")).first()
@@ -141,7 +142,7 @@ def nearest(points: DataFrame, pkey: list[str], x: str, y: str, segs: DataFrame,
         return None
     span = max(ext["x1"] - ext["x0"], ext["y1"] - ext["y0"], 1e-9)
     r = 2.0 * span / math.sqrt(ext["n"])
-    todo = points.select(*pkey, x, y).where(F.col(x).isNotNull() & F.col(y).isNotNull())
+    todo = cut_lineage(points.select(*pkey, x, y).where(F.col(x).isNotNull() & F.col(y).isNotNull()))
     done = []
     while True:
         best = cut_lineage(nearest_within(todo, pkey, x, y, segs, r, order, carry))

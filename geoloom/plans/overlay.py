@@ -18,7 +18,7 @@ from pyspark.sql.functions import pandas_udf
 from geoloom.functions import geometry as G
 from geoloom.functions import planar as P
 from geoloom.operators import spatial_join as SJ
-from geoloom.session import ship_package, write_table
+from geoloom.session import cut_lineage, ship_package, write_table
 
 
 def xs_of(geom: str) -> Column:
@@ -283,7 +283,8 @@ def building_close_gaps(spark: SparkSession, folder: str, d: float = 6.0, cell:
     cand = bb.withColumn("i", F.explode(F.sequence(F.floor(F.col("bxmin") / cell), F.floor(F.col("bxmax") / cell)))) \
         .withColumn("j", F.explode(F.sequence(F.floor(F.col("bymin") / cell), F.floor(F.col("bymax") / cell))))
     centre_x, centre_y = (F.col("i") + 0.5) * cell, (F.col("j") + 0.5) * cell
-    filled = cand.where(G.point_intersects_polygon(centre_x, centre_y, F.col("g"))).select("i", "j", "bid")
+    # the rasterised footprints feed several branches; store them once
+    filled = cut_lineage(cand.where(G.point_intersects_polygon(centre_x, centre_y, F.col("g"))).select("i", "j", "bid"))
     k = d / cell
     grown = filled.withColumn("o", F.explode(_disc_offsets(k))) \
         .select((F.col("i") + F.col("o.di")).alias("i"), (F.col("j") + F.col("o.dj")).alias("j"), "bid") \
@@ -296,7 +297,7 @@ def building_close_gaps(spark: SparkSession, folder: str, d: float = 6.0, cell:
         (F.col("i") + F.col("o.di")).alias("i"), (F.col("j") + F.col("o.dj")).alias("j")).distinct()
     kept = grown.join(near_ring, ["i", "j"], "left_anti")
     own = filled.groupBy("i", "j").agg(F.min("bid").alias("label"))
-    closed = kept.unionByName(own).groupBy("i", "j").agg(F.min("label").alias("label"))
+    closed = cut_lineage(kept.unionByName(own).groupBy("i", "j").agg(F.min("label").alias("label")))
     right = closed.select((F.col("i") - 1).alias("i"), "j", F.col("label").alias("v"))
     up = closed.select("i", (F.col("j") - 1).alias("j"), F.col("label").alias("v"))
     touch = closed.join(right, ["i", "j"]).unionByName(closed.join(up, ["i", "j"])) \
