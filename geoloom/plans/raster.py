@@ -60,7 +60,7 @@ def raster_cell_grid(spark: SparkSession, folder: str) -> DataFrame:
     px, grid = pixels(spark, folder)
     g = px.crossJoin(F.broadcast(grid))
     cells = g.select(F.floor(F.col("x") - F.col("x0")).cast("int").alias("i"),
-                     (F.ceil(F.col("y0") - F.col("y")) - 1).cast("int").alias("j"), "value")
+                     F.floor(F.col("y0") - F.col("y")).cast("int").alias("j"), "value")
     agg = cells.groupBy("i", "j").agg(F.count(F.lit(1)).alias("n_pixels"), F.avg("value").alias("mean_value"))
     all_cells = spark.range(360 * 180).select((F.col("id") % 360).cast("int").alias("i"),
                                               F.floor(F.col("id") / 360).cast("int").alias("j"))

@@ -48,8 +48,8 @@ def map_layer_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def layer_extent(spark: SparkSession, folder: str) -> DataFrame:
-    """Bounding box and feature count of each layer."""
-    a = accepted(spark, folder)
+    """Bounding box and feature count of each layer (accepted, non-empty geometries)."""
+    a = accepted(spark, folder).where(F.size("g.parts") > 0)
     b = G.bbox("g")
     per = a.select("layer", *[v.alias(k) for k, v in b.items()])
     return per.groupBy("layer").agg(F.count(F.lit(1)).alias("n_features"), F.min("xmin").alias("xmin"),
