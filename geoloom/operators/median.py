@@ -14,6 +14,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+
+from geoloom.operators.sizing import broadcast_if_small
 from pyspark.sql import types as T
 
 from geoloom.session import cut_lineage
@@ -71,7 +73,7 @@ def geometric_median(points: DataFrame, by: Sequence[str], x: str, y: str) -> Da
 
     from geoloom.session import ship_package
     ship_package(points.sparkSession)
-    local = keyed.join(F.broadcast(small), "__g", "left_semi").select("__g", x, y) \
+    local = keyed.join(broadcast_if_small(small), "__g", "left_semi").select("__g", x, y) \
         .groupBy("__g").applyInPandas(solve, schema)
     dist = _distributed(keyed.join(large, "__g", "left_semi").select("__g", x, y), x, y)
     meds = local.unionByName(dist)
@@ -85,7 +87,7 @@ def _distributed(pts: DataFrame, x: str, y: str, max_iter: int = 500) -> DataFra
     if est.isEmpty():
         return est
     for _ in range(max_iter):
-        j = pts.join(F.broadcast(est), "__g")
+        j = pts.join(broadcast_if_small(est), "__g")
         dx, dy = F.col(x) - F.col("mx"), F.col(y) - F.col("my")
         d = F.hypot(dx, dy)
         w = F.when(d > 0, 1.0 / d).otherwise(0.0)

@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from geoloom.operators.sizing import broadcast_if_small
+
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` where NULL matches NULL; the key columns appear once, from ``left``."""
@@ -51,7 +53,7 @@ def dense_serial_ids(df: DataFrame, key: str, out: str, rows_per_range: int = 1_
         "__offset", F.coalesce(F.sum("__n").over(
             Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).drop("__n")
     w = Window.partitionBy("__range").orderBy(key)
-    return (with_range.join(F.broadcast(offsets), "__range")
+    return (with_range.join(broadcast_if_small(offsets), "__range")
             .withColumn(out, (F.col("__offset") + F.row_number().over(w)).cast("bigint"))
             .drop("__range", "__offset"))
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geoloom.functions import geometry as G
+from geoloom.operators.sizing import broadcast_if_small
 from geoloom.operators import spatial_join as SJ
 from geoloom.plans.gazetteer import places
 from geoloom.sources.tables import read_table
@@ -71,7 +72,7 @@ def place_enrichment(spark: SparkSession, folder: str, max_dist: float = 1.0) ->
     near = SJ.nearest_within(rest, ["geonameid"], "lon", "lat", segs, max_dist, ["hybas_id"], [], cell=max_dist) \
         .select("geonameid", "hybas_id", F.col("__d").alias("basin_distance"))
     tagged = inside.unionByName(near)
-    return p.join(F.broadcast(ci), "countrycode", "left").join(tagged, "geonameid", "left") \
+    return p.join(broadcast_if_small(ci), "countrycode", "left").join(tagged, "geonameid", "left") \
         .select("geonameid", "continent", "fips", "hybas_id", "basin_distance")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from geoloom.operators.sizing import broadcast_if_small
 from geoloom.operators import ranking as R
 from geoloom.plans.gazetteer import places
 from geoloom.sources.tables import read_table
@@ -68,7 +69,7 @@ def place_local_names(spark: SparkSession, folder: str) -> DataFrame:
     p = places(spark, folder).select("geonameid", "countrycode")
     ci = countries(spark, folder).select(F.col("iso").alias("countrycode"),
                                          first_language(F.col("languages")).alias("language"))
-    pl = p.join(F.broadcast(ci.dropDuplicates(["countrycode"])), "countrycode", "left")
+    pl = p.join(broadcast_if_small(ci.dropDuplicates(["countrycode"])), "countrycode", "left")
     an = alt_names(spark, folder).select("geonameid", F.col("isolanguage").alias("language"),
                                          "alternatenameid", "alternatename")
     best = pl.join(an, ["geonameid", "language"]).groupBy("geonameid").agg(
@@ -87,7 +88,7 @@ def country_language_codes(ci: DataFrame) -> DataFrame:
 def place_names_in_country_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Alternate names of each place in any language its country lists (2- or 3-letter codes)."""
     codes = country_language_codes(countries(spark, folder))
-    p = places(spark, folder).select("geonameid", "countrycode").join(F.broadcast(codes), "countrycode")
+    p = places(spark, folder).select("geonameid", "countrycode").join(broadcast_if_small(codes), "countrycode")
     an = alt_names(spark, folder)
     return p.join(an, (p.geonameid == an.geonameid) & (p.code == an.isolanguage)).select(
         p.geonameid, "alternatenameid", "isolanguage", "alternatename")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geoloom.functions import geometry as G
+from geoloom.operators.sizing import broadcast_if_small
 from geoloom.operators import ranking as R
 from geoloom.operators import grid as GR
 from geoloom.sources.tables import read_table
@@ -34,7 +35,7 @@ def place_layer(raw: DataFrame, feature_codes: DataFrame) -> DataFrame:
                               F.col("description").alias("fcode_desc")).dropDuplicates(["__fc"])
     p = raw.dropDuplicates(["geonameid"]).withColumn("__fc", F.concat(F.col("featureclass"), F.lit("."),
                                                                       F.col("featurecode")))
-    return (p.join(F.broadcast(fc), "__fc", "left")
+    return (p.join(broadcast_if_small(fc), "__fc", "left")
             .select("geonameid", F.translate("name", '"', "'").alias("name"), "asciiname", "countrycode",
                     "featureclass", "featurecode", "population", "elevation", "dem",
                     F.col("lon").alias("x"), F.col("lat").alias("y"), "fcode_name", "fcode_desc"))
@@ -260,7 +261,7 @@ def place_reach_cells(spark: SparkSession, folder: str) -> DataFrame:
 def capital_leader_lines(spark: SparkSession, folder: str, radius: float = 10.0) -> DataFrame:
     """Leader line from each capital to a ring round its continent's mean capital point."""
     ci = read_table(spark, folder, "country_info").select("geonameid", "continent").dropDuplicates(["geonameid"])
-    caps = places(spark, folder).join(F.broadcast(ci), "geonameid")
+    caps = places(spark, folder).join(broadcast_if_small(ci), "geonameid")
     centre = caps.groupBy("continent").agg(F.avg("lon").alias("cx"), F.avg("lat").alias("cy"))
     j = R.null_safe_join(caps, centre, ["continent"])
     d = F.hypot(F.col("lon") - F.col("cx"), F.col("lat") - F.col("cy"))

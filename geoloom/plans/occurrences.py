@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geoloom.functions import geometry as G
+from geoloom.operators.sizing import broadcast_if_small
 from geoloom.operators import grid as GR
 from geoloom.operators import ranking as R
 from geoloom.sources.tables import read_table
@@ -171,7 +172,7 @@ def country_record_growth(spark: SparkSession, folder: str, prev_year: int = 202
     ci = read_table(spark, folder, "country_info").select(F.col("iso").alias("code"), "continent") \
         .dropDuplicates(["code"])
     # one row per country code: the ranking windows below work on a table bounded by the number of countries
-    g = counts.withColumn("pct_change", pct).join(F.broadcast(ci), "code", "left")
+    g = counts.withColumn("pct_change", pct).join(broadcast_if_small(ci), "code", "left")
     return g.select(
         "code", "continent", "prev", "curr", "pct_change",
         F.rank().over(Window.orderBy(F.col("pct_change").desc_nulls_last())).cast("int").alias("rank_global"),
