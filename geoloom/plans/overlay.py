@@ -49,14 +49,20 @@ def _intersection_area(xa: pd.Series, ya: pd.Series, xb: pd.Series, yb: pd.Serie
 
 
 @pandas_udf(T.DoubleType())
-def _covered_area(zx: pd.Series, zy: pd.Series, cxs: pd.Series, cys: pd.Series) -> pd.Series:
-    """Area of the zone covered by the union of the cover polygons (a list per row)."""
+def _covered_area(zx: pd.Series, zy: pd.Series, cxs: pd.Series, cys: pd.Series, tile: pd.Series) -> pd.Series:
+    """Area of zone & tile covered by the union of the cover polygons (a list per row)."""
     out = []
-    for a, b, cx, cy in zip(zx, zy, cxs, cys):
+    for a, b, cx, cy, t in zip(zx, zy, cxs, cys, tile):
         zone = P.to_polygons(a, b)
         covers = [] if cx is None else [poly for gx, gy in zip(cx, cy) for poly in P.to_polygons(gx, gy)]
+        if not covers:
+            out.append(0.0)
+            continue
+        x0, y0, x1, y1 = (float(v) for v in t)
+        box = [np.array([[x0, y0], [x1, y0], [x1, y1], [x0, y1], [x0, y0]])]
         n = len(zone)
-        out.append(P.region_area(zone + covers, lambda m: m[:n].any(axis=0) & m[n:].any(axis=0)) if covers else 0.0)
+        polys = zone + [box] + covers
+        out.append(P.region_area(polys, lambda m: m[:n].any(axis=0) & m[n] & m[n + 1:].any(axis=0)))
     return pd.Series(out, dtype=float)
 
 
@@ -99,17 +105,29 @@ def building_overlaps(spark: SparkSession, folder: str, cell: float = 500.0) ->
     return pairs.select("osm_id_a", "osm_id_b", area.alias("shared_area")).where("shared_area > 0")
 
 
-def zones_minus_buildings(spark: SparkSession, folder: str, cell: float = 2000.0) -> DataFrame:
-    """Open ground of each neighbourhood: its area minus the union of buildings inside it."""
+def zones_minus_buildings(spark: SparkSession, folder: str, tile: float = 500.0) -> DataFrame:
+    """Open ground of each neighbourhood: its area minus the union of buildings inside it.
+
+    Work is tiled: each (zone, tile) pair gathers only the buildings overlapping that tile and
+    measures zone & tile & union(buildings), so no group grows with the size of a zone."""
     from geoloom.plans.streetmap import zones
     z = _boxed(zones(spark, folder, ["10"]).select("osm_id", "g"), "g", "z")
     b = _boxed(valid_buildings(spark, folder).select(F.col("g").alias("bg")), "bg", "b")
-    pairs = SJ.box_pairs(z, b, ["zxmin", "zymin", "zxmax", "zymax"], ["bxmin", "bymin", "bxmax", "bymax"], cell)
-    per_zone = pairs.groupBy("osm_id").agg(F.collect_list(xs_of("bg")).alias("cx"), F.collect_list(ys_of("bg")).alias("cy"))
-    j = z.join(per_zone, "osm_id", "left")
+    bt = SJ.explode_box_cells(b, "bxmin", "bymin", "bxmax", "bymax", tile)
+    zt = SJ.explode_box_cells(z.select("osm_id", "zxmin", "zymin", "zxmax", "zymax"),
+                              "zxmin", "zymin", "zxmax", "zymax", tile)
+    per_tile = bt.join(zt, ["__ci", "__cj"]).where(
+        (F.col("bxmin") <= F.col("zxmax")) & (F.col("zxmin") <= F.col("bxmax"))
+        & (F.col("bymin") <= F.col("zymax")) & (F.col("zymin") <= F.col("bymax"))) \
+        .groupBy("osm_id", "__ci", "__cj").agg(F.collect_list(xs_of("bg")).alias("cx"), F.collect_list(ys_of("bg")).alias("cy"))
     ship_package(spark)
-    covered = _covered_area(xs_of("g"), ys_of("g"), F.col("cx"), F.col("cy"))
-    out = j.select("osm_id", G.area("g").alias("zone_area"), covered.alias("built_area"))
+    tile_box = F.array((F.col("__ci") * tile).cast("double"), (F.col("__cj") * tile).cast("double"),
+                       ((F.col("__ci") + 1) * tile).cast("double"), ((F.col("__cj") + 1) * tile).cast("double"))
+    covered = per_tile.join(z.select("osm_id", "g"), "osm_id").select(
+        "osm_id", _covered_area(xs_of("g"), ys_of("g"), F.col("cx"), F.col("cy"), tile_box).alias("a")) \
+        .groupBy("osm_id").agg(F.sum("a").alias("built_area"))
+    out = z.select("osm_id", G.area("g").alias("zone_area")).join(covered, "osm_id", "left") \
+        .withColumn("built_area", F.coalesce("built_area", F.lit(0.0)))
     return out.select("osm_id", "zone_area", "built_area", (F.col("zone_area") - F.col("built_area")).alias("open_area"))
 
 
