@@ -186,3 +186,12 @@ def country_factbook_keys(spark: SparkSession, path: str) -> DataFrame:
     """Top-level keys of a country factbook held as one JSON document per line under ``path``."""
     from geoloom.sources.documents import read_documents
     return document_keys(read_documents(spark, path))
+
+COUNTRY_INDICATOR_RANKS_SQL = """
+WITH c AS (SELECT iso, country, area, population,
+                  CASE WHEN area <> 0 THEN population / area END AS density FROM country_info)
+SELECT iso, country, area, CAST(RANK() OVER (ORDER BY area DESC NULLS LAST) AS INTEGER) AS area_rank,
+       population, CAST(RANK() OVER (ORDER BY population DESC NULLS LAST) AS INTEGER) AS population_rank,
+       density, CAST(RANK() OVER (ORDER BY density DESC NULLS LAST) AS INTEGER) AS density_rank
+FROM c
+"""

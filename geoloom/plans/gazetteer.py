@@ -379,3 +379,35 @@ SELECT CAST(i AS INTEGER) AS i, CAST(j AS INTEGER) AS j, count(*) AS n_places,
        string_agg(name, ',' ORDER BY population DESC, geonameid) AS places
 FROM cj WHERE i BETWEEN -900 AND 899 AND j BETWEEN -450 AND 449 GROUP BY i, j
 """
+
+GAZETTEER_INGEST_SQL = """
+SELECT DISTINCT g.geonameid, replace(g.name, '"', '''') AS name, g.asciiname, g.countrycode, g.featureclass,
+       g.featurecode, g.population, g.elevation, g.dem, g.lon AS x, g.lat AS y,
+       f.name AS fcode_name, f.description AS fcode_desc
+FROM gazetteer g LEFT JOIN feature_codes f ON f.featurecode = g.featureclass || '.' || g.featurecode
+"""
+
+TOP_PLACES_REPORT_SQL = """
+WITH r AS (SELECT *, RANK() OVER (PARTITION BY countrycode ORDER BY population DESC) AS rk
+           FROM (SELECT DISTINCT * FROM gazetteer WHERE featurecode LIKE 'PPL%'))
+SELECT countrycode,
+       '| rank | name | population |' || chr(10) || '| --- | --- | --- |' || chr(10) ||
+       string_agg('| ' || rk || ' | ' || regexp_replace(replace(name, '|', '\\|'), '\\r\\n|\\n|\\r', ' ', 'g') || ' | '
+                  || format('{:,}', population) || ' |', chr(10) ORDER BY rk, geonameid) AS report
+FROM r WHERE rk <= 5 GROUP BY countrycode
+"""
+
+ATLAS_PAGE_INDEX_SQL = """
+WITH p AS (SELECT DISTINCT * FROM gazetteer),
+pg AS (SELECT CAST(j * 36 + i + 1 AS INTEGER) AS page, -180 + 10 * i AS x0, -170 + 10 * i AS x1,
+              -90 + 10 * j AS y0, -80 + 10 * j AS y1 FROM range(0, 36) a(i), range(0, 18) b(j)),
+m AS (SELECT pg.page, p.* FROM pg JOIN p ON p.lon BETWEEN pg.x0 AND pg.x1 AND p.lat BETWEEN pg.y0 AND pg.y1),
+pl AS (SELECT page, list(name ORDER BY population DESC, geonameid) AS places FROM m
+       WHERE featurecode IN ('PPLC', 'PPLA') OR population >= 100000 GROUP BY page),
+pk AS (SELECT page, list(name || ' ' || CAST(coalesce(elevation, dem) AS VARCHAR) || 'm (' ||
+                         printf('%.1f', round(abs(lon), 1)) || CASE WHEN lon < 0 THEN 'W' ELSE 'E' END || '/' ||
+                         printf('%.1f', round(abs(lat), 1)) || CASE WHEN lat < 0 THEN 'S' ELSE 'N' END || ')'
+                         ORDER BY dem DESC, geonameid) AS peaks FROM m WHERE featurecode = 'MT' GROUP BY page)
+SELECT page, coalesce(pl.places, []) AS places, coalesce(pk.peaks, []) AS peaks
+FROM pl FULL JOIN pk USING (page)
+"""

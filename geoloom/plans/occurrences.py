@@ -221,3 +221,11 @@ WHERE decimallatitude BETWEEN -90 AND 90 AND decimallongitude BETWEEN -180 AND 1
   AND NOT (decimallatitude = 0 AND decimallongitude = 0)
 GROUP BY taxonkey
 """
+
+OCCURRENCE_SAMPLE_EXACT_SQL = f"""
+WITH r AS (SELECT gbifid FROM {LATEST_SQL}
+           WHERE decimallatitude BETWEEN -90 AND 90 AND decimallongitude BETWEEN -180 AND 180
+             AND NOT (decimallatitude = 0 AND decimallongitude = 0))
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY md5(CAST(gbifid AS VARCHAR) || ':42')) AS INTEGER) AS rn, gbifid
+FROM r ORDER BY md5(CAST(gbifid AS VARCHAR) || ':42') LIMIT 100000
+"""

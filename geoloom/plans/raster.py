@@ -222,3 +222,30 @@ def terrain_contour_bands(spark: SparkSession, folder: str, levels=None) -> Data
         F.min("y").alias("cy_min"), F.max("y").alias("cy_max")) \
         .select(F.col("component").alias("block_id"), "lower", "upper", "n_pixels", "area",
                 "cx_min", "cy_min", "cx_max", "cy_max")
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) stating what two raster jobs return.
+# ---------------------------------------------------------------------------------------------
+
+_PIXELS_SQL = """
+WITH o AS (SELECT min(upperleft_x) AS x0, max(upperleft_y) AS y0 FROM dem_tiles),
+e AS (SELECT t.*, o.x0, o.y0, unnest(range(0, width * height)) AS k FROM dem_tiles t, o),
+v AS (SELECT *, pixels[k + 1] AS v FROM e)
+SELECT CAST(round((upperleft_x - x0) / scale_x) + k % width AS INTEGER) AS px,
+       CAST(round((upperleft_y - y0) / scale_y) + k // width AS INTEGER) AS py,
+       upperleft_x + (k % width + 0.5) * scale_x AS x, upperleft_y + (k // width + 0.5) * scale_y AS y,
+       CAST(v AS DOUBLE) AS value, filename
+FROM v WHERE v <> nodata
+"""
+
+RASTER_TILE_LOAD_SQL = _PIXELS_SQL
+
+PLACE_ELEVATION_SAMPLE_SQL = f"""
+WITH px AS ({_PIXELS_SQL}),
+o AS (SELECT min(upperleft_x) AS x0, max(upperleft_y) AS y0, any_value(scale_x) AS sx, any_value(scale_y) AS sy
+      FROM dem_tiles),
+p AS (SELECT DISTINCT geonameid, CAST(floor((lon - x0) / sx) AS INTEGER) AS px,
+             CAST(floor((lat - y0) / sy) AS INTEGER) AS py FROM gazetteer, o)
+SELECT p.geonameid, p.px, p.py, px.value FROM p LEFT JOIN px USING (px, py)
+"""
