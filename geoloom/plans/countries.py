@@ -195,3 +195,19 @@ SELECT iso, country, area, CAST(RANK() OVER (ORDER BY area DESC NULLS LAST) AS I
        density, CAST(RANK() OVER (ORDER BY density DESC NULLS LAST) AS INTEGER) AS density_rank
 FROM c
 """
+
+
+def resolve_list(df: DataFrame, key: str, col: str, lookup: DataFrame, n: int = 3) -> DataFrame:
+    """First ``n`` codes of a comma list, each cut before '-' and trimmed, resolved through
+    ``lookup`` (``code2``, ``code3``, ``name``: a code matches either column) to names with
+    blanks collapsed, kept in list order; an unresolved code leaves a NULL slot."""
+    items = df.select(key, F.posexplode(F.slice(F.split(col, ","), 1, n)).alias("pos", "raw")) \
+        .select(key, "pos", F.trim(F.split("raw", "-").getItem(0)).alias("code"))
+    lk = lookup.select("code2", "code3", F.trim(F.regexp_replace("name", r"\s+", " ")).alias("name"))
+    two = items.join(lk.select(F.col("code2").alias("code"), "name").dropDuplicates(["code"]), "code", "left") \
+        .withColumnRenamed("name", "n2")
+    both = two.join(lk.select(F.col("code3").alias("code"), F.col("name").alias("n3")).dropDuplicates(["code"]),
+                    "code", "left")
+    named = both.select(key, "pos", F.coalesce("n2", "n3").alias("name"))
+    return named.groupBy(key).agg(F.transform(F.array_sort(F.collect_list(F.struct("pos", "name"))),
+                                              lambda e: e["name"]).alias("names"))
