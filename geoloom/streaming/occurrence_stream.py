@@ -89,7 +89,7 @@ def run_upsert_stream(spark: SparkSession, source: str, target: str, checkpoint:
     def handle(df: DataFrame, batch_id: int) -> None:
         merge_batch(df, batch_id, target)
         if on_batch is not None:
-            on_batch(spark, batch_id)
+            on_batch(spark, df, batch_id)
 
     q = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).option("pathGlobFilter", name)
          .parquet(folder)
@@ -115,9 +115,19 @@ def occurrence_stream_upsert(spark: SparkSession, folder: str) -> DataFrame:
                         "coordinateuncertaintyinmeters", "eventdate")
 
 
+def _latest_version(spark: SparkSession, root: str, before: int) -> str | None:
+    versions = [int(v[2:]) for v in _list_dirs(spark, root) if re.fullmatch(r"v=\d+", v) and int(v[2:]) < before]
+    return f"{root}/v={max(versions)}" if versions else None
+
+
 def occurrence_stream_basin_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Running record and species counts per level-6 basin while records stream in; after each
-    batch the counts table is rewritten from the current newest versions."""
+    """Running record and species counts per level-6 basin while records stream in.
+
+    The counts live in a versioned table of (hybas_id, taxonkey, n). Each batch looks only at the
+    records it delivers: their previous newest version (if valid) is subtracted from the basins it
+    lay in, their new newest version added, and the new counts version is the previous one plus
+    these deltas. A batch therefore costs the size of the batch plus the (basin, taxon) table, not
+    the size of all records, and re-running it rewrites the same version."""
     from geoloom.operators import spatial_join as SJ
     from geoloom.plans.basins import basins, BASIN_CELL
     from geoloom.plans.occurrences import coordinate_problem
@@ -127,17 +137,35 @@ def occurrence_stream_basin_counts(spark: SparkSession, folder: str) -> DataFram
     counts_root = target + "_counts"
     schema = spark.read.parquet(source).schema
     b6 = basins(spark, folder, 6).select("hybas_id", "g")
+    empty = "hybas_id bigint, taxonkey bigint, n bigint"
 
-    def recount(s: SparkSession, batch_id: int) -> None:
-        st = read_state(s, target, schema).where(coordinate_problem().isNull()) \
+    def basin_taxa(s: SparkSession, paths: list[str], keys: DataFrame, sign: int) -> DataFrame:
+        if not paths:
+            return s.createDataFrame([], empty)
+        st = s.read.schema(schema).parquet(*paths).join(keys, "gbifid", "left_semi") \
+            .where(coordinate_problem().isNull()) \
             .select("gbifid", "taxonkey", F.col("decimallongitude").alias("lon"), F.col("decimallatitude").alias("lat"))
         pairs = SJ.points_in_polygons(st, "lon", "lat", b6, "g", BASIN_CELL)
-        c = pairs.groupBy("hybas_id").agg(F.countDistinct("gbifid").alias("records"),
-                                          F.countDistinct("taxonkey").alias("species"))
-        c.write.mode("overwrite").parquet(f"{counts_root}/v={batch_id}")
-
-    run_upsert_stream(spark, source, target, ckpt, on_batch=recount)
-    versions = [int(v[2:]) for v in _list_dirs(spark, counts_root) if re.fullmatch(r"v=\d+", v)]
-    if not versions:
+        return pairs.groupBy("hybas_id", "taxonkey").agg((F.count(F.lit(1)) * sign).alias("n"))
+
+    def apply_delta(s: SparkSession, batch: DataFrame, batch_id: int) -> None:
+        keys = batch.select("gbifid").distinct()
+        touched = {r["b"] for r in keys.select(F.pmod(F.xxhash64("gbifid"), F.lit(N_BUCKETS)).cast("int").alias("b"))
+                   .distinct().collect()}  # at most N_BUCKETS values
+        old = basin_taxa(s, latest_bucket_paths(s, target, before=batch_id, buckets=touched), keys, -1)
+        new = basin_taxa(s, latest_bucket_paths(s, target, before=batch_id + 1, buckets=touched), keys, 1)
+        delta = old.unionByName(new).groupBy("hybas_id", "taxonkey").agg(F.sum("n").alias("d")).where("d <> 0")
+        prev_path = _latest_version(s, counts_root, batch_id)
+        prev = s.read.schema(empty).parquet(prev_path) if prev_path else s.createDataFrame([], empty)
+        merged = prev.join(delta, ["hybas_id", "taxonkey"], "full") \
+            .select("hybas_id", "taxonkey", (F.coalesce("n", F.lit(0)) + F.coalesce("d", F.lit(0))).alias("n")) \
+            .where("n > 0")
+        merged.write.mode("overwrite").parquet(f"{counts_root}/v={batch_id}")
+
+    run_upsert_stream(spark, source, target, ckpt, on_batch=apply_delta)
+    latest = _latest_version(spark, counts_root, 1 << 62)
+    if latest is None:
         return spark.createDataFrame([], "hybas_id bigint, records bigint, species bigint")
-    return spark.read.parquet(f"{counts_root}/v={max(versions)}").select("hybas_id", "records", "species")
+    c = spark.read.schema(empty).parquet(latest)
+    return c.groupBy("hybas_id").agg(F.sum("n").cast("bigint").alias("records"),
+                                     F.count(F.lit(1)).alias("species"))
