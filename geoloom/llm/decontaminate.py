@@ -152,7 +152,8 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 13, doc_id: s
         .agg(F.sum("fresh").cast("bigint").alias("n_hit"))
     names = found.select("same", "words").distinct().join(windows.select("words", F.col("item_id").cast("string").alias("item_id")).distinct(), "words") \
         .groupBy("same").agg(F.sort_array(F.collect_set("item_id")).alias("items"))
-    return probed.drop("places").join(hits.join(names, "same", "left"), "same", "left").select(
+    # stored first, so that Spark can split the texts of a hot group in the join
+    return probed.drop("places").join(cut_lineage(hits.join(names, "same", "left")), "same", "left").select(
         "doc_id", "same", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"))
 

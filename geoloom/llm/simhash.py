@@ -137,7 +137,8 @@ def near_duplicates(docs: DataFrame, shingle: int, max_distance: int, doc_id: st
     lone = prints.groupBy("fp").agg(F.min("id").alias("own"))
     roots = lone.join(near_groups(prints, max_distance), "fp", "left") \
         .select("fp", F.coalesce("root", "own").alias("component_id"))
-    return prints.join(roots, "fp").select(
+    # stored first, so that the join has plain exchanges on both sides and Spark can split a hot fingerprint
+    return prints.join(cut_lineage(roots), "fp").select(
         F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
