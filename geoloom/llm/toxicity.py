@@ -119,10 +119,12 @@ def learn_lexicon(texts: list[str], y: np.ndarray, rare: float = 0.02) -> tuple[
     seen: tuple[set, set] = (set(), set())
     kept: tuple[list, list] = ([], [])
     for text, label in zip(texts, y):
-        words = set(_WORDS(text.lower()))
-        sketch = sorted(zlib.crc32(w.encode()) for w in words if len(w) > 6)[:3]
-        if not seen[label].intersection(sketch):
-            kept[label].append(words)
+        words = _WORDS(text.lower())
+        # near copies share most word triples, and so most of those with the least checksums
+        triples = {zlib.crc32(" ".join(t).encode()) for t in zip(words, words[1:], words[2:])}
+        sketch = sorted(triples)[:3]
+        if len(seen[label].intersection(sketch)) < 2:
+            kept[label].append(set(words))
         seen[label].update(sketch)
     clean_texts, toxic_texts = kept
 
