@@ -217,8 +217,10 @@ def _sum(arr: Column) -> Column:
 
 
 def ring_signed_area(ring: Column) -> Column:
-    """Shoelace area, positive for counter-clockwise rings."""
-    return _sum(F.transform(segments(ring), lambda s: s["a"]["x"] * s["b"]["y"] - s["b"]["x"] * s["a"]["y"])) / 2
+    """Shoelace area, positive for counter-clockwise rings; coordinates are taken from the first vertex."""
+    o = F.get(ring, F.lit(0))
+    return _sum(F.transform(segments(ring), lambda s: (s["a"]["x"] - o["x"]) * (s["b"]["y"] - o["y"])
+                            - (s["b"]["x"] - o["x"]) * (s["a"]["y"] - o["y"]))) / 2
 
 
 def ring_length(ring: Column) -> Column:
@@ -252,11 +254,14 @@ def perimeter(geom) -> Column:
         p, F.lit(0.0).cast("double"), lambda b, r: b + ring_length(r)))
 
 
-def _ring_moments(ring: Column) -> Column:
-    """struct(a = signed area, mx, my = first moments) of one ring by the shoelace formula."""
-    cr = F.transform(segments(ring), lambda s: F.struct(
-        (s["a"]["x"] * s["b"]["y"] - s["b"]["x"] * s["a"]["y"]).alias("c"),
-        (s["a"]["x"] + s["b"]["x"]).alias("sx"), (s["a"]["y"] + s["b"]["y"]).alias("sy")))
+def _ring_moments(ring: Column, ox: Column, oy: Column) -> Column:
+    """struct(a2 = twice the signed area, mx6, my6 = first moments) of one ring by the shoelace formula.
+
+    Coordinates are taken from (ox, oy), near the ring, so that small rings far from zero keep their digits."""
+    def term(s):
+        ax, ay, bx, by = s["a"]["x"] - ox, s["a"]["y"] - oy, s["b"]["x"] - ox, s["b"]["y"] - oy
+        return F.struct((ax * by - bx * ay).alias("c"), (ax + bx).alias("sx"), (ay + by).alias("sy"))
+    cr = F.transform(segments(ring), term)
     return F.struct(_sum(F.transform(cr, lambda e: e["c"])).alias("a2"),
                     _sum(F.transform(cr, lambda e: e["c"] * e["sx"])).alias("mx6"),
                     _sum(F.transform(cr, lambda e: e["c"] * e["sy"])).alias("my6"))
@@ -266,15 +271,16 @@ def centroid(geom) -> dict[str, Column]:
     """Centroid of the geometry's highest dimension: area-weighted for polygons (holes subtract),
     length-weighted segment midpoints for lines, the mean vertex for points."""
     g = _c(geom)
+    origin = F.get(F.get(F.get(g["parts"], F.lit(0)), F.lit(0)), F.lit(0))
     # polygons: orient each ring's contribution so shells add and holes subtract
     ring_terms = F.flatten(F.transform(g["parts"], lambda p: F.transform(p, lambda r, i: F.struct(
-        _ring_moments(r).alias("m"), i.alias("i")))))
+        _ring_moments(r, origin["x"], origin["y"]).alias("m"), i.alias("i")))))
     oriented = F.transform(ring_terms, lambda t: F.struct(
         (F.when(t["i"] == 0, F.lit(1.0)).otherwise(F.lit(-1.0)) * F.signum(t["m"]["a2"])).alias("s"),
         t["m"].alias("m")))
     a6 = _sum(F.transform(oriented, lambda t: t["s"] * t["m"]["a2"])) * 3
-    px = F.try_divide(_sum(F.transform(oriented, lambda t: t["s"] * t["m"]["mx6"])), a6)
-    py = F.try_divide(_sum(F.transform(oriented, lambda t: t["s"] * t["m"]["my6"])), a6)
+    px = F.try_divide(_sum(F.transform(oriented, lambda t: t["s"] * t["m"]["mx6"])), a6) + origin["x"]
+    py = F.try_divide(_sum(F.transform(oriented, lambda t: t["s"] * t["m"]["my6"])), a6) + origin["y"]
     segs = F.flatten(F.transform(g["parts"], lambda p: segments(p[0])))
     seg_l = F.transform(segs, lambda s: F.struct(
         F.hypot(s["b"]["x"] - s["a"]["x"], s["b"]["y"] - s["a"]["y"]).alias("l"),

@@ -142,6 +142,7 @@ def region_area(polys: Sequence[Polygon], f: Callable[[np.ndarray], np.ndarray])
     p = region_pieces(polys, f)
     if len(p) == 0:
         return 0.0
+    p = p - np.tile(p[0, :2], 2)  # the boundary is closed, so its area is the same from any origin
     return float(0.5 * np.sum(p[:, 0] * p[:, 3] - p[:, 2] * p[:, 1]))
 
 
@@ -386,6 +387,7 @@ def convex_hull(xs: np.ndarray, ys: np.ndarray) -> np.ndarray:
 def hull_area(h: np.ndarray) -> float:
     if len(h) < 3:
         return 0.0
+    h = h - h[0]
     return float(abs(np.dot(h[:, 0], np.roll(h[:, 1], -1)) - np.dot(np.roll(h[:, 0], -1), h[:, 1])) / 2.0)
 
 

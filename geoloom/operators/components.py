@@ -31,13 +31,13 @@ def _small_star(e: DataFrame) -> DataFrame:
     return out.where(F.col("u") != F.col("v")).distinct()
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """(node, component) where component is the smallest node id of the node's component.
 
     ``edges`` has columns ``u``, ``v`` (comparable ids). Nodes listed in ``nodes`` (column ``u``)
     without edges form singleton components."""
     e = cut_lineage(edges.select("u", "v").where(F.col("u") != F.col("v")).distinct())
-    for _ in range(max_rounds):
+    while True:  # each round shortens the longest path to a root, until none is left
         nxt = cut_lineage(_small_star(_large_star(e)))
         # converged when a round changes no edge: no edge appears in only one of the two tables
         changed = nxt.select("u", "v").unionAll(e.select("u", "v")).groupBy("u", "v").count() \

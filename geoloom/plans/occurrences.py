@@ -69,12 +69,12 @@ def common_names(spark: SparkSession, folder: str) -> DataFrame:
 def occurrence_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Latest valid records with common names, written keyed by gbifid with a 4326 point;
     invalid latest versions are written to a quarantine table with the reason."""
-    latest = latest_versions(raw_records(spark, folder).select("gbifid", "lastinterpreted", *RECORD_COLS))
+    latest = latest_versions(raw_records(spark, folder).select("gbifid", "lastinterpreted", "ordername", *RECORD_COLS))
     latest = latest.withColumn("reason", coordinate_problem())
     write_table(latest.where(F.col("reason").isNotNull()).select("gbifid", "reason"), spark,
                 "occurrence_quarantine")
     ok = latest.where(F.col("reason").isNull()).select(
-        "gbifid", "taxonkey", "species", "scientificname", clean_countrycode().alias("countrycode"),
+        "gbifid", "ordername", "taxonkey", "species", "scientificname", clean_countrycode().alias("countrycode"),
         "eventdate", F.col("decimallongitude").alias("lon"), F.col("decimallatitude").alias("lat"))
     out = ok.join(common_names(spark, folder).withColumnRenamed("taxonid", "taxonkey"), "taxonkey", "left") \
         .withColumn("srid", F.lit(4326)).withColumn("geom", G.point_geom("lon", "lat"))

@@ -128,7 +128,7 @@ def road_bearings(spark: SparkSession, folder: str) -> DataFrame:
     """Compass direction of each road from its first to its last vertex."""
     r = roads(spark, folder)
     v = G.all_vertices("g")
-    s, e = F.element_at(v, 1), F.element_at(v, -1)
+    s, e = F.try_element_at(v, F.lit(1)), F.try_element_at(v, F.lit(-1))
     return r.select("osm_id", "highway", G.bearing(s["x"], s["y"], e["x"], e["y"]).alias("bearing"))
 
 

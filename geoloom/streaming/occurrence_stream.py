@@ -81,18 +81,19 @@ def merge_batch(batch: DataFrame, batch_id: int, target: str) -> None:
 
 def run_upsert_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
                       on_batch=None) -> None:
-    """Process every file of ``source`` (a folder, or a file inside a folder) into ``target``, one
+    """Process every file of the table ``source`` (a folder of files, or one file) into ``target``, one
     file per micro-batch, and stop when nothing is left."""
     schema = spark.read.parquet(source).schema
-    folder, name = source.rsplit("/", 1) if source.endswith(".parquet") else (source, "*")
+    # as a pattern, the path may name a file as well as a folder
+    pattern = f"{source[:-1]}[{source[-1]}]"
 
     def handle(df: DataFrame, batch_id: int) -> None:
         merge_batch(df, batch_id, target)
         if on_batch is not None:
             on_batch(spark, df, batch_id)
 
-    q = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).option("pathGlobFilter", name)
-         .parquet(folder)
+    q = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+         .parquet(pattern)
          .writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
