@@ -161,6 +161,16 @@ def test_shards(docs, empty):
     assert sharding.assign_shards(empty, 7).count() == 0
 
 
+def test_shards_keep_groups_whole(spark):
+    texts = ["hot"] * 1000 + [f"pair {i // 2}" for i in range(1000)] + [f"lone {i}" for i in range(1000)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    where = {}
+    for r in sharding.assign_shards(rows, 10).collect():
+        where.setdefault(texts[r.doc_id], set()).add(r.shard)
+    assert len(where["hot"]) <= 8  # four at least, as it holds a third of all rows
+    assert sum(len(s) > 1 for s in where.values()) <= 10
+
+
 def test_url_rules_and_trees(spark, empty):
     urls = [("http://A.example.org/es/1", "block"), ("x://org/1?q=/", "allow"), ("http://a.com/fr/2", "allow"), ("http://org", None),
             ("http://example.org/en/12", "block"), ("http://borg/1", None), (None, None), ("", None), ("no scheme/fr/", None)]
