@@ -49,7 +49,7 @@ def occurrence_basin_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 def basin_top_peaks(spark: SparkSession, folder: str) -> DataFrame:
     """The three highest peaks inside each level-6 basin."""
-    p = places(spark, folder).where(F.col("featurecode").isin("MT", "PK")).select("geonameid", "name", "dem",
+    p = places(spark, folder, F.col("featurecode").isin("MT", "PK")).select("geonameid", "name", "dem",
                                                                                    "lon", "lat")
     b = basins(spark, folder, 6).select("hybas_id", "g")
     pairs = SJ.points_in_polygons(p, "lon", "lat", b, "g", BASIN_CELL)

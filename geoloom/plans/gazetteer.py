@@ -6,7 +6,7 @@ All jobs start from the delivered ``gazetteer`` table, collapse repeated rows on
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geoloom.functions import geometry as G
@@ -17,9 +17,10 @@ from geoloom.sources.tables import read_table
 from geoloom.session import write_table
 
 
-def places(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct places (one row per geonameid)."""
-    return read_table(spark, folder, "gazetteer").dropDuplicates(["geonameid"])
+def places(spark: SparkSession, folder: str, where: Column | None = None) -> DataFrame:
+    """Distinct places (one row per geonameid) that meet ``where``, which is applied in the scan."""
+    raw = read_table(spark, folder, "gazetteer")
+    return (raw if where is None else raw.where(where)).dropDuplicates(["geonameid"])
 
 
 # Feature class letters and their readable labels.
@@ -86,7 +87,7 @@ def _height(c_elev="elevation", c_dem="dem"):
 
 def country_top_places(spark: SparkSession, folder: str) -> DataFrame:
     """The five most populous places of each country as one 'name.....1,234' list."""
-    p = places(spark, folder).where(F.col("featurecode").startswith("PPL"))
+    p = places(spark, folder, F.col("featurecode").startswith("PPL"))
     w = Window.partitionBy("countrycode").orderBy(F.col("population").desc())
     top = p.withColumn("pop_rank", F.rank().over(w)).where("pop_rank <= 5")
     entry = F.concat(F.col("name"), F.lit("....."), F.format_number(F.col("population"), 0))
@@ -96,7 +97,7 @@ def country_top_places(spark: SparkSession, folder: str) -> DataFrame:
 
 def country_top_peaks(spark: SparkSession, folder: str) -> DataFrame:
     """The three highest mountains of each country as one 'name.....1,234m' list."""
-    p = places(spark, folder).where(F.col("featurecode") == "MT")
+    p = places(spark, folder, F.col("featurecode") == "MT")
     w = Window.partitionBy("countrycode").orderBy(F.col("dem").desc())
     top = p.withColumn("mt_rank", F.rank().over(w)).where("mt_rank <= 3")
     entry = F.concat(F.col("name"), F.lit("....."), F.format_number(_height(), 0), F.lit("m"))
@@ -126,7 +127,7 @@ def top_places_delimited_export(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_places_report(spark: SparkSession, folder: str) -> DataFrame:
     """Each country's top five places as a Markdown table."""
-    p = places(spark, folder).where(F.col("featurecode").startswith("PPL"))
+    p = places(spark, folder, F.col("featurecode").startswith("PPL"))
     w = Window.partitionBy("countrycode").orderBy(F.col("population").desc())
     top = p.withColumn("pop_rank", F.rank().over(w)).where("pop_rank <= 5")
     name = F.regexp_replace(F.regexp_replace(F.col("name"), r"\|", r"\\|"), r"\r\n|\n|\r", " ")
@@ -153,7 +154,7 @@ def place_serial_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def population_quartile_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Four classes by interpolated population quartiles, with bounds and member ranges."""
-    p = places(spark, folder).where(F.col("population") > 0).select("population")
+    p = places(spark, folder, F.col("population") > 0).select("population")
     # Exact interpolated percentiles computed over the (much smaller) table of distinct values.
     counts = p.groupBy("population").agg(F.count(F.lit(1)).alias("n"))
     q = counts.agg(F.percentile(F.col("population"), F.array(*[F.lit(v) for v in (0.25, 0.5, 0.75)]),
@@ -184,7 +185,7 @@ def nearest_places_to_point(spark: SparkSession, folder: str, lon: float = 10.0,
 
 def capital_row_labels(spark: SparkSession, folder: str, step: float = 5.0) -> DataFrame:
     """Capital names snapped to the same grid row merged into one label, anchored at the west end."""
-    c = places(spark, folder).where(F.col("featurecode") == "PPLC")
+    c = places(spark, folder, F.col("featurecode") == "PPLC")
     c = c.withColumn("sx", F.bround(F.col("lon") / step, 0) * step + 0.0) \
          .withColumn("sy", F.bround(F.col("lat") / step, 0) * step + 0.0)
     return c.groupBy("sy").agg(
@@ -196,7 +197,7 @@ def capital_row_labels(spark: SparkSession, folder: str, step: float = 5.0) -> D
 def capital_buffers(spark: SparkSession, folder: str, radius: float = 1.0, quad_segs: int = 16) -> DataFrame:
     """A circle of ``radius`` degrees round every capital, as a polygon with 4*quad_segs segments."""
     from geoloom.operators import construct
-    c = places(spark, folder).where(F.col("featurecode") == "PPLC")
+    c = places(spark, folder, F.col("featurecode") == "PPLC")
     g = construct.point_buffer(F.col("lon"), F.col("lat"), radius, quad_segs)
     return c.select("geonameid", g.alias("g")).select(
         "geonameid", G.area("g").alias("area"), G.n_points("g").alias("n_points"),

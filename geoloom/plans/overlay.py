@@ -75,7 +75,7 @@ def polygon_validation_repair(spark: SparkSession, folder: str) -> DataFrame:
     """OGC validity of every polygon feature and its area after an even-odd repair; invalid rows
     are flagged and the repaired areas written."""
     from geoloom.plans.streetmap import accepted
-    a = accepted(spark, folder).where(F.col("layer") == "multipolygons")
+    a = accepted(spark, folder, F.col("layer") == "multipolygons")
     out = a.select("osm_id", "layer", validity(a).alias("v")).select("osm_id", "layer", "v.is_valid",
                                                                         "v.repaired_area")
     return write_table(out, spark, "polygon_repairs")

@@ -77,8 +77,9 @@ def largest_level4_basin(spark: SparkSession, folder: str) -> DataFrame:
 def raster_mask_by_basin(spark: SparkSession, folder: str) -> DataFrame:
     """Pixels whose centre lies in the largest level-4 basin, with the cropped grid extent."""
     px, grid = pixels(spark, folder)
-    cut = largest_level4_basin(spark, folder).select("g")
-    inside = px.crossJoin(F.broadcast(cut)).where(G.point_intersects_polygon("x", "y", F.col("g"))) \
+    cut = largest_level4_basin(spark, folder).select("g", *[v.alias(k) for k, v in G.bbox("g").items()])
+    in_box = F.col("x").between(F.col("xmin"), F.col("xmax")) & F.col("y").between(F.col("ymin"), F.col("ymax"))
+    inside = px.crossJoin(F.broadcast(cut)).where(F.when(in_box, G.point_intersects_polygon("x", "y", F.col("g")))) \
         .crossJoin(F.broadcast(grid))
     half_x, half_y = F.abs(F.col("sx")) / 2, F.abs(F.col("sy")) / 2
     kept = inside.select("px", "py", "value", (F.col("x") - half_x).alias("a"), (F.col("y") - half_y).alias("b"),
@@ -115,21 +116,23 @@ def zonal_stats(spark: SparkSession, folder: str, zones: DataFrame, key: str) ->
     """Per zone (``key``, geometry ``g``): pixel_count, mean, min, max, population std of the
     pixels whose closed square meets the zone. Zones with no pixel keep a row with count 0."""
     px, grid = pixels(spark, folder)
-    z = zones.select(key, "g", *[v.alias(k) for k, v in G.bbox("g").items()]).crossJoin(F.broadcast(grid))
+    filled = px.agg(F.min("px").alias("i0"), F.max("px").alias("i1"), F.min("py").alias("j0"), F.max("py").alias("j1"))
+    z = zones.select(key, "g", *[v.alias(k) for k, v in G.bbox("g").items()]) \
+        .crossJoin(F.broadcast(grid)).crossJoin(F.broadcast(filled))
     ax, ay = F.abs(F.col("sx")), F.abs(F.col("sy"))
     # pixel index range spanned by the zone's bounding box (pixel squares touching it included)
-    ci0 = F.floor((F.col("xmin") - F.col("x0")) / ax) - 1
-    ci1 = F.floor((F.col("xmax") - F.col("x0")) / ax) + 1
-    cj0 = F.floor((F.col("y0") - F.col("ymax")) / ay) - 1
-    cj1 = F.floor((F.col("y0") - F.col("ymin")) / ay) + 1
-    cand = z.where(F.col("xmin").isNotNull()) \
-        .withColumn("px", F.explode(F.sequence(ci0, ci1))) \
-        .withColumn("py", F.explode(F.sequence(cj0, cj1))) \
+    ci0 = F.greatest(F.floor((F.col("xmin") - F.col("x0")) / ax) - 1, "i0")
+    ci1 = F.least(F.floor((F.col("xmax") - F.col("x0")) / ax) + 1, "i1")
+    cj0 = F.greatest(F.floor((F.col("y0") - F.col("ymax")) / ay) - 1, "j0")
+    cj1 = F.least(F.floor((F.col("y0") - F.col("ymin")) / ay) + 1, "j1")
+    span = lambda a, b: F.explode(F.when(a <= b, F.sequence(a, b)))
+    cand = z.where(F.col("xmin").isNotNull()).withColumn("px", span(ci0, ci1)).withColumn("py", span(cj0, cj1)) \
         .withColumn("px", F.col("px").cast("int")).withColumn("py", F.col("py").cast("int"))
-    j = cand.join(px.select("px", "py", "value"), ["px", "py"])
     sx0 = F.col("x0") + F.col("px") * ax
     sy1 = F.col("y0") - F.col("py") * ay
-    j = j.where(box_touches_geometry(F.col("g"), sx0, sy1 - ay, sx0 + ax, sy1))
+    # the pixel's square follows from its key, so outlines are done with before the shuffle
+    met = cand.where(box_touches_geometry(F.col("g"), sx0, sy1 - ay, sx0 + ax, sy1)).select(key, "px", "py")
+    j = met.join(px.select("px", "py", "value"), ["px", "py"])
     stats = j.groupBy(key).agg(F.count(F.lit(1)).alias("pixel_count"), F.avg("value").alias("mean"),
                                F.min("value").alias("dem_min"), F.max("value").alias("dem_max"),
                                F.stddev_pop("value").alias("dem_std"))
@@ -206,7 +209,7 @@ def terrain_contour_bands(spark: SparkSession, folder: str, levels=None) -> Data
     lv = F.array(*[F.lit(v) for v in levels])
     band = F.size(F.filter(lv, lambda v: v <= F.col("value")))
     p = px.select("px", "py", "x", "y", "value", band.alias("band")).withColumn(
-        "u", F.col("px").cast("bigint") * 1_000_000 + F.col("py"))
+        "u", F.shiftleft(F.col("px").cast("bigint"), 31) + F.col("py"))
     right = p.select((F.col("px") - 1).alias("px"), "py", "band", F.col("u").alias("v"))
     down = p.select("px", (F.col("py") - 1).alias("py"), "band", F.col("u").alias("v"))
     edges = p.join(right, ["px", "py", "band"]).select("u", "v").unionByName(

@@ -43,17 +43,17 @@ def point_at_fraction(line: Column, fraction: float) -> Column:
     """Point at ``fraction`` of the planar length of a line (first vertex for a zero-length line)."""
     segs = G.segments(line)
     lens = F.transform(segs, lambda s: F.hypot(s["b"]["x"] - s["a"]["x"], s["b"]["y"] - s["a"]["y"]))
-    cum = F.aggregate(lens, F.struct(F.array().cast("array<double>").alias("c"), F.lit(0.0).alias("t")),
-                      lambda acc, ln: F.struct(F.concat(acc["c"], F.array(acc["t"] + ln)).alias("c"),
-                                               (acc["t"] + ln).alias("t")))
-    total = cum["t"]
+    total = F.aggregate(lens, F.lit(0.0), lambda t, ln: t + ln)
     target = total * fraction
-    k = F.array_position(F.transform(cum["c"], lambda c: c >= target), True)
-    s = F.element_at(segs, k.cast("int"))
-    ln = F.element_at(lens, k.cast("int"))
-    t = (target - (F.element_at(cum["c"], k.cast("int")) - ln)) / ln
+    # number of whole segments before the point, and their length
+    passed = F.aggregate(lens, F.struct(F.lit(0).alias("k"), F.lit(0.0).alias("t")), lambda acc, ln: F.when(
+        (acc["t"] + ln < target) & (acc["k"] >= 0), F.struct((acc["k"] + 1).alias("k"), (acc["t"] + ln).alias("t")))
+        .otherwise(F.struct(F.when(acc["k"] >= 0, -acc["k"] - 1).otherwise(acc["k"]).alias("k"), acc["t"].alias("t"))))
+    k = F.greatest(-passed["k"], F.lit(1))
+    s, ln = F.element_at(segs, k), F.element_at(lens, k)
+    t = F.when(ln > 0, (target - passed["t"]) / ln).otherwise(0.0)
     interp = G.pt(s["a"]["x"] + t * (s["b"]["x"] - s["a"]["x"]), s["a"]["y"] + t * (s["b"]["y"] - s["a"]["y"]))
-    return F.when((total == 0) | (k == 0), F.element_at(line, 1)).otherwise(interp)
+    return F.when(total == 0, F.element_at(line, 1)).otherwise(interp)
 
 
 def river_midpoints(spark: SparkSession, folder: str) -> DataFrame:
@@ -163,7 +163,7 @@ def species_nearest_river(spark: SparkSession, folder: str) -> DataFrame:
 def place_snap_to_rivers(spark: SparkSession, folder: str, tol: float = 0.05) -> DataFrame:
     """Water-feature places moved onto the nearest river vertex within ``tol`` degrees."""
     from geoloom.plans.gazetteer import places
-    p = places(spark, folder).where(F.col("featureclass") == "H").select("geonameid", "lon", "lat")
+    p = places(spark, folder, F.col("featureclass") == "H").select("geonameid", "lon", "lat")
     v = river_vertices(spark, folder).select(
         "hyriv_id", F.col("part").alias("__part"), F.lit(0).alias("__ring"), F.col("seq").alias("__seq"),
         F.col("x").alias("__ax"), F.col("y").alias("__ay"), F.col("x").alias("__bx"), F.col("y").alias("__by"))
@@ -245,7 +245,7 @@ def graduated_river_buffers(spark: SparkSession, folder: str, min_upland: float
     r = rivers(spark, folder).where(F.col("upland_skm") >= min_upland).withColumn(
         "radius", F.width_bucket(F.col("upland_skm"), F.lit(0.0), F.lit(1000.0), F.lit(10)) * F.lit(unit))
     parts = r.select("hyriv_id", "radius", F.posexplode("g.parts").alias("p0", "rings")).select(
-        "hyriv_id", "radius", (F.col("hyriv_id") * 1000 + F.col("p0")).alias("node"), F.col("rings")[0].alias("line"))
+        "hyriv_id", "radius", (F.shiftleft(F.col("hyriv_id").cast("bigint"), 31) + F.col("p0")).alias("node"), F.col("rings")[0].alias("line"))
     segs = parts.select("hyriv_id", "radius", "node", F.explode(G.segments(F.col("line"))).alias("s")).select(
         "node", "radius", F.col("s.a.x").alias("ax"), F.col("s.a.y").alias("ay"), F.col("s.b.x").alias("bx"),
         F.col("s.b.y").alias("by"))

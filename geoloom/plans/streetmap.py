@@ -6,7 +6,7 @@ as WKT in web Mercator metres and tags as tag-store text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geoloom.functions import geometry as G
@@ -19,15 +19,18 @@ ATTRS = ["name", "highway", "building", "admin_level"]
 ZONE_CELL = 5000.0  # metres; administrative areas span a few kilometres, so each covers a few cells
 
 
-def features(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct features (one per osm_id and layer) with ``g`` (geometry), ``reason`` and ``tags``."""
-    mf = read_table(spark, folder, "map_features").dropDuplicates(["osm_id", "layer"])
+def features(spark: SparkSession, folder: str, where: Column | None = None) -> DataFrame:
+    """Distinct features (one per osm_id and layer) with ``g`` (geometry), ``reason`` and ``tags``.
+
+    ``where`` may use the table's own columns; it is applied in the scan."""
+    raw = read_table(spark, folder, "map_features")
+    mf = (raw if where is None else raw.where(where)).dropDuplicates(["osm_id", "layer"])
     g = mf.withColumn("g", G.parse_wkt("geom_wkt"))
     return g.withColumn("reason", G.reject_reason("geom_wkt", "g")).withColumn("tags", TG.parse_tags("other_tags"))
 
 
-def accepted(spark: SparkSession, folder: str) -> DataFrame:
-    return features(spark, folder).where(F.col("reason").isNull())
+def accepted(spark: SparkSession, folder: str, where: Column | None = None) -> DataFrame:
+    return features(spark, folder, where).where(F.col("reason").isNull())
 
 
 def _osm_int(c="osm_id"):
@@ -82,14 +85,14 @@ def tag_value_counts(spark: SparkSession, folder: str, keys=None) -> DataFrame:
 
 def building_heights(spark: SparkSession, folder: str) -> DataFrame:
     """Whole-number building height from 'height', else from 'building:levels'."""
-    f = features(spark, folder).where((F.col("layer") == "multipolygons") & F.col("building").isNotNull())
+    f = features(spark, folder, (F.col("layer") == "multipolygons") & F.col("building").isNotNull())
     h = F.coalesce(TG.whole_number(F.col("tags")["height"]), TG.whole_number(F.col("tags")["building:levels"]))
     return f.select("osm_id", h.alias("height_m"))
 
 
 def feature_tags_json(spark: SparkSession, folder: str) -> DataFrame:
     """Tags as a JSON object and as canonical tag text."""
-    f = features(spark, folder).where(F.col("other_tags").isNotNull())
+    f = features(spark, folder, F.col("other_tags").isNotNull())
     return f.select("osm_id", "layer", TG.tags_json("tags").alias("tags_json"),
                     TG.format_tags("tags").alias("tags_text"))
 
@@ -121,7 +124,7 @@ def reproject_map_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def roads(spark: SparkSession, folder: str) -> DataFrame:
-    return accepted(spark, folder).where((F.col("layer") == "lines") & F.col("highway").isNotNull())
+    return accepted(spark, folder, (F.col("layer") == "lines") & F.col("highway").isNotNull())
 
 
 def road_bearings(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,7 +136,7 @@ def road_bearings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def zones(spark: SparkSession, folder: str, levels=None) -> DataFrame:
-    z = accepted(spark, folder).where((F.col("layer") == "multipolygons") & F.col("admin_level").isNotNull())
+    z = accepted(spark, folder, (F.col("layer") == "multipolygons") & F.col("admin_level").isNotNull())
     return z.where(F.col("admin_level").isin(*levels)) if levels else z
 
 
@@ -173,8 +176,8 @@ def zone_svg_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def amenities(spark: SparkSession, folder: str) -> DataFrame:
-    return accepted(spark, folder).where(
-        (F.col("layer") == "points") & F.map_contains_key("tags", "amenity") & (F.size("g.parts") > 0))
+    return accepted(spark, folder, F.col("layer") == "points").where(
+        F.map_contains_key("tags", "amenity") & (F.size("g.parts") > 0))
 
 
 MAP_WINDOW = (-20.0, 30.0, 40.0, 70.0)
@@ -273,8 +276,8 @@ def zone_feature_collections(spark: SparkSession, folder: str) -> DataFrame:
 
 def buildings(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted, non-empty building outlines (validity filtering is applied by callers that need it)."""
-    return accepted(spark, folder).where(
-        (F.col("layer") == "multipolygons") & F.col("building").isNotNull() & (F.size("g.parts") > 0))
+    return accepted(spark, folder, (F.col("layer") == "multipolygons") & F.col("building").isNotNull()) \
+        .where(F.size("g.parts") > 0)
 
 
 def building_zone_by_centroid(spark: SparkSession, folder: str) -> DataFrame:
