@@ -13,7 +13,7 @@ from geoloom.functions import geometry as G
 from geoloom.functions import tags as TG
 from geoloom.operators import spatial_join as SJ
 from geoloom.sources.tables import read_table
-from geoloom.session import write_table
+from geoloom.session import cut_lineage, write_table
 
 ATTRS = ["name", "highway", "building", "admin_level"]
 ZONE_CELL = 5000.0  # metres; administrative areas span a few kilometres, so each covers a few cells
@@ -285,7 +285,8 @@ def building_zone_by_centroid(spark: SparkSession, folder: str) -> DataFrame:
     from geoloom.plans.overlay import valid_buildings
     b = valid_buildings(spark, folder)
     c = G.centroid("g")
-    bc = b.select(F.col("osm_id").alias("bid"), c["cx"].alias("cx"), c["cy"].alias("cy"))
+    # stored, as the search and the last join both read it
+    bc = cut_lineage(b.select(F.col("osm_id").alias("bid"), c["cx"].alias("cx"), c["cy"].alias("cy")))
     z = zones(spark, folder, ["10"]).select(F.col("osm_id").alias("zone_id"), "g")
     pairs = SJ.points_in_polygons(bc, "cx", "cy", z, "g", ZONE_CELL)
     best = pairs.groupBy("bid").agg(F.min(F.struct(F.col("zone_id").try_cast("bigint").alias("k"),
