@@ -14,6 +14,10 @@ steps are:
 A shard is read in order of its anchors and sorted a few megabytes at a time, while Spark's shuffle
 keeps the rest on disk, so neither the corpus nor a shard has to fit in memory.
 
+A short phrase that stands in very many different surroundings would bring them all to one shard. Such
+crowded anchors are told by a sketch in step 1. Each string that has one is then its own anchor, and the
+anchors are counted again.
+
 Defined results: a null text is empty; texts shorter than ``LENGTH`` keep every byte; overlapping and
 repeated strings within a text count; all copies are removed, the first one too; repeated rows are
 copies of each other.
@@ -38,10 +42,20 @@ PIECE = 32
 #: bits of the table of repeated anchors (16 MB); a fuller table lets more regions through, never fewer
 TABLE_BITS = 27
 SORTED_AT_ONCE = 4 << 20
+#: an anchor is crowded from about 2^13 different regions
+CROWDED_BITS = 13
+
+
+def in_table(table: np.ndarray, anchor: np.ndarray) -> np.ndarray:
+    """Which of the anchors are in a bit table; some others may seem to be."""
+    place = anchor & np.uint64((1 << TABLE_BITS) - 1)
+    return (table[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63))) & np.uint64(1) == 1
+
 
+def regions(b: Block, crowded: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(row, first, last, anchor) of each run of string starts with one anchor; places are in the block.
 
-def regions(b: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(row, first, last, anchor) of each run of string starts with one anchor; places are in the block."""
+    A string whose anchor is in the table ``crowded`` is a region of its own."""
     none = np.zeros(0, np.int64)
     data, n = b.data, len(b.data)
     ends = np.repeat(b.bounds[1:], np.diff(b.bounds))
@@ -60,43 +74,65 @@ def regions(b: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     to_left = np.minimum.accumulate(grid[:, ::-1], axis=1)[:, ::-1].ravel()
     least = (np.minimum(to_left[start], to_right[start + width - 1]) & np.uint64((1 << 30) - 1)).astype(np.int64)
     fresh = np.concatenate(([True], (least[1:] != least[:-1])))
+    anchor = hashes[least]
+    if crowded is not None:
+        alone = in_table(crowded, anchor)
+        anchor[alone] = span_hashes(data, start[alone], start[alone] + LENGTH)
+        fresh |= alone
     first = start[fresh]
     last = np.append(start[np.flatnonzero(fresh)[1:] - 1], start[-1])
-    return np.searchsorted(b.bounds, first, "right") - 1, first, last, hashes[least[fresh]]
+    return np.searchsorted(b.bounds, first, "right") - 1, first, last, anchor[fresh]
 
 
-def repeated_anchors(docs: DataFrame) -> np.ndarray:
-    """A bit table of the anchors that stand in two places or more; its size does not depend on the input."""
+def anchor_tables(docs: DataFrame, crowded: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Bit tables of the anchors that stand in two places or more, and of the crowded ones among them.
+
+    Their size does not depend on the input. The number of different regions of an anchor is told from
+    the longest run of zeros that their hashes end in."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for b in blocks(batch.column(0)):
-                anchor, n = np.unique(regions(b)[3], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(anchor.view(np.int64)), pa.array(n.astype(np.int64))], ["anchor", "n"])
-    counts = docs.select("text").mapInArrow(count, "anchor bigint, n bigint").groupBy("anchor").agg(F.sum("n").alias("n"))
+                _, first, last, anchor = regions(b, crowded)
+                if not len(anchor):
+                    continue
+                hashes = span_hashes(b.data, first, last + LENGTH)
+                zeros = np.bitwise_count((hashes & (~hashes + np.uint64(1))) - np.uint64(1)).astype(np.int8)
+                order = np.argsort(anchor)
+                anchor, zeros = anchor[order], zeros[order]
+                own = np.flatnonzero(np.concatenate(([True], anchor[1:] != anchor[:-1])))
+                n = np.diff(np.append(own, len(anchor)))
+                yield pa.RecordBatch.from_arrays([pa.array(anchor[own].view(np.int64)), pa.array(n),
+                                                  pa.array(np.maximum.reduceat(zeros, own))], ["anchor", "n", "zeros"])
+    counts = docs.select("text").mapInArrow(count, "anchor bigint, n bigint, zeros tinyint") \
+        .groupBy("anchor").agg(F.sum("n").alias("n"), F.max("zeros").alias("zeros"))
     place = F.col("anchor").bitwiseAND(F.lit((1 << TABLE_BITS) - 1))
-    words = counts.where("n > 1").select(F.shiftright(place, 6).alias("word"), F.expr("shiftleft(1L, CAST(anchor & 63 AS INT))").alias("bit")) \
-        .groupBy("word").agg(F.expr("bit_or(bit)").alias("bits")).toArrow()
-    table = np.zeros(1 << (TABLE_BITS - 6), np.int64)
-    table[words["word"].to_numpy()] = words["bits"].to_numpy()
-    return table.view(np.uint64)
-
-
-def _suspects(b: Block, table: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    is_crowded = (F.col("n") > 1 << CROWDED_BITS) & (F.col("zeros") >= CROWDED_BITS)
+    words = counts.where("n > 1").select(F.shiftright(place, 6).alias("word"), is_crowded.alias("crowded"),
+                                         F.expr("shiftleft(1L, CAST(anchor & 63 AS INT))").alias("bit")) \
+        .groupBy("word").agg(F.expr("bit_or(bit)").alias("repeated"), F.expr("bit_or(IF(crowded, bit, 0L))").alias("crowded")).toArrow()
+    tables = []
+    for name in ("repeated", "crowded"):
+        table = np.zeros(1 << (TABLE_BITS - 6), np.int64)
+        table[words["word"].to_numpy()] = words[name].to_numpy()
+        tables.append(table.view(np.uint64))
+    return tables[0], tables[1]
+
+
+def _suspects(b: Block, table: np.ndarray, crowded: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The regions whose anchor is in ``table``, each with a hash of its bytes."""
-    row, first, last, anchor = regions(b)
-    place = anchor & np.uint64((1 << TABLE_BITS) - 1)
-    known = (table[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63))) & np.uint64(1) == 1
+    row, first, last, anchor = regions(b, crowded)
+    known = in_table(table, anchor)
     row, first, last, anchor = row[known], first[known], last[known], anchor[known]
     return row, first, last, anchor, span_hashes(b.data, first, last + LENGTH) if len(row) else anchor
 
 
-def cut_regions(docs: DataFrame, table: np.ndarray) -> DataFrame:
+def cut_regions(docs: DataFrame, table: np.ndarray, crowded: np.ndarray | None) -> DataFrame:
     """(anchor, hash, bytes) of the regions that may hold repeated strings."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent: dict[int, int] = {}
         for batch in batches:
             for b in blocks(batch.column(0)):
-                _, first, last, anchor, hashes = _suspects(b, table)
+                _, first, last, anchor, hashes = _suspects(b, table, crowded)
                 fresh = []
                 for i, h in enumerate(hashes.tolist()):
                     if (n := sent.get(h, 0)) < 2:
@@ -184,15 +220,19 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     ``kept`` holds the remaining bytes of the text, which may begin or end within a character."""
     ship_package(docs.sparkSession)
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    table = repeated_anchors(docs)
-    found = repeated_in_regions(cut_regions(docs, table))
+    table, crowded = anchor_tables(docs)
+    if crowded.any():
+        table, _ = anchor_tables(docs, crowded)
+    else:
+        crowded = None
+    found = repeated_in_regions(cut_regions(docs, table, crowded))
     place = pa.struct([("at", pa.int32()), ("anchor", pa.int64()), ("hash", pa.int64())])
 
     @F.arrow_udf("array<struct<at:int,anchor:bigint,hash:bigint>>")
     def places(texts: pa.Array) -> pa.Array:
         count, parts = np.zeros(len(texts), np.int64), [(np.zeros(0, np.int64),) * 3]
         for b in blocks(texts):
-            row, first, _, anchor, hashes = _suspects(b, table)
+            row, first, _, anchor, hashes = _suspects(b, table, crowded)
             count[b.first:b.last] = np.bincount(row, minlength=b.last - b.first)
             parts.append((first - b.bounds[row], anchor.view(np.int64), hashes.view(np.int64)))
         at, anchor, hashes = (np.concatenate(x) for x in zip(*parts))

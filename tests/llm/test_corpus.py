@@ -103,7 +103,9 @@ def test_contamination(spark, docs, texts, empty):
     assert decontaminate.clean_documents(empty, bench).count() == 0
 
 
-def test_repeated_strings(docs, texts, empty):
+@pytest.mark.parametrize("crowded_bits", [repeats.CROWDED_BITS, 0])
+def test_repeated_strings(docs, texts, empty, monkeypatch, crowded_bits):
+    monkeypatch.setattr(repeats, "CROWDED_BITS", crowded_bits)  # 0: all repeated anchors count as crowded
     data = [(t or "").encode() for t in texts]
     count = Counter(b[i:i + 200] for b in data for i in range(len(b) - 199))
     want = {}
