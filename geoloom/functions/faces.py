@@ -15,6 +15,7 @@ from collections import defaultdict
 import numpy as np
 
 from geoloom.functions import planar as P
+from geoloom.functions.rings import inside
 
 
 def node(segs: np.ndarray) -> tuple[np.ndarray, list[tuple[int, int]]]:
@@ -98,27 +99,23 @@ def cycle_area(pts: np.ndarray, cyc: list[int]) -> float:
 
 
 def bounded_faces(segs: np.ndarray) -> list[tuple[float, int, np.ndarray]]:
-    """(area with enclosed islands removed, edges on the outer ring, ring vertices) per bounded face."""
+    """(area with enclosed islands removed, edges on the outer ring, ring vertices) per bounded face.
+
+    An edge with the same face on both sides separates nothing and is left out. The outline of a piece
+    of the network is taken off the smallest face round it only, so islands in islands count once."""
     pts, edges = node(segs)
     edges = prune_dangles(edges)
+    side = {e: k for k, c in enumerate(faces(pts, edges)) for e in zip(c, c[1:] + c[:1])}
+    edges = prune_dangles([(a, b) for a, b in edges if side[a, b] != side[b, a]])
     if not edges:
         return []
-    cyc = faces(pts, edges)
-    areas = [cycle_area(pts, c) for c in cyc]
-    blocks = [(a, c) for a, c in zip(areas, cyc) if a > 0]
-    outers = [(a, c) for a, c in zip(areas, cyc) if a < 0]
-    result = []
-    for a, c in blocks:
-        ring = np.vstack([pts[c], pts[c[:1]]])
-        rs = np.column_stack([ring[:-1], ring[1:]])
-        cset = set(c)
-        hole = 0.0
-        for oa, oc in outers:
-            if set(oc) & cset:
-                continue  # the face's own piece
-            probe = pts[oc[0]]
-            if P.parity(np.array([probe[0]]), np.array([probe[1]]), rs)[0]:
-                hole += -oa
-        result.append((a - hole, len(c), ring))
-    # islands nested inside islands would be subtracted twice; keep holes to the directly enclosing face
-    return result
+    cycles = [(cycle_area(pts, c), c) for c in faces(pts, edges)]
+    blocks = sorted(((a, np.vstack([pts[c], pts[c[:1]]]), c) for a, c in cycles if a > 0), key=lambda b: b[0])
+    holes = [0.0] * len(blocks)
+    for area, c in cycles:
+        if area < 0:
+            around = next((k for k, (a, ring, own) in enumerate(blocks)
+                           if a > -area and set(own).isdisjoint(c) and inside(pts[c[0]], ring)), None)
+            if around is not None:
+                holes[around] -= area
+    return [(a - hole, len(own), ring) for (a, ring, own), hole in zip(blocks, holes)]

@@ -10,13 +10,15 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf, pandas_udf
 
 from geoloom.functions import geometry as G
 from geoloom.functions import planar as P
+from geoloom.functions.rings import PARTS, PARTS_ARROW, as_points, polygons_from_pieces
 from geoloom.operators import spatial_join as SJ
 from geoloom.session import cut_lineage, ship_package, write_table
 
@@ -32,6 +34,16 @@ def ys_of(geom: str) -> Column:
 _VALID_T = T.StructType([T.StructField("is_valid", T.BooleanType()), T.StructField("repaired_area", T.DoubleType())])
 
 
+@arrow_udf(PARTS)
+def _repaired(xs: pa.Array, ys: pa.Array) -> pa.Array:
+    """Parts of each polygon's even-odd repair: what its rings enclose an odd number of times."""
+    out = []
+    for px, py in zip(xs.to_pylist(), ys.to_pylist()):
+        repaired = [q for p in P.to_polygons(px or [], py or []) for q in polygons_from_pieces(P.region_pieces([p], lambda m: m[0]))]
+        out.append([[as_points(r) for r in polygon] for polygon in repaired])
+    return pa.array(out, PARTS_ARROW)
+
+
 @pandas_udf(_VALID_T)
 def _validity(xs: pd.Series, ys: pd.Series) -> pd.DataFrame:
     valid, areas = [], []
@@ -73,12 +85,13 @@ def validity(df: DataFrame, geom: str = "g") -> Column:
 
 def polygon_validation_repair(spark: SparkSession, folder: str) -> DataFrame:
     """OGC validity of every polygon feature and its area after an even-odd repair; invalid rows
-    are flagged and the repaired areas written."""
+    are flagged. Written with the repaired polygons; valid ones keep their outline."""
     from geoloom.plans.streetmap import accepted
     a = accepted(spark, folder, F.col("layer") == "multipolygons")
-    out = a.select("osm_id", "layer", validity(a).alias("v")).select("osm_id", "layer", "v.is_valid",
-                                                                        "v.repaired_area")
-    return write_table(out, spark, "polygon_repairs")
+    judged = cut_lineage(a.select("osm_id", "layer", "g", validity(a).alias("v")))
+    good = judged.where("v.is_valid").select("osm_id", "layer", "v.*", "g")
+    mended = judged.where("NOT v.is_valid").select("osm_id", "layer", "v.*", G.make_geom("MULTIPOLYGON", _repaired(xs_of("g"), ys_of("g"))).alias("g"))
+    return write_table(good.unionByName(mended), spark, "polygon_repairs").drop("g")
 
 
 def valid_buildings(spark: SparkSession, folder: str) -> DataFrame:
