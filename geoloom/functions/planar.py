@@ -138,14 +138,18 @@ def region_pieces(polys: Sequence[Polygon], f: Callable[[np.ndarray], np.ndarray
     return out[np.sort(first)]
 
 
-def region_area(polys: Sequence[Polygon], f: Callable[[np.ndarray], np.ndarray]) -> float:
-    p = region_pieces(polys, f)
+def pieces_area(p: np.ndarray) -> float:
+    """Area inside closed boundary pieces; the same from any origin, so one nearby keeps the digits."""
     if len(p) == 0:
         return 0.0
-    p = p - np.tile(p[0, :2], 2)  # the boundary is closed, so its area is the same from any origin
+    p = p - np.tile(p[0, :2], 2)
     return float(0.5 * np.sum(p[:, 0] * p[:, 3] - p[:, 2] * p[:, 1]))
 
 
+def region_area(polys: Sequence[Polygon], f: Callable[[np.ndarray], np.ndarray]) -> float:
+    return pieces_area(region_pieces(polys, f))
+
+
 def even_odd_area(poly: Polygon) -> float:
     """Area of the points enclosed an odd number of times by the polygon's rings."""
     return region_area([poly], lambda m: m[0])
@@ -413,8 +417,8 @@ def meets(s: np.ndarray, i: int, tol: float = 1e-12) -> np.ndarray:
     return cross_ok | overlap
 
 
-def line_union(lines: Sequence[np.ndarray]) -> tuple[float, int]:
-    """Total length of the union of polylines (overlaps once) and the number of connected
+def line_union(lines: Sequence[np.ndarray]) -> tuple[np.ndarray, int]:
+    """Pieces (x1, y1, x2, y2) of the union of polylines, overlaps once, and the number of connected
     networks (lines sharing any point are connected)."""
     segs, owner = [], []
     for k, ln in enumerate(lines):
@@ -430,7 +434,7 @@ def line_union(lines: Sequence[np.ndarray]) -> tuple[float, int]:
             a = parent[a]
         return a
     if not segs:
-        return 0.0, n
+        return np.zeros((0, 4)), n
     s = np.vstack(segs)
     o = np.concatenate(owner)
     keep = (s[:, 0] != s[:, 2]) | (s[:, 1] != s[:, 3])
@@ -446,7 +450,7 @@ def line_union(lines: Sequence[np.ndarray]) -> tuple[float, int]:
             ra, rb = find(o[i]), find(o[j])
             if ra != rb:
                 parent[max(ra, rb)] = min(ra, rb)
-    total = 0.0
+    p = np.zeros((0, 4))
     if pieces:
         p = np.vstack(pieces)
         p = p[(p[:, 0] != p[:, 2]) | (p[:, 1] != p[:, 3])]
@@ -457,31 +461,19 @@ def line_union(lines: Sequence[np.ndarray]) -> tuple[float, int]:
         q = np.round(p / (scale * 1e-9)).astype(np.int64)
         _, first = np.unique(q, axis=0, return_index=True)
         p = p[first]
-        total = float(np.hypot(p[:, 2] - p[:, 0], p[:, 3] - p[:, 1]).sum())
-    return total, len({find(k) for k in range(n)})
+    return p, len({find(k) for k in range(n)})
 
 
 def capsule(a: np.ndarray, b: np.ndarray, r: float, quad_segs: int = 16) -> Polygon:
-    """Closed counter-clockwise polygon of the points within r of segment a-b (round caps)."""
+    """Closed counter-clockwise polygon of the points within r of segment a-b (round caps).
+
+    Cap vertices stand at fixed angles, so the caps of segments that share an end coincide exactly."""
+    n = 4 * quad_segs
+    angle = 2 * math.pi * np.arange(n) / n
+    arc = r * np.column_stack([np.cos(angle), np.sin(angle)])
     d = b - a
-    ang = math.atan2(d[1], d[0]) if np.any(d != 0) else 0.0
-    k = np.arange(2 * quad_segs + 1)
-    t1 = ang - math.pi / 2 + math.pi * k / (2 * quad_segs)
-    t0 = ang + math.pi / 2 + math.pi * k / (2 * quad_segs)
-    cap_b = np.column_stack([b[0] + r * np.cos(t1), b[1] + r * np.sin(t1)])
-    cap_a = np.column_stack([a[0] + r * np.cos(t0), a[1] + r * np.sin(t0)])
-    ring = np.vstack([cap_b, cap_a, cap_b[:1]])
-    return [ring]
-
-
-def buffered_lines_area(lines: Sequence[np.ndarray], radii: Sequence[float], quad_segs: int = 16) -> float:
-    """Area of the union of round-capped, round-joined buffers of polylines."""
-    polys = []
-    for ln, r in zip(lines, radii):
-        if len(ln) == 1:
-            polys.append(capsule(ln[0], ln[0], r, quad_segs))
-        for i in range(len(ln) - 1):
-            polys.append(capsule(ln[i], ln[i + 1], r, quad_segs))
-    if not polys:
-        return 0.0
-    return region_area(polys, lambda m: m.any(axis=0))
+    # the sides run between the two vertices whose range of normals holds the segment's own
+    ends = np.column_stack([np.cos(angle + o) * d[0] + np.sin(angle + o) * d[1] > 0 for o in (-math.pi / n, math.pi / n)])
+    ring = (np.where(ends[:, :, None], b, a) + arc[:, None, :]).reshape(-1, 2)
+    ring = ring[np.any(ring != np.roll(ring, 1, axis=0), axis=1)]
+    return [np.vstack([ring, ring[:1]])]

@@ -5,8 +5,9 @@
   join of the way's node references with the nodes (``posexplode`` then ``collect_list`` sorted by
   position);
 * multilines: relations of type ``route`` or ``multilinestring``, one line per member way;
-* polygons: relations of type ``multipolygon`` (outer rings start polygons, inner rings join
-  the outer ring that contains them) and closed ways tagged with an area key.
+* polygons: relations of type ``multipolygon`` (member ways are joined end to end into rings; outer
+  rings start polygons, inner rings join the outer ring that contains them) and closed ways tagged
+  with an area key. Rings that stay open, because a member is missing, are left out.
 
 Common tags become columns; the rest stay in ``other_tags``.
 """
@@ -17,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoloom.functions import geometry as G
+from geoloom.functions.rings import closed_rings
+from geoloom.session import ship_package
 
 COMMON_TAGS = ["name", "highway", "place", "building", "admin_level"]
 AREA_KEYS = ["building", "landuse", "natural", "amenity", "leisure", "area"]
@@ -44,6 +47,7 @@ def _closed(line):
 
 def assemble_osm(nodes: DataFrame, ways: DataFrame, relations: DataFrame) -> DataFrame:
     """One row per assembled feature: osm_id, layer, geometry ``g`` and tag columns."""
+    ship_package(nodes.sparkSession)
     pts = nodes.where(F.size("tags") > 0).select(F.col("node_id").alias("osm_id"), F.lit("points").alias("layer"),
                                                  G.point_geom("lon", "lat").alias("g"), "tags")
     wl = way_lines(ways, nodes).join(ways.select("way_id", "tags"), "way_id")
@@ -60,16 +64,19 @@ def assemble_osm(nodes: DataFrame, ways: DataFrame, relations: DataFrame) -> Dat
     per_rel = mlines.groupBy("rel_id", "rtype").agg(
         F.first("tags").alias("tags"),
         F.array_sort(F.collect_list(F.struct("mpos", F.col("m.role").alias("role"), "line"))).alias("ms"))
-    outers = F.filter("ms", lambda e: e["role"] != "inner")
-    inners = F.filter("ms", lambda e: e["role"] == "inner")
+
+    def member_rings(inner):
+        # coalesce: a member without a role belongs to the outline
+        own = F.filter("ms", lambda e: (F.coalesce(e["role"], F.lit("")) == "inner") == F.lit(inner))
+        return closed_rings(F.transform(own, lambda e: e["line"]))
 
     def polygon(o):
-        holes = F.filter(inners, lambda i: G.point_in_polygon_part(
-            F.element_at(i["line"], 1)["x"], F.element_at(i["line"], 1)["y"], F.array(o["line"])))
-        return F.concat(F.array(o["line"]), F.transform(holes, lambda i: i["line"]))
-    rel_polys = per_rel.where(F.col("rtype") == "multipolygon").select(
+        holes = F.filter("inners", lambda i: G.point_in_polygon_part(F.element_at(i, 1)["x"], F.element_at(i, 1)["y"], F.array(o)))
+        return F.concat(F.array(o), holes)
+    rel_polys = per_rel.where(F.col("rtype") == "multipolygon") \
+        .withColumns({"outers": member_rings(False), "inners": member_rings(True)}).where(F.size("outers") > 0).select(
         F.col("rel_id").alias("osm_id"), F.lit("multipolygons").alias("layer"),
-        G.make_geom("MULTIPOLYGON", F.transform(outers, polygon)).alias("g"), "tags")
+        G.make_geom("MULTIPOLYGON", F.transform("outers", polygon)).alias("g"), "tags")
     rel_lines = per_rel.where(F.col("rtype").isin("route", "multilinestring")).select(
         F.col("rel_id").alias("osm_id"), F.lit("multilinestrings").alias("layer"),
         G.make_geom("MULTILINESTRING", F.transform("ms", lambda e: F.array(e["line"]))).alias("g"), "tags")

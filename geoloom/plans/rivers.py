@@ -176,12 +176,12 @@ def place_snap_to_rivers(spark: SparkSession, folder: str, tol: float = 0.05) ->
 
 
 def river_dissolve_by_basin(spark: SparkSession, folder: str) -> DataFrame:
-    """River network of each level-6 basin cell merged into connected lines: rivers, networks and
-    the length of the union (overlapping stretches once). Written as a table."""
+    """River network of each level-12 basin merged into connected lines: rivers, networks and the
+    length of the union (overlapping stretches once). Written as a table with the merged lines."""
     import numpy as np
     import pandas as pd
-    from pyspark.sql import types as T
     from geoloom.functions import planar as P
+    from geoloom.functions.rings import join_lines
     from geoloom.session import ship_package, write_table
 
     ship_package(spark)
@@ -189,16 +189,18 @@ def river_dissolve_by_basin(spark: SparkSession, folder: str) -> DataFrame:
                                          F.transform("line", lambda v: v["y"]).alias("vy"))
     r = rivers(spark, folder).select("hyriv_id", "hybas_l12")
     j = parts.join(r, "hyriv_id")
-    schema = T.StructType([T.StructField("hybas_l12", T.LongType()), T.StructField("n_rivers", T.LongType()),
-                           T.StructField("n_networks", T.LongType()), T.StructField("total_length", T.DoubleType())])
 
     def dissolve(pdf: pd.DataFrame) -> pd.DataFrame:
         lines = [np.column_stack([np.asarray(x, float), np.asarray(y, float)]) for x, y in zip(pdf["vx"], pdf["vy"])]
-        total, nets = P.line_union(lines)
+        pieces, nets = P.line_union(lines)
+        merged = join_lines(list(pieces.reshape(-1, 2, 2)))
         return pd.DataFrame({"hybas_l12": [int(pdf["hybas_l12"].iloc[0])], "n_rivers": [int(pdf["hyriv_id"].nunique())],
-                             "n_networks": [int(nets)], "total_length": [total]})
-    out = j.groupBy("hybas_l12").applyInPandas(dissolve, schema)
-    return write_table(out, spark, "river_networks")
+                             "n_networks": [int(nets)], "total_length": [float(np.hypot(*(pieces[:, 2:] - pieces[:, :2]).T).sum())],
+                             "xs": [[m[:, 0].tolist() for m in merged]], "ys": [[m[:, 1].tolist() for m in merged]]})
+    out = j.groupBy("hybas_l12").applyInPandas(dissolve, "hybas_l12 bigint, n_rivers bigint, n_networks bigint, total_length double, "
+                                                         "xs array<array<double>>, ys array<array<double>>")
+    lines = F.zip_with("xs", "ys", lambda x, y: F.array(F.zip_with(x, y, G.pt)))
+    return write_table(out.withColumn("g", G.make_geom("MULTILINESTRING", lines)).drop("xs", "ys"), spark, "river_networks").drop("g")
 
 
 def river_simplify_topology(spark: SparkSession, folder: str, tol: float = 0.01) -> DataFrame:
@@ -230,51 +232,57 @@ def _segment_distance(a: dict, b: dict) -> Column:
     return F.when(proper, F.lit(0.0)).otherwise(ends)
 
 
-def graduated_river_buffers(spark: SparkSession, folder: str, min_upland: float = 500.0, unit: float = 0.005) -> DataFrame:
+def graduated_river_buffers(spark: SparkSession, folder: str, min_upland: float = 500.0, unit: float = 0.005,
+                            tile: float = 0.25) -> DataFrame:
     """Large rivers buffered by a width class of their upstream area (radius = class * unit
     degrees, round caps and joins); the buffers are united and each resulting polygon is
-    written with its area and the number of rivers whose buffer touches it."""
+    written with its outline, its area and the number of rivers whose buffer touches it.
+
+    Buffers are united tile by tile. Where two tiles meet, their outlines run in opposite directions
+    and cancel, so no task holds more than the segments of one tile."""
     import numpy as np
     import pandas as pd
-    from pyspark.sql import types as T
     from geoloom.functions import planar as P
+    from geoloom.functions.rings import polygon_parts
     from geoloom.operators.components import connected_components
-    from geoloom.session import ship_package, write_table
+    from geoloom.session import cut_lineage, ship_package, write_table
 
     ship_package(spark)
     r = rivers(spark, folder).where(F.col("upland_skm") >= min_upland).withColumn(
         "radius", F.width_bucket(F.col("upland_skm"), F.lit(0.0), F.lit(1000.0), F.lit(10)) * F.lit(unit))
     parts = r.select("hyriv_id", "radius", F.posexplode("g.parts").alias("p0", "rings")).select(
         "hyriv_id", "radius", (F.shiftleft(F.col("hyriv_id").cast("bigint"), 31) + F.col("p0")).alias("node"), F.col("rings")[0].alias("line"))
-    segs = parts.select("hyriv_id", "radius", "node", F.explode(G.segments(F.col("line"))).alias("s")).select(
+    lone = F.array(F.struct(F.col("line")[0].alias("a"), F.col("line")[0].alias("b")))
+    segs = parts.select("node", "radius", F.explode(F.when(F.size("line") == 1, lone).otherwise(G.segments(F.col("line")))).alias("s")).select(
         "node", "radius", F.col("s.a.x").alias("ax"), F.col("s.a.y").alias("ay"), F.col("s.b.x").alias("bx"),
         F.col("s.b.y").alias("by"))
-    rmax = 11 * unit
-    boxed = segs.select("*", (F.least("ax", "bx") - rmax).alias("x0"), (F.least("ay", "by") - rmax).alias("y0"),
-                        (F.greatest("ax", "bx") + rmax).alias("x1"), (F.greatest("ay", "by") + rmax).alias("y1"))
+    boxed = cut_lineage(segs.select(
+        "*", (F.least("ax", "bx") - F.col("radius")).alias("x0"), (F.least("ay", "by") - F.col("radius")).alias("y0"),
+        (F.greatest("ax", "bx") + F.col("radius")).alias("x1"), (F.greatest("ay", "by") + F.col("radius")).alias("y1")))
     a = boxed.select(*[F.col(c).alias(f"a_{c}") for c in boxed.columns])
     b = boxed.select(*[F.col(c).alias(f"b_{c}") for c in boxed.columns])
-    pairs = SJ.box_pairs(a, b, ["a_x0", "a_y0", "a_x1", "a_y1"], ["b_x0", "b_y0", "b_x1", "b_y1"], 4 * rmax) \
+    pairs = SJ.box_pairs(a, b, ["a_x0", "a_y0", "a_x1", "a_y1"], ["b_x0", "b_y0", "b_x1", "b_y1"], tile) \
         .where(F.col("a_node") < F.col("b_node"))
     dist = _segment_distance({k: F.col(f"a_{k}") for k in ("ax", "ay", "bx", "by")},
                              {k: F.col(f"b_{k}") for k in ("ax", "ay", "bx", "by")})
     edges = pairs.where(dist <= F.col("a_radius") + F.col("b_radius")).select(
         F.col("a_node").alias("u"), F.col("b_node").alias("v")).distinct()
-    comp = connected_components(edges, parts.select(F.col("node").alias("u")))
-    grouped = parts.join(comp.withColumnRenamed("node", "node"), "node").groupBy("component").agg(
-        F.countDistinct("hyriv_id").alias("n_rivers"),
-        F.collect_list(F.transform("line", lambda v: v["x"])).alias("lx"),
-        F.collect_list(F.transform("line", lambda v: v["y"])).alias("ly"),
-        F.collect_list("radius").alias("rr"))
-    schema = T.StructType([T.StructField("polygon_id", T.LongType()), T.StructField("area", T.DoubleType()),
-                           T.StructField("n_rivers", T.LongType())])
-
-    def union_area(pdf: pd.DataFrame) -> pd.DataFrame:
-        areas = []
-        for lx, ly, rr in zip(pdf["lx"], pdf["ly"], pdf["rr"]):
-            lines = [np.column_stack([np.asarray(x, float), np.asarray(y, float)]) for x, y in zip(lx, ly)]
-            areas.append(P.buffered_lines_area(lines, [float(v) for v in rr]))
-        return pd.DataFrame({"polygon_id": pdf["component"].astype("int64"), "area": areas,
-                             "n_rivers": pdf["n_rivers"].astype("int64")})
-    out = grouped.groupBy("component").applyInPandas(union_area, schema)
-    return write_table(out, spark, "river_corridors")
+    comp = cut_lineage(connected_components(edges, parts.select(F.col("node").alias("u"))))
+
+    def unite(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        component, i, j = key
+        x0, y0, x1, y1 = i * tile, j * tile, (i + 1) * tile, (j + 1) * tile
+        buffers = [P.capsule(np.array([s.ax, s.ay]), np.array([s.bx, s.by]), s.radius) for s in pdf.itertuples()]
+        box = [np.array([[x0, y0], [x1, y0], [x1, y1], [x0, y1], [x0, y0]])]
+        p = P.region_pieces([*buffers, box], lambda m: m[:-1].any(axis=0) & m[-1])
+        return pd.DataFrame({"component": [component], "area": [P.pieces_area(p)],
+                             **{c: [p[:, k].tolist()] for k, c in enumerate(("x1", "y1", "x2", "y2"))}})
+    tiled = SJ.explode_box_cells(boxed.join(comp, "node"), "x0", "y0", "x1", "y1", tile)
+    pieces = tiled.groupBy("component", "__ci", "__cj").applyInPandas(unite, "component bigint, area double, " + ", ".join(
+        f"{c} array<double>" for c in ("x1", "y1", "x2", "y2")))
+    united = pieces.groupBy("component").agg(F.sum("area").alias("area"), *[
+        F.flatten(F.collect_list(c)).alias(c) for c in ("x1", "y1", "x2", "y2")])
+    counted = parts.join(comp, "node").groupBy("component").agg(F.countDistinct("hyriv_id").alias("n_rivers"))
+    out = united.join(counted, "component").select(
+        F.col("component").alias("polygon_id"), "area", "n_rivers", G.make_geom("MULTIPOLYGON", polygon_parts("x1", "y1", "x2", "y2")).alias("g"))
+    return write_table(out, spark, "river_corridors").drop("g")

@@ -30,12 +30,16 @@ def test_line_far_away():
     assert P.line_length_within(line, [sq(0, 0, 10, 10)], 1.0) == 0.0
 
 
+def united_area(*lines):
+    return P.region_area([P.capsule(*np.array(line), 1.0, 64) for line in lines], lambda m: m.any(axis=0))
+
+
 def test_buffer_of_segment():
     import numpy as np
     from geoloom.functions import planar as P
-    a = P.buffered_lines_area([np.array([[0.0, 0.0], [10.0, 0.0]])], [1.0], quad_segs=64)
+    a = united_area([[0.0, 0.0], [10.0, 0.0]])
     assert a == pytest.approx(20 + math.pi, rel=1e-3)
-    two = P.buffered_lines_area([np.array([[0.0, 0.0], [10.0, 0.0]]), np.array([[0.0, 0.5], [10.0, 0.5]])], [1.0, 1.0], 64)
+    two = united_area([[0.0, 0.0], [10.0, 0.0]], [[0.0, 0.5], [10.0, 0.5]])
     # union of two discs 0.5 apart swept along the segment: strip 10 x 2.5 plus one disc union
     lens = 2 * math.acos(0.25) - 0.25 * math.sqrt(3.75)
     assert two == pytest.approx(25 + 2 * math.pi - lens, rel=1e-3)

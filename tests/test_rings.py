@@ -7,7 +7,7 @@ from geoloom.functions import planar as P
 from geoloom.functions.faces import bounded_faces
 from geoloom.functions import geometry as G
 from geoloom.functions.rings import join_lines, polygons_from_pieces, signed_area
-from geoloom.plans import overlay, tessellation
+from geoloom.plans import osm, overlay, rivers, tessellation
 
 
 def square(x, y, size):
@@ -52,12 +52,25 @@ def test_nested_islands_count_once():
     assert sorted(round(a, 9) for a, _, _ in got) == [4, 32, 64]
 
 
-@pytest.mark.parametrize("job, table, area", [(tessellation.basin_dissolve, "basin_regions", "area"),
+@pytest.mark.parametrize("job, table, size", [(tessellation.basin_dissolve, "basin_regions", "area"),
+                                              (rivers.graduated_river_buffers, "river_corridors", "area"),
+                                              (rivers.river_dissolve_by_basin, "river_networks", "total_length"),
                                               (overlay.polygon_validation_repair, "polygon_repairs", "repaired_area")])
-def test_written_shapes_have_the_reported_area(spark, small, tmp_path, job, table, area):
+def test_written_shapes_have_the_reported_size(spark, small, tmp_path, job, table, size):
     spark.conf.set("geoloom.output.dir", str(tmp_path))
     n = job(spark, small).count()
     spark.conf.unset("geoloom.output.dir")
-    rows = spark.read.parquet(f"{tmp_path}/{table}/*").select(area, G.area("g").alias("drawn")).collect()
+    rows = spark.read.parquet(f"{tmp_path}/{table}/*").select(size, (G.length("g") if size == "total_length" else G.area("g")).alias("drawn")).collect()
     assert len(rows) == n > 0
-    assert all(r["drawn"] == pytest.approx(r[area], rel=1e-7, abs=1e-9) for r in rows)
+    assert all(r["drawn"] == pytest.approx(r[size], rel=1e-7, abs=1e-9) for r in rows)
+
+
+def test_relation_outline_over_several_ways(spark):
+    corner = [(0, 0), (4, 0), (4, 4), (0, 4), (1, 1), (2, 1), (1, 2)]
+    nodes = spark.createDataFrame([(i, float(x), float(y), {}) for i, (x, y) in enumerate(corner)], "node_id long, lon double, lat double, tags map<string,string>")
+    ways = spark.createDataFrame([(1, [0, 1, 2], {}), (2, [0, 3, 2], {}), (3, [4, 5, 6, 4], {})], "way_id long, refs array<long>, tags map<string,string>")
+    members = [("way", 1, "outer"), ("way", 2, None), ("way", 3, "inner")]
+    relations = spark.createDataFrame([(9, members, {"type": "multipolygon"}), (8, members[:1], {"type": "multipolygon"})],
+                                      "rel_id long, members array<struct<type:string,ref:long,role:string>>, tags map<string,string>")
+    got = osm.assemble_osm(nodes, ways, relations).where("layer = 'multipolygons'").select("osm_id", G.area("g").alias("area")).collect()
+    assert [(r.osm_id, r.area) for r in got] == [(9, 15.5)]
