@@ -3,9 +3,9 @@
 The lexicon holds whole terms and stems (beginnings that take any ending). Both are learnt from
 labelled texts: the shortest beginnings that stand in toxic texts and hardly ever in others, made as
 long as the words that share them allow. They form a trie. A word is looked up by running its
-Levenshtein automaton through the trie, so a term is found with one letter changed, added or left
-out; words of clean training texts are never taken for misspellings, and terms of under five letters
-must match exactly.
+Levenshtein automaton through the trie, so a term or stem is found with one letter changed, added or
+left out; words of clean training texts are never taken for misspellings, and terms and stems of under
+five letters must match exactly.
 
 Each hit counts more with other hits among the ``WINDOW`` words on either side, as abuse clusters, and
 less inside quotation marks. The text's sum and its share of the words give the score through a
@@ -55,7 +55,8 @@ def trie(terms: dict[str, float], stems: dict[str, float]) -> dict:
 
 
 def nearest_term(word: str, root: dict, edits: int) -> float:
-    """Largest weight of a term within ``edits`` edits of ``word``; 0 if there is none.
+    """Largest weight of a term within ``edits`` edits of ``word``, or of a stem within as many of any
+    beginning of it; 0 if there is none.
 
     The automaton's state is the row of edit distances between the trie path and each beginning of
     the word; a path is left when no entry is small enough."""
@@ -64,6 +65,8 @@ def nearest_term(word: str, root: dict, edits: int) -> float:
         node, state = todo.pop()
         if _END in node and state[-1] <= edits:
             best = max(best, node[_END])
+        if _STEM in node and min(state) <= edits:
+            best = max(best, node[_STEM])
         for letter, child in node.items():
             if letter in (_END, _STEM):
                 continue
@@ -81,12 +84,13 @@ class Matcher(dict):
     def __init__(self, terms: dict[str, float], stems: dict[str, float], clean: frozenset[str]):
         super().__init__()
         self.clean, self.terms, self.stems = clean, terms, stems
-        long = {t: w for t, w in terms.items() if len(t) >= FUZZY_FROM}
-        self.exact, self.fuzzy = trie(terms, stems), trie(long, {})
-        # one edit leaves the first or the second half of a term whole
-        self.heads = {t[:len(t) // 2] for t in long}
-        self.tails = {t[len(t) // 2:] for t in long}
-        self.head_sizes, self.tail_sizes = ({len(x) for x in s} for s in (self.heads, self.tails))
+        long, long_stems = ({t: w for t, w in words.items() if len(t) >= FUZZY_FROM} for words in (terms, stems))
+        self.exact, self.fuzzy = trie(terms, stems), trie(long, long_stems)
+        # one edit leaves the first or the second half whole, and moves the second by a letter at most
+        halves = [(t[:len(t) // 2], t[len(t) // 2:]) for t in (*long, *long_stems)]
+        self.heads, self.tails = {a for a, _ in halves}, {b for _, b in halves}
+        self.head_sizes = {len(a) for a in self.heads}
+        self.tail_places = {(len(a) + move, len(a) + move + len(b)) for a, b in halves for move in (-1, 0, 1)}
 
     def __missing__(self, word: str) -> float:
         if len(self) > 500_000:
@@ -104,7 +108,7 @@ class Matcher(dict):
         else:
             found = max(found, node.get(_END, 0.0))
         if not found and word not in self.clean and (any(word[:n] in self.heads for n in self.head_sizes)
-                                                     or any(word[-n:] in self.tails for n in self.tail_sizes)):
+                                                     or any(word[i:j] in self.tails for i, j in self.tail_places)):
             return nearest_term(word, self.fuzzy, 1)
         return found
 

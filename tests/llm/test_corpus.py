@@ -216,6 +216,18 @@ def test_toxicity_learns_terms_stems_and_misspellings():
     assert model.evidence(["kan «blarghead» ru"])[0, 0] < model.evidence(["kan blarghead ru"])[0, 0]
 
 
+def test_toxicity_finds_misspelt_stems():
+    # the insults and their misspellings are made up for the test
+    rng = random.Random(7)
+    rows = [(prose(rng, 60), 0) for _ in range(150)] + [
+        (f"{prose(rng, 30)} snorfel{rng.choice(WORDS)} {prose(rng, 9)} snorfel{rng.choice(WORDS)}", 1) for _ in range(150)]
+    model = toxicity.fit([t for t, _ in rows], np.array([y for _, y in rows]))
+    assert "snorfel" in model.stems
+    for typo in ("snarfel", "snorfl", "snoorfel", "norfel", "snorfek"):
+        assert model.scores([f"kan {typo}ic {typo}s ru"])[0] > 0.5, typo
+    assert model.scores(["kan snarfal snarfalic ru"])[0] < 0.5
+
+
 def test_quality_on_held_out_texts(docs):
     rng = random.Random(6)
     row = lambda good: (prose(rng, 50), 1) if good else (" | ".join(prose(rng, 50).split()), 0)
