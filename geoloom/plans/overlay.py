@@ -11,7 +11,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import arrow_udf, pandas_udf
@@ -20,6 +20,7 @@ from geoloom.functions import geometry as G
 from geoloom.functions import planar as P
 from geoloom.functions.rings import PARTS, PARTS_ARROW, as_points, polygons_from_pieces
 from geoloom.operators import spatial_join as SJ
+from geoloom.operators.faces import line_faces
 from geoloom.session import cut_lineage, ship_package, write_table
 
 
@@ -219,78 +220,26 @@ def roads_by_zone(spark: SparkSession, folder: str, margin: float = 100.0, cell:
     return pairs.select("zone_osm_id", "road_osm_id", kept.alias("kept_length")).where("kept_length > 0")
 
 
-_FACE_T = T.ArrayType(T.StructType([T.StructField("area", T.DoubleType()), T.StructField("n_edges", T.IntegerType()),
-                                    T.StructField("cx", T.DoubleType()), T.StructField("cy", T.DoubleType())]))
-
-
-@pandas_udf(_FACE_T)
-def _faces(lx: pd.Series, ly: pd.Series) -> pd.Series:
-    from geoloom.functions.faces import bounded_faces
-    out = []
-    for xs, ys in zip(lx, ly):
-        segs = [np.column_stack([np.asarray(x, float)[:-1], np.asarray(y, float)[:-1],
-                                 np.asarray(x, float)[1:], np.asarray(y, float)[1:]]) for x, y in zip(xs, ys) if len(x) > 1]
-        s = np.vstack(segs) if segs else np.zeros((0, 4))
-        s = s[(s[:, 0] != s[:, 2]) | (s[:, 1] != s[:, 3])]
-        res = []
-        for area, n, ring in bounded_faces(s):
-            # an interior probe point: just left of the middle of the ring's first edge
-            p0, p1 = ring[0], ring[1]
-            d = p1 - p0
-            ln = float(np.hypot(d[0], d[1])) or 1.0
-            eps = 1e-6 * max(float(np.ptp(ring[:, 0])), float(np.ptp(ring[:, 1])), 1e-12)
-            c = (p0 + p1) / 2 + eps * np.array([-d[1], d[0]]) / ln
-            res.append({"area": area, "n_edges": n, "cx": float(c[0]), "cy": float(c[1])})
-        out.append(res)
-    return pd.Series(out)
-
-
-def _road_groups(spark: SparkSession, folder: str, cell: float = 5000.0) -> DataFrame:
-    """Roads with a group id: roads whose bounding boxes overlap, directly or in a chain, share one
-    group, so every network and anything nested inside it is polygonised together."""
-    from geoloom.operators.components import connected_components
-    from geoloom.plans.streetmap import roads
-    r = _boxed(roads(spark, folder).select("osm_id", F.col("osm_id").try_cast("bigint").alias("rid"), "g"), "g", "r")
-    a = r.select(*[F.col(c).alias(f"a_{c}") for c in ("rid", "rxmin", "rymin", "rxmax", "rymax")])
-    b = r.select(*[F.col(c).alias(f"b_{c}") for c in ("rid", "rxmin", "rymin", "rxmax", "rymax")])
-    pairs = SJ.box_pairs(a, b, ["a_rxmin", "a_rymin", "a_rxmax", "a_rymax"], ["b_rxmin", "b_rymin", "b_rxmax", "b_rymax"],
-                         cell).where(F.col("a_rid") < F.col("b_rid")).select(F.col("a_rid").alias("u"), F.col("b_rid").alias("v"))
-    comp = connected_components(pairs, r.select(F.col("rid").alias("u")))
-    return r.join(comp.withColumnRenamed("node", "rid"), "rid")
-
-
 def road_blocks(spark: SparkSession, folder: str) -> DataFrame:
     """City blocks: bounded faces of the noded road network, with area (enclosed islands
     excluded) and the number of edges on the outer ring."""
-    ship_package(spark)
-    g = _road_groups(spark, folder)
-    lx = F.transform(F.col("g")["parts"], lambda p: F.transform(p[0], lambda v: v["x"]))
-    ly = F.transform(F.col("g")["parts"], lambda p: F.transform(p[0], lambda v: v["y"]))
-    per = g.groupBy("component").agg(F.flatten(F.collect_list(lx)).alias("lx"), F.flatten(F.collect_list(ly)).alias("ly"))
-    f = per.select(F.explode(_faces("lx", "ly")).alias("f"))
-    return f.select("f.area", "f.n_edges")
+    from geoloom.plans.streetmap import roads
+    segs = SJ.segments_of(roads(spark, folder).select(F.lit(0).alias("network"), "g"), ["network"], "g")
+    return line_faces(segs, "network").select("area", "n_edges")
 
 
 def split_extent_by_roads(spark: SparkSession, folder: str, cell: float = 5000.0) -> DataFrame:
     """Each neighbourhood (admin level 10) cut into faces along the roads crossing it: one row
-    per face inside the zone with its area and edge count."""
+    per face inside the zone with its area and edge count, numbered from the smallest."""
     from geoloom.plans.streetmap import roads, zones
-    ship_package(spark)
-    z = _boxed(zones(spark, folder, ["10"]).select(F.col("osm_id").alias("zone_osm_id"), F.col("g").alias("zg")), "zg", "z")
+    z = cut_lineage(_boxed(zones(spark, folder, ["10"]).select(F.col("osm_id").alias("zone_osm_id"), F.col("g").alias("zg")), "zg", "z"))
     r = _boxed(roads(spark, folder).select(F.col("g").alias("rg")), "rg", "r")
-    pairs = SJ.box_pairs(z, r, ["zxmin", "zymin", "zxmax", "zymax"], ["rxmin", "rymin", "rxmax", "rymax"], cell)
-    rl = pairs.groupBy("zone_osm_id").agg(
-        F.flatten(F.collect_list(F.transform(F.col("rg")["parts"], lambda p: F.transform(p[0], lambda v: v["x"])))).alias("rx"),
-        F.flatten(F.collect_list(F.transform(F.col("rg")["parts"], lambda p: F.transform(p[0], lambda v: v["y"])))).alias("ry"))
-    zl = z.select("zone_osm_id", "zg",
-                  F.flatten(F.transform(F.col("zg")["parts"], lambda p: F.transform(p, lambda r: F.transform(r, lambda v: v["x"])))).alias("zx"),
-                  F.flatten(F.transform(F.col("zg")["parts"], lambda p: F.transform(p, lambda r: F.transform(r, lambda v: v["y"])))).alias("zy"))
-    j = zl.join(rl, "zone_osm_id", "left")
-    lines_x = F.concat("zx", F.coalesce("rx", F.array().cast("array<array<double>>")))
-    lines_y = F.concat("zy", F.coalesce("ry", F.array().cast("array<array<double>>")))
-    f = j.select("zone_osm_id", "zg", F.posexplode(_faces(lines_x, lines_y)).alias("k", "f"))
-    inside = G.point_intersects_polygon(F.col("f.cx"), F.col("f.cy"), F.col("zg"))
-    return f.where(inside).select("zone_osm_id", (F.col("k") + 1).cast("int").alias("face"), "f.area", "f.n_edges")
+    pairs = SJ.box_pairs(z.drop("zg"), r, ["zxmin", "zymin", "zxmax", "zymax"], ["rxmin", "rymin", "rxmax", "rymax"], cell)
+    segs = SJ.segments_of(z, ["zone_osm_id"], "zg").unionByName(SJ.segments_of(pairs, ["zone_osm_id"], "rg"))
+    f = line_faces(segs, "zone_osm_id").join(z.select("zone_osm_id", "zg"), "zone_osm_id") \
+        .where(G.point_intersects_polygon(F.col("cx"), F.col("cy"), F.col("zg")))
+    number = F.row_number().over(Window.partitionBy("zone_osm_id").orderBy("area", "cx", "cy"))
+    return f.select("zone_osm_id", number.alias("face"), "area", "n_edges")
 
 
 def _disc_offsets(k: float) -> Column:

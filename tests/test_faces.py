@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from geoloom.functions.faces import bounded_faces
+from geoloom.operators.faces import line_faces
 
 
 def test_three_by_three_lines_give_four_blocks():
@@ -22,3 +23,23 @@ def test_island_is_excluded():
     inner = [[4, 4, 6, 4], [6, 4, 6, 6], [6, 6, 4, 6], [4, 6, 4, 4]]
     got = sorted(a for a, _, _ in bounded_faces(np.array(outer + inner, dtype=float)))
     assert got == pytest.approx([4.0, 96.0])
+
+
+def square(x, y, side):
+    c = [(x, y), (x + side, y), (x + side, y + side), (x, y + side), (x, y)]
+    return [[*a, *b] for a, b in zip(c, c[1:])]
+
+
+def test_joined_faces_equal_traced_ones(spark):
+    rng = np.random.default_rng(3)
+    ends = rng.uniform(0, 900, (45, 2))
+    nets = {"islands": square(0, 0, 100) + square(10, 10, 60) + square(20, 20, 20) + square(45, 20, 20) + [[0, 0, 10, 10], [100, 50, 130, 50]],
+            "overlap": square(0, 0, 10) + square(10, 0, 10) + [[5, 0, 15, 0], [5, -5, 5, 15]],
+            "random": np.hstack([ends, ends + rng.uniform(-300, 300, (45, 2))]).tolist()}
+    rows = [(k, *map(float, s)) for k, net in nets.items() for s in net]
+    got = line_faces(spark.createDataFrame(rows, "k string, __ax double, __ay double, __bx double, __by double"), "k").collect()
+    for k, net in nets.items():
+        want = sorted((a, n) for a, n, _ in bounded_faces(np.array(net, dtype=float)))
+        found = sorted((r.area, r.n_edges) for r in got if r.k == k)
+        assert [n for _, n in found] == [n for _, n in want], k
+        assert [a for a, _ in found] == pytest.approx([a for a, _ in want], rel=1e-5, abs=1e-3), k
