@@ -115,6 +115,18 @@ def parse_wkt(wkt) -> Column:
                   F.struct(t.alias("type"), parts.alias("parts")))
 
 
+def polygons_in(wkt) -> Column:
+    """All polygons that stand in a geometry text, collections included, as one MULTIPOLYGON; the rest is dropped.
+    EMPTY if there is none, NULL if the text is."""
+    ring = r"\([^()]*\)"
+    rings = rf"\({ring}(?:,{ring})*\)"
+    # lines and points of several parts are written like the rings of a polygon
+    text = F.regexp_replace(normalize_wkt(wkt), rf"MULTI(?:LINESTRING|POINT){rings}", "")
+    bodies = F.regexp_extract_all(text, F.lit(rf"({rings})"), 1)
+    return F.when(_c(wkt).isNotNull(), make_geom("MULTIPOLYGON", F.transform(
+        bodies, lambda b: F.transform(F.split(_inner(b, 2), r"\),\("), _vertices))))
+
+
 def reject_reason(wkt, geom) -> Column:
     """Why a row's geometry cannot be used, or NULL when it can."""
     g = _c(geom)
@@ -364,6 +376,12 @@ def mercator_to_lonlat(p: Column) -> Column:
                     F.degrees(2 * F.atan(F.exp(p["y"] / F.lit(MERCATOR_R))) - F.lit(math.pi / 2)).alias("y"))
 
 
+def lonlat_to_mercator(p: Column) -> Column:
+    """Spherical web Mercator (EPSG:4326 to 3857) of a vertex struct."""
+    return F.struct((F.lit(MERCATOR_R) * F.radians(p["x"])).alias("x"),
+                    (F.lit(MERCATOR_R) * F.ln(F.tan(F.lit(math.pi / 4) + F.radians(p["y"]) / 2))).alias("y"))
+
+
 def map_vertices(geom, fn) -> Column:
     """Apply a vertex-to-vertex function to every vertex, keeping structure and type."""
     g = _c(geom)

@@ -105,8 +105,10 @@ def region_pieces(polys: Sequence[Polygon], f: Callable[[np.ndarray], np.ndarray
         return np.zeros((0, 4))
     scale = _scale(s)
     pieces = []
+    low, high = np.minimum(s[:, :2], s[:, 2:]) - scale * 1e-9, np.maximum(s[:, :2], s[:, 2:]) + scale * 1e-9
     for i in range(len(s)):
-        t = split_points(s, i, 1e-12)
+        near = np.flatnonzero(np.all((low <= high[i]) & (high >= low[i]), axis=1))  # only these can meet it
+        t = split_points(s[near], int(np.searchsorted(near, i)), 1e-12)
         ax, ay, bx, by = s[i]
         x = ax + (bx - ax) * t
         y = ay + (by - ay) * t

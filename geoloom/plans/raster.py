@@ -7,12 +7,15 @@ to the pixel keys its bounding box spans and test each pixel square exactly.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from geoloom.functions import geometry as G
 from geoloom.sources.tables import read_table
-from geoloom.session import write_table
+from geoloom.session import ship_package, write_table
 
 
 def grid_of(tiles: DataFrame) -> DataFrame:
@@ -112,10 +115,13 @@ def box_touches_geometry(geom: Column, x0: Column, y0: Column, x1: Column, y1: C
     return edges | inside
 
 
-def zonal_stats(spark: SparkSession, folder: str, zones: DataFrame, key: str) -> DataFrame:
+def zonal_stats(spark: SparkSession, folder: str, zones: DataFrame, key: str, px: DataFrame | None = None) -> DataFrame:
     """Per zone (``key``, geometry ``g``): pixel_count, mean, min, max, population std of the
-    pixels whose closed square meets the zone. Zones with no pixel keep a row with count 0."""
-    px, grid = pixels(spark, folder)
+    pixels whose closed square meets the zone. Zones with no pixel keep a row with count 0.
+
+    ``px`` (px, py, value) replaces the terrain's own values."""
+    terrain, grid = pixels(spark, folder)
+    px = terrain if px is None else px
     filled = px.agg(F.min("px").alias("i0"), F.max("px").alias("i1"), F.min("py").alias("j0"), F.max("py").alias("j1"))
     z = zones.select(key, "g", *[v.alias(k) for k, v in G.bbox("g").items()]) \
         .crossJoin(F.broadcast(grid)).crossJoin(F.broadcast(filled))
@@ -160,6 +166,70 @@ def river_terrain_stats(spark: SparkSession, folder: str) -> DataFrame:
     return stored.select("hyriv_id", "pixel_count", "dem_mean", "dem_min", "dem_max")
 
 
+#: a pixel's neighbours as (column, row) steps, and their weights in the west-east and north-south slope
+_SLOPE = [(-1, -1, -1, -1), (0, -1, 0, -2), (1, -1, 1, -1), (-1, 0, -2, 0), (1, 0, 2, 0), (-1, 1, -1, 1), (0, 1, 0, 2), (1, 1, 1, 1)]
+
+
+def _facing(framed: np.ndarray) -> np.ndarray:
+    """Compass direction that each inner pixel's slope faces; NaN if flat or if a pixel of the nine has no value."""
+    h, w = framed.shape[0] - 2, framed.shape[1] - 2
+    east, south = np.zeros((h, w)), np.zeros((h, w))
+    for i, j, x, y in _SLOPE:
+        v = framed[1 + j:1 + j + h, 1 + i:1 + i + w]
+        east, south = east + x * v, south + y * v
+    angle = np.degrees(np.arctan2(-east, south)) % 360
+    known = ~np.isnan(framed[1:-1, 1:-1]) & ~np.isnan(east + south) & ((east != 0) | (south != 0))
+    return np.where(known, np.where(angle == 360, 0.0, angle), np.nan)
+
+
+@F.arrow_udf(T.ArrayType(T.DoubleType()))
+def _aspects(pixels: pa.Array, width: pa.Array, nodata: pa.Array, border: pa.Array) -> pa.Array:
+    """Aspects of a tile's pixels, given the pixels around it as (i, j, v) with (0, 0) at the upper left corner."""
+    out = []
+    for values, w, none, around in zip(pixels, width.to_pylist(), nodata.to_pylist(), border.to_pylist()):
+        tile = values.values.to_numpy(zero_copy_only=False).astype(float).reshape(-1, w)
+        framed = np.full((tile.shape[0] + 2, w + 2), np.nan)
+        framed[1:-1, 1:-1] = np.where(tile == none, np.nan, tile)
+        for p in around or []:
+            framed[p["j"], p["i"]] = np.nan if p["v"] == none else p["v"]
+        out.append(_facing(framed).ravel())
+    return pa.array(out, pa.list_(pa.float64()), from_pandas=True)
+
+
+def terrain_aspect(spark: SparkSession, folder: str) -> DataFrame:
+    """(px, py, value): the compass direction that the slope at each terrain pixel faces, NULL where flat or unknown.
+
+    Tiles stay whole: each sends only its outer pixels to the tiles beside it, which must have its size and
+    stand on a common grid."""
+    ship_package(spark)
+    tiles = read_table(spark, folder, "dem_tiles")
+    at = lambda axis: F.round((F.col(f"upperleft_{axis}") - F.col(f"{axis}0")) / F.col(f"scale_{axis}")).cast("int")
+    t = tiles.crossJoin(F.broadcast(grid_of(tiles))).withColumns({"px0": at("x"), "py0": at("y")}) \
+        .select("px0", "py0", "width", "height", "nodata", "pixels") \
+        .withColumns({"tx": F.floor(F.col("px0") / F.col("width")), "ty": F.floor(F.col("py0") / F.col("height"))}).dropDuplicates(["tx", "ty"])
+    w, h = F.col("width"), F.col("height")
+    steps = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a in (-1, 0, 1) for b in (-1, 0, 1) if a or b])
+    side = lambda step, n: F.when(step == 0, F.sequence(F.lit(0), n - 1)).when(step < 0, F.array(F.lit(0))).otherwise(F.array(n - 1))
+    sent = t.withColumn("s", F.explode(steps)).withColumn("i", F.explode(side(F.col("s.a"), w))).withColumn("j", F.explode(side(F.col("s.b"), h)))
+    border = sent.select((F.col("tx") + F.col("s.a")).alias("tx"), (F.col("ty") + F.col("s.b")).alias("ty"), F.struct(
+        (F.col("i") + 1 - F.col("s.a") * w).alias("i"), (F.col("j") + 1 - F.col("s.b") * h).alias("j"),
+        F.get("pixels", F.col("j") * w + F.col("i")).alias("v")).alias("p")).groupBy("tx", "ty").agg(F.collect_list("p").alias("border"))
+    return t.join(border, ["tx", "ty"], "left").select("px0", "py0", "width", F.posexplode(_aspects("pixels", "width", "nodata", "border")).alias("k", "value")) \
+        .select((F.col("px0") + F.col("k") % w).cast("int").alias("px"), (F.col("py0") + F.floor(F.col("k") / w)).cast("int").alias("py"), "value")
+
+
+def basin_terrain_aspect(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean direction that the slopes under every basin face, written back as a basin column.
+
+    The aspect of each pixel is written as a raster of its own."""
+    from geoloom.plans.basins import basins
+    aspect = write_table(terrain_aspect(spark, folder), spark, "terrain_aspect")
+    b = basins(spark, folder)
+    mean = zonal_stats(spark, folder, b.select("hybas_id", "g"), "hybas_id", aspect.where("value IS NOT NULL")) \
+        .select("hybas_id", "pixel_count", F.col("dem_mean").alias("aspect_mean"))
+    return write_table(b.drop("g").join(mean, "hybas_id"), spark, "basins_with_aspect").select("hybas_id", "level", "pixel_count", "aspect_mean")
+
+
 def _bspline(t: Column) -> Column:
     """Cubic B-spline kernel (support |t| < 2)."""
     a = F.abs(t)

@@ -232,6 +232,24 @@ def _segment_distance(a: dict, b: dict) -> Column:
     return F.when(proper, F.lit(0.0)).otherwise(ends)
 
 
+def corridor_segments(spark: SparkSession, folder: str, min_upland: float = 500.0, unit: float = 0.005) -> tuple[DataFrame, DataFrame]:
+    """Line parts of large rivers (hyriv_id, radius, node, line), and their segments with the radius by which they are
+    widened and the box of the widened segment. The radius is a class of the upstream area times ``unit``."""
+    from geoloom.session import cut_lineage
+    r = rivers(spark, folder).where(F.col("upland_skm") >= min_upland).withColumn(
+        "radius", F.width_bucket(F.col("upland_skm"), F.lit(0.0), F.lit(1000.0), F.lit(10)) * F.lit(unit))
+    parts = r.select("hyriv_id", "radius", F.posexplode("g.parts").alias("p0", "rings")).select(
+        "hyriv_id", "radius", (F.shiftleft(F.col("hyriv_id").cast("bigint"), 31) + F.col("p0")).alias("node"), F.col("rings")[0].alias("line"))
+    lone = F.array(F.struct(F.col("line")[0].alias("a"), F.col("line")[0].alias("b")))
+    segs = parts.select("node", "radius", F.explode(F.when(F.size("line") == 1, lone).otherwise(G.segments(F.col("line")))).alias("s")).select(
+        "node", "radius", F.col("s.a.x").alias("ax"), F.col("s.a.y").alias("ay"), F.col("s.b.x").alias("bx"),
+        F.col("s.b.y").alias("by"))
+    boxed = cut_lineage(segs.select(
+        "*", (F.least("ax", "bx") - F.col("radius")).alias("x0"), (F.least("ay", "by") - F.col("radius")).alias("y0"),
+        (F.greatest("ax", "bx") + F.col("radius")).alias("x1"), (F.greatest("ay", "by") + F.col("radius")).alias("y1")))
+    return parts, boxed
+
+
 def graduated_river_buffers(spark: SparkSession, folder: str, min_upland: float = 500.0, unit: float = 0.005,
                             tile: float = 0.25) -> DataFrame:
     """Large rivers buffered by a width class of their upstream area (radius = class * unit
@@ -248,17 +266,7 @@ def graduated_river_buffers(spark: SparkSession, folder: str, min_upland: float
     from geoloom.session import cut_lineage, ship_package, write_table
 
     ship_package(spark)
-    r = rivers(spark, folder).where(F.col("upland_skm") >= min_upland).withColumn(
-        "radius", F.width_bucket(F.col("upland_skm"), F.lit(0.0), F.lit(1000.0), F.lit(10)) * F.lit(unit))
-    parts = r.select("hyriv_id", "radius", F.posexplode("g.parts").alias("p0", "rings")).select(
-        "hyriv_id", "radius", (F.shiftleft(F.col("hyriv_id").cast("bigint"), 31) + F.col("p0")).alias("node"), F.col("rings")[0].alias("line"))
-    lone = F.array(F.struct(F.col("line")[0].alias("a"), F.col("line")[0].alias("b")))
-    segs = parts.select("node", "radius", F.explode(F.when(F.size("line") == 1, lone).otherwise(G.segments(F.col("line")))).alias("s")).select(
-        "node", "radius", F.col("s.a.x").alias("ax"), F.col("s.a.y").alias("ay"), F.col("s.b.x").alias("bx"),
-        F.col("s.b.y").alias("by"))
-    boxed = cut_lineage(segs.select(
-        "*", (F.least("ax", "bx") - F.col("radius")).alias("x0"), (F.least("ay", "by") - F.col("radius")).alias("y0"),
-        (F.greatest("ax", "bx") + F.col("radius")).alias("x1"), (F.greatest("ay", "by") + F.col("radius")).alias("y1")))
+    parts, boxed = corridor_segments(spark, folder, min_upland, unit)
     a = boxed.select(*[F.col(c).alias(f"a_{c}") for c in boxed.columns])
     b = boxed.select(*[F.col(c).alias(f"b_{c}") for c in boxed.columns])
     pairs = SJ.box_pairs(a, b, ["a_x0", "a_y0", "a_x1", "a_y1"], ["b_x0", "b_y0", "b_x1", "b_y1"], tile) \
@@ -286,3 +294,13 @@ def graduated_river_buffers(spark: SparkSession, folder: str, min_upland: float
     out = united.join(counted, "component").select(
         F.col("component").alias("polygon_id"), "area", "n_rivers", G.make_geom("MULTIPOLYGON", polygon_parts("x1", "y1", "x2", "y2")).alias("g"))
     return write_table(out, spark, "river_corridors").drop("g")
+
+
+def river_drainage_tree(spark: SparkSession, folder: str) -> DataFrame:
+    """Each river's outlet and the steps down to it, with the number and length of all rivers that drain
+    through it, itself included. Rivers that run into a loop have no outlet."""
+    from geoloom.operators.tree import path_totals
+    r = read_table(spark, folder, "rivers").select("hyriv_id", "next_down", "length_km")
+    links = r.select(F.col("hyriv_id").alias("id"), F.when(F.col("next_down") != 0, F.col("next_down")).alias("to"), F.col("length_km").alias("amount"))
+    return path_totals(links).select(F.col("id").alias("hyriv_id"), F.col("last").alias("outlet_id"), F.col("steps").alias("n_down"),
+                                     F.col("n").alias("n_up"), F.col("amount").alias("up_length_km"))
