@@ -235,6 +235,12 @@ def ring_signed_area(ring: Column) -> Column:
                             - (s["b"]["x"] - o["x"]) * (s["a"]["y"] - o["y"]))) / 2
 
 
+def wound(parts: Column) -> Column:
+    """Polygon parts with the polygon on the left of every ring: shells counter-clockwise, holes clockwise."""
+    return F.transform(parts, lambda p: F.transform(p, lambda r, i: F.when(
+        (ring_signed_area(r) > 0) == (i == 0), r).otherwise(F.reverse(r))))
+
+
 def ring_length(ring: Column) -> Column:
     return _sum(F.transform(segments(ring), lambda s: F.hypot(s["b"]["x"] - s["a"]["x"], s["b"]["y"] - s["a"]["y"])))
 

@@ -18,7 +18,8 @@ from pyspark.sql.functions import arrow_udf, pandas_udf
 
 from geoloom.functions import geometry as G
 from geoloom.functions import planar as P
-from geoloom.functions.rings import PARTS, PARTS_ARROW, as_points, polygons_from_pieces
+from geoloom.functions.clip import PIECES, lines_within, outside_corridors, polygons_within, turned_within
+from geoloom.functions.rings import PARTS, PARTS_ARROW, as_points, polygon_parts, polygons_from_pieces
 from geoloom.operators import spatial_join as SJ
 from geoloom.operators.faces import line_faces
 from geoloom.session import cut_lineage, ship_package, write_table
@@ -292,3 +293,72 @@ def building_close_gaps(spark: SparkSession, folder: str, d: float = 6.0, cell:
         F.col("component").alias("block_id"), "n_cells", (F.col("n_cells") * cell * cell).alias("area"),
         F.coalesce("n_buildings", F.lit(0)).alias("n_buildings"))
     return write_table(out, spark, "building_blocks")
+
+
+def district_map_extracts(spark: SparkSession, folder: str, level: str = "8", cell: float = 5000.0) -> DataFrame:
+    """The street map cut to each district: every point, line and polygon with the part of it that lies in the
+    district and that part's size. One extract is written per district."""
+    from geoloom.plans.streetmap import accepted, zones
+    ship_package(spark)
+    z = zones(spark, folder, [level]).where(F.size("g.parts") > 0).select(F.col("osm_id").alias("zone_osm_id"), F.col("g.parts").alias("mask"), "g")
+    f = accepted(spark, folder).where(F.size("g.parts") > 0).select("osm_id", "layer", "name", "other_tags", "g")
+    pairs = cut_lineage(SJ.box_pairs(_boxed(z, "g", "z").drop("g"), _boxed(f, "g", "f"), ["zxmin", "zymin", "zxmax", "zymax"],
+                                     ["fxmin", "fymin", "fxmax", "fymax"], cell))
+    held = lambda p: F.exists("mask", lambda m: G.point_in_polygon_part(p[0][0]["x"], p[0][0]["y"], m))
+    kinds = [(G.PUNTAL, "MULTIPOINT", F.filter("g.parts", held), lambda g: F.size(g["parts"]).cast("double"), 0.0),
+             (G.LINEAR, "MULTILINESTRING", lines_within("g.parts", "mask"), G.length, 1e-3),
+             (G.POLYGONAL, "MULTIPOLYGON", polygons_within("g.parts", "mask"), G.area, 1e-2)]
+    cut = None
+    for types, name, parts, size, least in kinds:
+        one = pairs.where(F.col("g.type").isin(*types)).withColumn("g", G.make_geom(name, parts)).withColumn("size", size(F.col("g"))) \
+            .where(F.col("size") > least).select("zone_osm_id", "osm_id", "layer", "name", "other_tags", "size", G.to_wkt("g").alias("geom_wkt"))
+        cut = one if cut is None else cut.unionByName(one)
+    # a folder per district; adaptive execution writes a large one in several tasks
+    return write_table(cut.withColumn("district", F.col("zone_osm_id")).hint("rebalance", "district"), spark, "district_extracts",
+                       partition_by=["district"]).drop("district")
+
+
+def basins_minus_river_corridors(spark: SparkSession, folder: str, tile: float = 0.25) -> DataFrame:
+    """The land of every basin that no corridor of a large river covers, written as polygons with the area removed.
+
+    What bounds the rest is put together from two sides: stretches of the basin's outline outside all corridors,
+    and stretches of the corridors' outline inside the basin. Corridors are united tile by tile, so no step holds
+    all that cross a basin."""
+    from geoloom.plans.basins import basins
+    from geoloom.plans.rivers import corridor_segments
+    ship_package(spark)
+    corridors = corridor_segments(spark, folder)[1].drop("node").distinct()
+
+    def unite(key: tuple, rows: pa.Table) -> pa.Table:
+        i, j = (k.as_py() for k in key)
+        x, y = np.array([i, i + 1]) * tile, np.array([j, j + 1]) * tile
+        buffers = [P.capsule(np.array([s["ax"], s["ay"]]), np.array([s["bx"], s["by"]]), s["radius"]) for s in rows.to_pylist()]
+        box = [np.column_stack([x[[0, 1, 1, 0, 0]], y[[0, 0, 1, 1, 0]]])]
+        pieces = P.region_pieces([*buffers, box], lambda m: m[:-1].any(axis=0) & m[-1])
+        return pa.table({"i": [i], "j": [j], **{c: [pieces[:, k]] for k, c in enumerate(PIECES.names)}})
+    united = SJ.explode_box_cells(corridors, "x0", "y0", "x1", "y1", tile).groupBy("__ci", "__cj").applyInArrow(
+        unite, "i long, j long, " + ", ".join(f"{c} array<double>" for c in PIECES.names)).where(F.size("x1") > 0)
+    united = cut_lineage(united.select(*PIECES.names, *[((F.col(c) + d) * tile).alias(f"t{c}{d}") for c in "ij" for d in (0, 1)]))
+    b = cut_lineage(_boxed(basins(spark, folder).select("hybas_id", "level", "g"), "g", "b"))
+    box = ["bxmin", "bymin", "bxmax", "bymax"]
+    inner = SJ.box_pairs(b, united, box, ["ti0", "tj0", "ti1", "tj1"], 5.0) \
+        .select("hybas_id", turned_within(*PIECES.names, "g.parts").alias("p"))
+    near = cut_lineage(inner)
+    reached = near.select("hybas_id").distinct()
+
+    sides = SJ.segments_of(b.join(reached, "hybas_id").select("hybas_id", F.struct(G.wound(F.col("g.parts")).alias("parts")).alias("g")), ["hybas_id"], "g")
+    own = F.struct(*[F.col(f"__{c}").alias(c) for c in ("ax", "ay", "bx", "by")])
+    sides = cut_lineage(sides.select("hybas_id", own.alias("side"), *[f(f"__a{a}", f"__b{a}").alias(f"s{a}{n}") for n, f in ((0, F.least), (1, F.greatest)) for a in "xy"]))
+    beside = SJ.box_pairs(sides, corridors, ["sx0", "sy0", "sx1", "sy1"], ["x0", "y0", "x1", "y1"], 1.0) \
+        .groupBy("hybas_id", "side").agg(F.collect_list(F.struct("ax", "ay", "bx", "by", "radius")).alias("near"))
+    whole = F.struct(*[F.array(f"side.{c}").alias(n) for c, n in zip(("ax", "ay", "bx", "by"), PIECES.names)])
+    outer = beside.select("hybas_id", outside_corridors("side", "near").alias("p")) \
+        .unionByName(sides.join(beside, ["hybas_id", "side"], "left_anti").select("hybas_id", whole.alias("p")))
+    rest = near.unionByName(outer).select("hybas_id", "p.*").groupBy("hybas_id").agg(*[F.flatten(F.collect_list(c)).alias(c) for c in PIECES.names]) \
+        .select("hybas_id", G.make_geom("MULTIPOLYGON", polygon_parts(*PIECES.names)).alias("rest"))
+    area = G.area("g")
+    removed = F.when(F.col("rest").isNotNull(), area - G.area("rest"))
+    out = b.join(rest, "hybas_id", "left").select(
+        "hybas_id", "level", area.alias("area"), F.when(removed > 1e-12, removed).otherwise(0.0).alias("removed_area"),
+        G.to_wkt(F.coalesce("rest", G.make_geom("MULTIPOLYGON", F.col("g.parts")))).alias("geom_wkt"))
+    return write_table(out, spark, "basins_without_corridors")

@@ -24,6 +24,13 @@ def grid_of(tiles: DataFrame) -> DataFrame:
                      F.first("scale_x").alias("sx"), F.first("scale_y").alias("sy"))
 
 
+def placed_tiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Tiles with the raster's grid and the column and row (px0, py0) of their upper left pixel in it."""
+    tiles = read_table(spark, folder, "dem_tiles")
+    at = lambda axis: F.round((F.col(f"upperleft_{axis}") - F.col(f"{axis}0")) / F.col(f"scale_{axis}")).cast("int")
+    return tiles.crossJoin(F.broadcast(grid_of(tiles))).withColumns({"px0": at("x"), "py0": at("y")})  # grid is a single row
+
+
 def pixels(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """(pixel table, grid): pixels with a value as px, py, x, y (centre), value, filename."""
     tiles = read_table(spark, folder, "dem_tiles")
@@ -202,10 +209,7 @@ def terrain_aspect(spark: SparkSession, folder: str) -> DataFrame:
     Tiles stay whole: each sends only its outer pixels to the tiles beside it, which must have its size and
     stand on a common grid."""
     ship_package(spark)
-    tiles = read_table(spark, folder, "dem_tiles")
-    at = lambda axis: F.round((F.col(f"upperleft_{axis}") - F.col(f"{axis}0")) / F.col(f"scale_{axis}")).cast("int")
-    t = tiles.crossJoin(F.broadcast(grid_of(tiles))).withColumns({"px0": at("x"), "py0": at("y")}) \
-        .select("px0", "py0", "width", "height", "nodata", "pixels") \
+    t = placed_tiles(spark, folder).select("px0", "py0", "width", "height", "nodata", "pixels") \
         .withColumns({"tx": F.floor(F.col("px0") / F.col("width")), "ty": F.floor(F.col("py0") / F.col("height"))}).dropDuplicates(["tx", "ty"])
     w, h = F.col("width"), F.col("height")
     steps = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a in (-1, 0, 1) for b in (-1, 0, 1) if a or b])
