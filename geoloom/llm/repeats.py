@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from geoloom.llm.decontaminate import text_key
 from geoloom.llm.suffixes import suffix_order
-from geoloom.llm.text import Block, blocks, span_hashes
+from geoloom.llm.text import Block, blocks, piece_hashes, span_hashes
 from geoloom.session import cut_lineage, ship_package
 
 LENGTH = 200
@@ -42,6 +42,8 @@ PIECE = 32
 #: bits of the table of repeated anchors (16 MB); a fuller table lets more regions through, never fewer
 TABLE_BITS = 27
 SORTED_AT_ONCE = 4 << 20
+#: bytes hashed at once; small enough for the arrays to stay in a core's cache
+BLOCK = 1 << 16
 #: an anchor is crowded from about 2^13 different regions
 CROWDED_BITS = 13
 
@@ -56,32 +58,39 @@ def regions(b: Block, crowded: np.ndarray | None = None) -> tuple[np.ndarray, np
     """(row, first, last, anchor) of each run of string starts with one anchor; places are in the block.
 
     A string whose anchor is in the table ``crowded`` is a region of its own."""
-    none = np.zeros(0, np.int64)
     data, n = b.data, len(b.data)
-    ends = np.repeat(b.bounds[1:], np.diff(b.bounds))
-    start = np.flatnonzero(np.arange(n) + LENGTH <= ends)
-    if not len(start):
+    starts = n - LENGTH + 1
+    if starts <= 0:
+        none = np.zeros(0, np.int64)
         return none, none, none, none.view(np.uint64)
-    at = np.arange(n - PIECE + 1)
-    hashes = span_hashes(data, at, at + PIECE)
+    hashes = piece_hashes(data, PIECE)
     # the least hash among the pieces of each string; the leftmost one of equals
-    width = LENGTH - PIECE + 1
-    value = (hashes >> np.uint64(30) << np.uint64(30)) | at.astype(np.uint64)
-    padded = np.full(-(-len(value) // width) * width + width, np.iinfo(np.uint64).max, np.uint64)
-    padded[:len(value)] = value
-    grid = padded.reshape(-1, width)
-    to_right = np.minimum.accumulate(grid, axis=1).ravel()
-    to_left = np.minimum.accumulate(grid[:, ::-1], axis=1)[:, ::-1].ravel()
-    least = (np.minimum(to_left[start], to_right[start + width - 1]) & np.uint64((1 << 30) - 1)).astype(np.int64)
-    fresh = np.concatenate(([True], (least[1:] != least[:-1])))
-    anchor = hashes[least]
+    least = (hashes >> np.uint64(30) << np.uint64(30)) | np.arange(len(hashes), dtype=np.uint64)
+    width, covered = LENGTH - PIECE + 1, 1
+    while covered < width:
+        step = min(covered, width - covered)
+        least = np.minimum(least[:-step], least[step:])
+        covered += step
+    least &= np.uint64((1 << 30) - 1)
+    # strings that reach into the next text don't count
+    valid = np.zeros(starts + 1, np.int32)
+    size = np.maximum(np.diff(b.bounds) - LENGTH + 1, 0)
+    np.add.at(valid, b.bounds[:-1][size > 0], 1)
+    np.add.at(valid, (b.bounds[:-1] + size)[size > 0], -1)
+    valid = np.cumsum(valid[:-1]) > 0
+    same = (least[1:] == least[:-1]) & valid[1:] & valid[:-1]
+    first = np.flatnonzero(valid & np.concatenate(([True], ~same)))
+    last = np.flatnonzero(valid & np.concatenate((~same, [True])))
+    anchor = hashes[least[first].astype(np.int64)]
     if crowded is not None:
         alone = in_table(crowded, anchor)
-        anchor[alone] = span_hashes(data, start[alone], start[alone] + LENGTH)
-        fresh |= alone
-    first = start[fresh]
-    last = np.append(start[np.flatnonzero(fresh)[1:] - 1], start[-1])
-    return np.searchsorted(b.bounds, first, "right") - 1, first, last, anchor[fresh]
+        count = np.where(alone, last - first + 1, 1)
+        begin = np.repeat(np.cumsum(count) - count, count)
+        first, last, anchor, alone = (np.repeat(x, count) for x in (first, last, anchor, alone))
+        first = np.where(alone, first + np.arange(len(first)) - begin, first)
+        last = np.where(alone, first, last)
+        anchor[alone] = span_hashes(data, first[alone], first[alone] + LENGTH)
+    return np.searchsorted(b.bounds, first, "right") - 1, first, last, anchor
 
 
 def anchor_tables(docs: DataFrame, crowded: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -91,15 +100,18 @@ def anchor_tables(docs: DataFrame, crowded: np.ndarray | None = None) -> tuple[n
     the longest run of zeros that their hashes end in."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for b in blocks(batch.column(0)):
+            anchors, hashes = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
+            for b in blocks(batch.column(0), BLOCK):
                 _, first, last, anchor = regions(b, crowded)
-                if not len(anchor):
-                    continue
-                hashes = span_hashes(b.data, first, last + LENGTH)
-                zeros = np.bitwise_count((hashes & (~hashes + np.uint64(1))) - np.uint64(1)).astype(np.int8)
-                order = np.argsort(anchor)
-                anchor, zeros = anchor[order], zeros[order]
-                own = np.flatnonzero(np.concatenate(([True], anchor[1:] != anchor[:-1])))
+                if len(anchor):
+                    anchors.append(anchor)
+                    hashes.append(span_hashes(b.data, first, last + LENGTH))
+            anchor, hashes = np.concatenate(anchors), np.concatenate(hashes)
+            zeros = np.bitwise_count((hashes & (~hashes + np.uint64(1))) - np.uint64(1)).astype(np.int8)
+            order = np.argsort(anchor)
+            anchor, zeros = anchor[order], zeros[order]
+            own = np.flatnonzero(np.concatenate((np.ones(min(1, len(anchor)), bool), anchor[1:] != anchor[:-1])))
+            if len(own):
                 n = np.diff(np.append(own, len(anchor)))
                 yield pa.RecordBatch.from_arrays([pa.array(anchor[own].view(np.int64)), pa.array(n),
                                                   pa.array(np.maximum.reduceat(zeros, own))], ["anchor", "n", "zeros"])
@@ -131,7 +143,7 @@ def cut_regions(docs: DataFrame, table: np.ndarray, crowded: np.ndarray | None)
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent: dict[int, int] = {}
         for batch in batches:
-            for b in blocks(batch.column(0)):
+            for b in blocks(batch.column(0), BLOCK):
                 _, first, last, anchor, hashes = _suspects(b, table, crowded)
                 fresh = []
                 for i, h in enumerate(hashes.tolist()):
@@ -231,7 +243,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     @F.arrow_udf("array<struct<at:int,anchor:bigint,hash:bigint>>")
     def places(texts: pa.Array) -> pa.Array:
         count, parts = np.zeros(len(texts), np.int64), [(np.zeros(0, np.int64),) * 3]
-        for b in blocks(texts):
+        for b in blocks(texts, BLOCK):
             row, first, _, anchor, hashes = _suspects(b, table, crowded)
             count[b.first:b.last] = np.bincount(row, minlength=b.last - b.first)
             parts.append((first - b.bounds[row], anchor.view(np.int64), hashes.view(np.int64)))

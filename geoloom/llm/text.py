@@ -98,14 +98,26 @@ def word_spans(block: Block, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return start, end, np.searchsorted(block.bounds, start, "right") - 1
 
 
-def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """64-bit hash of the bytes of each span; equal bytes give equal hashes wherever they stand."""
+def _sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash sums of all beginnings of ``data``, and the powers that make a difference of two independent of its place."""
     up, down = powers(len(data) + 1)
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUE[data] * up[:-1], out=total[1:])
+    return total, down
+
+
+def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """64-bit hash of the bytes of each span; equal bytes give equal hashes wherever they stand."""
+    total, down = _sums(data)
     return mix((total[end] - total[start]) * down[start])
 
 
+def piece_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """The hashes that ``span_hashes`` gives to all pieces of ``size`` bytes, from the first place to the last."""
+    total, down = _sums(data)
+    return mix((total[size:] - total[:-size]) * down[:len(total) - size])
+
+
 def shingle_hashes(words: np.ndarray, row: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """(index of the first word, hash) of every run of ``size`` consecutive words of one row."""
     n = len(words) - size + 1
