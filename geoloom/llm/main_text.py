@@ -206,29 +206,32 @@ def _shared_with_nearest(path: pa.Array, lines: pa.Array, path_1: pa.Array, line
 
 
 def furniture(pages: DataFrame) -> DataFrame:
-    """(host, print, shared): for each different page of a host, the places of the lines that it shares with its
-    neighbour. ``pages`` needs host, path, lines and ``print``, a hash of the lines."""
-    different = pages.where("host != ''").groupBy("host", "print").agg(F.min(F.struct("path", "lines")).alias("p")) \
-        .select("host", "print", "p.path", "p.lines", F.lit(1).alias("one"))
+    """(host, print, shared): the places of the lines to delete from pages that mark no article, as their neighbours
+    have them too. ``pages`` needs host, path, lines, whole and ``print``, a hash that tells different pages apart."""
+    different = pages.where("host != ''").groupBy("host", "print").agg(F.min(F.struct("path", "lines", "whole")).alias("p")) \
+        .select("host", "print", "p.*", F.lit(1).alias("one"))
     order = cut_lineage(running_total(different, ["host"], ["path", "print"], "one", "n").drop("one"))
     beside = lambda name, step: order.select("host", (F.col("n") + step).alias("n"), F.col("path").alias(f"path_{name}"), F.col("lines").alias(f"lines_{name}"))
-    return order.join(beside("before", 1), ["host", "n"], "left").join(beside("after", -1), ["host", "n"], "left") \
-        .select("host", "print", _shared_with_nearest("path", "lines", "path_before", "lines_before", "path_after", "lines_after").alias("shared"))
+    return order.where("NOT whole").join(beside("before", 1), ["host", "n"], "left").join(beside("after", -1), ["host", "n"], "left") \
+        .select("host", "print", _shared_with_nearest("path", "lines", "path_before", "lines_before", "path_after", "lines_after").alias("shared")) \
+        .where(F.size("shared") > 0)
 
 
 def main_text(pages: DataFrame) -> DataFrame:
-    """(page_id, url, text, n_chars, n_shared) of each page (page_id, url, html): its main text, one line for each
-    block, and the number of its lines that its neighbour has too."""
-    ship_package(pages.sparkSession)
-    stored = write_table(page_lines(pages).withColumn("print", F.xxhash64("lines")), pages.sparkSession, "page_lines")
+    """(page_id, url, text, n_chars) of each page (page_id, url, html): its main text, one line for each block.
+
+    Pages are cut into lines twice, which takes less than to store all texts in between. What is to be deleted is
+    stored, so Spark knows its size and moves the texts only where it is too much to send to every task."""
+    spark = pages.sparkSession
+    ship_package(spark)
+    lines = page_lines(pages).withColumn("print", F.xxhash64("lines", "places", "whole"))
     # many copies of one page may look for the same row: it is there once for each salt
-    shared = furniture(stored).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALT - 1))))
+    shared = write_table(furniture(lines), spark, "page_furniture").withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALT - 1))))
     salt = F.pmod(F.xxhash64("page_id", "url"), F.lit(SALT)).cast("int")
-    left = F.filter(F.arrays_zip("kept", "places"), lambda x: F.col("whole") | F.col("shared").isNull() | ~F.array_contains(F.col("shared"), x["places"]))
-    return stored.withColumn("salt", salt).join(shared, ["host", "print", "salt"], "left") \
-        .select("page_id", "url", F.array_join(F.transform(left, lambda x: x["kept"]), "\n").alias("text"),
-                F.coalesce(F.size("shared"), F.lit(0)).alias("n_shared")) \
-        .select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_shared")
+    left = F.filter(F.arrays_zip("kept", "places"), lambda x: F.col("shared").isNull() | ~F.array_contains(F.col("shared"), x["places"]))
+    return lines.select("page_id", "url", "host", "print", "kept", "places", salt.alias("salt")).join(shared, ["host", "print", "salt"], "left") \
+        .select("page_id", "url", F.array_join(F.transform(left, lambda x: x["kept"]), "\n").alias("text")) \
+        .withColumn("n_chars", F.length("text").cast("long"))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
