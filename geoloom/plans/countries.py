@@ -211,3 +211,15 @@ def resolve_list(df: DataFrame, key: str, col: str, lookup: DataFrame, n: int =
     named = both.select(key, "pos", F.coalesce("n2", "n3").alias("name"))
     return named.groupBy(key).agg(F.transform(F.array_sort(F.collect_list(F.struct("pos", "name"))),
                                               lambda e: e["name"]).alias("names"))
+
+
+def country_language_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Names of the first three languages of each country, without 'Modern' and notes in brackets.
+
+    A code that the language list lacks leaves a NULL in its place; a country without languages has an empty list."""
+    info = read_table(spark, folder, "country_info").select("iso", "country", "languages")
+    name = F.regexp_replace(F.regexp_replace("languagename", r"(\s*\([^()]*\))+\s*$", ""), r"^Modern\s+", "")
+    codes = read_table(spark, folder, "language_codes").select(
+        F.nullif("iso_639_1", F.lit("")).alias("code2"), F.nullif("iso_639_3", F.lit("")).alias("code3"), name.alias("name"))
+    names = resolve_list(info.where(F.trim("languages") != ""), "iso", "languages", codes)
+    return info.join(names, "iso", "left").select("iso", "country", F.coalesce("names", F.array().cast("array<string>")).alias("names"))

@@ -295,13 +295,12 @@ def building_close_gaps(spark: SparkSession, folder: str, d: float = 6.0, cell:
     return write_table(out, spark, "building_blocks")
 
 
-def district_map_extracts(spark: SparkSession, folder: str, level: str = "8", cell: float = 5000.0) -> DataFrame:
-    """The street map cut to each district: every point, line and polygon with the part of it that lies in the
-    district and that part's size. One extract is written per district."""
-    from geoloom.plans.streetmap import accepted, zones
-    ship_package(spark)
-    z = zones(spark, folder, [level]).where(F.size("g.parts") > 0).select(F.col("osm_id").alias("zone_osm_id"), F.col("g.parts").alias("mask"), "g")
-    f = accepted(spark, folder).where(F.size("g.parts") > 0).select("osm_id", "layer", "name", "other_tags", "g")
+def clipped_to_zones(zones: DataFrame, features: DataFrame, cell: float = 5000.0) -> DataFrame:
+    """Features (any columns and ``g``) with each zone (``zone_osm_id``, ``g``) that holds a part of them of their own
+    dimension: ``g`` becomes that part, and ``size`` its number of points, length or area in metres."""
+    ship_package(zones.sparkSession)
+    z = zones.where(F.size("g.parts") > 0).select("zone_osm_id", F.col("g.parts").alias("mask"), "g")
+    f = features.where(F.size("g.parts") > 0)
     pairs = cut_lineage(SJ.box_pairs(_boxed(z, "g", "z").drop("g"), _boxed(f, "g", "f"), ["zxmin", "zymin", "zxmax", "zymax"],
                                      ["fxmin", "fymin", "fxmax", "fymax"], cell))
     held = lambda p: F.exists("mask", lambda m: G.point_in_polygon_part(p[0][0]["x"], p[0][0]["y"], m))
@@ -311,8 +310,18 @@ def district_map_extracts(spark: SparkSession, folder: str, level: str = "8", ce
     cut = None
     for types, name, parts, size, least in kinds:
         one = pairs.where(F.col("g.type").isin(*types)).withColumn("g", G.make_geom(name, parts)).withColumn("size", size(F.col("g"))) \
-            .where(F.col("size") > least).select("zone_osm_id", "osm_id", "layer", "name", "other_tags", "size", G.to_wkt("g").alias("geom_wkt"))
+            .where(F.col("size") > least).select("zone_osm_id", *f.columns, "size")
         cut = one if cut is None else cut.unionByName(one)
+    return cut
+
+
+def district_map_extracts(spark: SparkSession, folder: str, level: str = "8") -> DataFrame:
+    """The street map cut to each district: every point, line and polygon with the part of it that lies in the
+    district and that part's size. One extract is written per district."""
+    from geoloom.plans.streetmap import accepted, zones
+    cut = clipped_to_zones(zones(spark, folder, [level]).select(F.col("osm_id").alias("zone_osm_id"), "g"),
+                           accepted(spark, folder).select("osm_id", "layer", "name", "other_tags", "g")) \
+        .select("zone_osm_id", "osm_id", "layer", "name", "other_tags", "size", G.to_wkt("g").alias("geom_wkt"))
     # a folder per district; adaptive execution writes a large one in several tasks
     return write_table(cut.withColumn("district", F.col("zone_osm_id")).hint("rebalance", "district"), spark, "district_extracts",
                        partition_by=["district"]).drop("district")

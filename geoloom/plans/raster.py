@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from geoloom.functions import geometry as G
 from geoloom.sources.tables import read_table
-from geoloom.session import ship_package, write_table
+from geoloom.session import cut_lineage, ship_package, write_table
 
 
 def grid_of(tiles: DataFrame) -> DataFrame:
@@ -275,9 +275,13 @@ CONTOUR_LEVELS = [-500.0, 0.0, 250.0, 500.0, 1000.0, 1500.0, 2000.0, 3000.0, 400
 
 
 def terrain_contour_bands(spark: SparkSession, folder: str, levels=None) -> DataFrame:
-    """Terrain cut into bands between fixed levels, each band split into edge-connected blocks of
-    pixels: one row per block with its bounds, pixel count, area and bounding box."""
+    """Terrain cut into bands between fixed levels, each band split into edge-connected blocks of pixels: one row
+    per block with its bounds, pixel count, area, bounding box and outline.
+
+    A side that two pixels of a block share counts twice and drops out, so only outlines are gathered."""
+    from geoloom.functions.rings import polygon_parts
     from geoloom.operators.components import connected_components
+    ship_package(spark)
     levels = levels or CONTOUR_LEVELS
     px, grid = pixels(spark, folder)
     lv = F.array(*[F.lit(v) for v in levels])
@@ -289,16 +293,26 @@ def terrain_contour_bands(spark: SparkSession, folder: str, levels=None) -> Data
     edges = p.join(right, ["px", "py", "band"]).select("u", "v").unionByName(
         p.join(down, ["px", "py", "band"]).select("u", "v"))
     comp = connected_components(edges, p.select("u"))
-    lab = p.join(comp.withColumnRenamed("node", "u"), "u").crossJoin(F.broadcast(grid))
+    lab = cut_lineage(p.join(comp.withColumnRenamed("node", "u"), "u").crossJoin(F.broadcast(grid)))
+    x, y = (lambda i: F.col("x0") + i * F.col("sx")), (lambda j: F.col("y0") + j * F.col("sy"))
+    # a pixel's corners counter-clockwise from the upper left one, as column and row of the grid
+    corners = [(F.col("px") + i, F.col("py") + j) for i, j in ((0, 0), (0, 1), (1, 1), (1, 0), (0, 0))]
+    sides = F.array(*[F.struct(F.least(F.struct(*a), F.struct(*b)).alias("from"), F.greatest(F.struct(*a), F.struct(*b)).alias("to"), F.struct(
+        x(a[0]).alias("x1"), y(a[1]).alias("y1"), x(b[0]).alias("x2"), y(b[1]).alias("y2")).alias("s")) for a, b in zip(corners, corners[1:])])
+    ends = ("x1", "y1", "x2", "y2")
+    outline = lab.select("component", F.explode(sides).alias("e")).groupBy("component", "e.from", "e.to") \
+        .agg(F.count(F.lit(1)).alias("n"), F.first("e.s").alias("s")).where("n = 1") \
+        .groupBy("component").agg(*[F.collect_list(F.col("s").getField(c)).alias(c) for c in ends]) \
+        .select("component", G.to_wkt(G.make_geom("MULTIPOLYGON", polygon_parts(*ends))).alias("geom_wkt"))
     pa = F.abs(F.col("sx") * F.col("sy"))
     lo = F.element_at(F.array(F.lit(None).cast("double"), *[F.lit(v) for v in levels]), F.col("band") + 1)
     hi = F.element_at(F.array(*[F.lit(v) for v in levels], F.lit(None).cast("double")), F.col("band") + 1)
-    return lab.groupBy("band", "component").agg(
+    blocks = lab.groupBy("band", "component").agg(
         F.first(lo).alias("lower"), F.first(hi).alias("upper"), F.count(F.lit(1)).alias("n_pixels"),
         F.sum(pa).alias("area"), F.min("x").alias("cx_min"), F.max("x").alias("cx_max"),
-        F.min("y").alias("cy_min"), F.max("y").alias("cy_max")) \
-        .select(F.col("component").alias("block_id"), "lower", "upper", "n_pixels", "area",
-                "cx_min", "cy_min", "cx_max", "cy_max")
+        F.min("y").alias("cy_min"), F.max("y").alias("cy_max"))
+    return write_table(blocks.join(outline, "component").select(
+        F.col("component").alias("block_id"), "lower", "upper", "n_pixels", "area", "cx_min", "cy_min", "cx_max", "cy_max", "geom_wkt"), spark, "contour_bands")
 
 
 # ---------------------------------------------------------------------------------------------

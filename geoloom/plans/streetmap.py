@@ -51,11 +51,12 @@ def map_layer_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def layer_extent(spark: SparkSession, folder: str) -> DataFrame:
-    """Bounding box and feature count of each layer (accepted, non-empty geometries)."""
-    a = accepted(spark, folder).where(F.size("g.parts") > 0)
+    """Bounding box and feature count of each layer (accepted, non-empty geometries); a layer without any keeps
+    its row."""
+    a = features(spark, folder).withColumn("g", F.when(F.col("reason").isNull() & (F.size("g.parts") > 0), F.col("g")))
     b = G.bbox("g")
-    per = a.select("layer", *[v.alias(k) for k, v in b.items()])
-    return per.groupBy("layer").agg(F.count(F.lit(1)).alias("n_features"), F.min("xmin").alias("xmin"),
+    per = a.select("layer", "g.type", *[v.alias(k) for k, v in b.items()])
+    return per.groupBy("layer").agg(F.count("type").alias("n_features"), F.min("xmin").alias("xmin"),
                                     F.min("ymin").alias("ymin"), F.max("xmax").alias("xmax"),
                                     F.max("ymax").alias("ymax"))
 
