@@ -83,6 +83,40 @@ def split_points(s: np.ndarray, i: int, tol: float) -> np.ndarray:
     return t
 
 
+def split_segments(s: np.ndarray, tol: float) -> np.ndarray:
+    """All segments cut where others meet them, as ``split_points`` does for one; only pairs whose boxes meet are compared."""
+    low, high = np.minimum(s[:, :2], s[:, 2:]), np.maximum(s[:, :2], s[:, 2:])
+    slack = _scale(s) * 1e-9
+    n, step = len(s), max(1, (1 << 22) // max(1, len(s)))
+    of, at = [np.arange(n), np.arange(n)], [np.zeros(n), np.ones(n)]
+    for k in range(0, n, step):
+        mine = slice(k, k + step)
+        i, j = np.nonzero(np.all((low[None] <= high[mine, None] + slack) & (high[None] >= low[mine, None] - slack), axis=2))
+        i += k
+        d, e, w = s[i, 2:] - s[i, :2], s[j, 2:] - s[j, :2], s[j, :2] - s[i, :2]
+        den, across = d[:, 0] * e[:, 1] - d[:, 1] * e[:, 0], w[:, 0] * d[:, 1] - w[:, 1] * d[:, 0]
+        length = np.hypot(d[:, 0], d[:, 1])
+        level = np.abs(den) <= tol * length * np.hypot(e[:, 0], e[:, 1])
+        with np.errstate(divide="ignore", invalid="ignore"):
+            t, u = (w[:, 0] * e[:, 1] - w[:, 1] * e[:, 0]) / den, across / den
+        meet = ~level & (t >= -1e-12) & (t <= 1 + 1e-12) & (u >= -1e-12) & (u <= 1 + 1e-12)
+        of.append(i[meet])
+        at.append(t[meet])
+        level &= np.abs(across) <= tol * length * (np.hypot(w[:, 0], w[:, 1]) + length)
+        for ends in (s[j[level], :2], s[j[level], 2:]):
+            of.append(i[level])
+            at.append(((ends - s[i[level], :2]) * d[level]).sum(axis=1) / length[level] ** 2)
+    of, at = np.concatenate(of), np.clip(np.concatenate(at), 0.0, 1.0)
+    order = np.lexsort((at, of))
+    of, at = of[order], at[order]
+    kept = np.concatenate(([True], (of[1:] != of[:-1]) | (np.diff(at) > 1e-12)))
+    of, at = of[kept], at[kept]
+    last = np.append(of[1:] != of[:-1], True)
+    at[last] = 1.0
+    places = s[of, :2] + (s[of, 2:] - s[of, :2]) * at[:, None]
+    return np.hstack([places[:-1], places[1:]])[~last[:-1]]
+
+
 def parity(px: np.ndarray, py: np.ndarray, s: np.ndarray) -> np.ndarray:
     """Even-odd inside test of points against a set of segments (all rings of one polygon)."""
     if len(s) == 0:
@@ -104,16 +138,7 @@ def region_pieces(polys: Sequence[Polygon], f: Callable[[np.ndarray], np.ndarray
     if len(s) == 0:
         return np.zeros((0, 4))
     scale = _scale(s)
-    pieces = []
-    low, high = np.minimum(s[:, :2], s[:, 2:]) - scale * 1e-9, np.maximum(s[:, :2], s[:, 2:]) + scale * 1e-9
-    for i in range(len(s)):
-        near = np.flatnonzero(np.all((low <= high[i]) & (high >= low[i]), axis=1))  # only these can meet it
-        t = split_points(s[near], int(np.searchsorted(near, i)), 1e-12)
-        ax, ay, bx, by = s[i]
-        x = ax + (bx - ax) * t
-        y = ay + (by - ay) * t
-        pieces.append(np.column_stack([x[:-1], y[:-1], x[1:], y[1:]]))
-    p = np.vstack(pieces)
+    p = split_segments(s, 1e-12)
     p = p[(p[:, 0] != p[:, 2]) | (p[:, 1] != p[:, 3])]
     mx, my = (p[:, 0] + p[:, 2]) / 2, (p[:, 1] + p[:, 3]) / 2
     dx, dy = p[:, 2] - p[:, 0], p[:, 3] - p[:, 1]
@@ -126,8 +151,13 @@ def region_pieces(polys: Sequence[Polygon], f: Callable[[np.ndarray], np.ndarray
     mem_r = np.zeros((k, len(p)), dtype=bool)
     for j in range(k):
         sj = s[owner == j]
-        mem_l[j] = parity(lx, ly, sj)
-        mem_r[j] = parity(rx, ry, sj)
+        if len(sj):
+            # all but the points in the polygon's box are outside of it
+            x0, y0 = np.minimum(sj[:, :2], sj[:, 2:]).min(axis=0) - 2 * eps
+            x1, y1 = np.maximum(sj[:, :2], sj[:, 2:]).max(axis=0) + 2 * eps
+            near = np.flatnonzero((mx >= x0) & (mx <= x1) & (my >= y0) & (my <= y1))
+            mem_l[j, near] = parity(lx[near], ly[near], sj)
+            mem_r[j, near] = parity(rx[near], ry[near], sj)
     fl, fr = f(mem_l), f(mem_r)
     keep = fl != fr
     out = p[keep]
