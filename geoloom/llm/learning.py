@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -> DataFrame:
     """(text, label) of at most ``most`` labelled documents of each class, picked by a hash of their ids."""
-    order = Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = labels.where(F.col(label).isin(0, 1)).select("doc_id", label).distinct() \
-        .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most).select("doc_id", F.col(label).alias("label"))
+    known = labels.select("doc_id", F.col(label).alias("label")).distinct()
+    # each task keeps its own first rows, so no class is ever sorted as a whole
+    good, bad = (known.where(F.col("label") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most) for c in (1, 0))
+    chosen = good.unionByName(bad)
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
 
 
