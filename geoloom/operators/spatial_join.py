@@ -7,22 +7,25 @@ when a side is measured small, skew splitting for hot cells), followed by a boun
 the exact test as column expressions. Because a point lies in exactly one cell, a point/feature
 pair meets in one cell only and no ``distinct`` is needed.
 
-Nearest-neighbour search without a distance limit runs in rounds of growing radius: a point whose
-best candidate lies within the searched radius is final; the rest retry with a radius four times
-larger. Each round is checkpointed to the shared checkpoint folder.
+Nearest-neighbour search without a distance limit narrows down squares of the target layer, from
+coarse to fine. Each round is checkpointed to the shared checkpoint folder.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geoloom.functions import geometry as G
 from geoloom.session import cut_lineage
 
+FEW_SEGMENTS = 128  # squares with at most so many segments are searched segment by segment
+FINEST_LEVEL = 20  # squares of a 4 ** 20th of the layer's extent are not cut further
+
 
 def _cells(lo: Column, hi: Column, cell: float) -> Column:
     return F.sequence(F.floor(lo / F.lit(cell)), F.floor(hi / F.lit(cell)))
@@ -128,39 +131,48 @@ def nearest_within(points: DataFrame, pkey: list[str], x: str, y: str, segs: Dat
 
 
 def nearest(points: DataFrame, pkey: list[str], x: str, y: str, segs: DataFrame,
-            order: list[str], carry: list[str]) -> DataFrame:
-    """Per point, the nearest segment owner with no distance limit (exact), by growing rounds.
-
-    The first radius comes from the target density (twice the mean spacing over the target
-    extent); each round multiplies it by four. A point whose best distance is within the round's
-    radius is final, because every target within that radius was examined."""
-    segs = cut_lineage(segs)
-    ext = segs.agg(F.min(F.least("__ax", "__bx")).alias("x0"), F.max(F.greatest("__ax", "__bx")).alias("x1"),
-                   F.min(F.least("__ay", "__by")).alias("y0"), F.max(F.greatest("__ay", "__by")).alias("y1"),
-                   F.count(F.lit(1)).alias("n")).first()
-    if ext is None or not ext["n"]:
+            order: list[str], carry: list[str]) -> DataFrame | None:
+    """Per point, the nearest segment owner with no distance limit (exact); None when there are no segments.
+    Columns: pkey, __d, order, carry, __qx, __qy; ties are broken by ``order``.
+
+    Segments are sorted into squares, each cut into sixteen smaller ones where it is crowded. From round to round a
+    point keeps only squares whose box may hold something as near as the nearest segment it knows of, so neither
+    a remote point nor a crowded place meets a large share of the layer."""
+    ends = ["__ax", "__ay", "__bx", "__by"]
+    # of equal segments, only the first in order can be an answer
+    segs = segs.groupBy(*ends).agg(F.min(F.struct(*order, *[c for c in carry if c not in order])).alias("__o")).select(*ends, "__o.*")
+    segs = cut_lineage(_segment_box(segs).withColumns({"__mx": (F.col("__ax") + F.col("__bx")) / 2, "__my": (F.col("__ay") + F.col("__by")) / 2}))
+    ext = segs.agg(F.min("__mx").alias("x0"), F.max("__mx").alias("x1"), F.min("__my").alias("y0"), F.max("__my").alias("y1")).first()
+    if ext["x0"] is None:
         return None
-    span = max(ext["x1"] - ext["x0"], ext["y1"] - ext["y0"], 1e-9)
-    r = 2.0 * span / math.sqrt(ext["n"])
-    todo = cut_lineage(points.select(*pkey, x, y).where(F.col(x).isNotNull() & F.col(y).isNotNull()))
-    done = []
-    while True:
-        best = cut_lineage(nearest_within(todo, pkey, x, y, segs, r, order, carry))
-        done.append(best)
-        todo = cut_lineage(todo.join(best.select(*pkey), pkey, "left_anti"))
-        # the search radius now covers the whole target extent from any point within it
+    side = max(ext["x1"] - ext["x0"], ext["y1"] - ext["y0"], 1e-9) * 1.001
+    todo = points.select(*pkey, x, y, F.lit(0).cast("bigint").alias("__pi"), F.lit(0).cast("bigint").alias("__pj"), F.lit(math.inf).alias("__most")) \
+        .where(F.col(x).isNotNull() & F.col(y).isNotNull())
+    found = []
+    for level in range(1, FINEST_LEVEL + 1):
+        side /= 4
+        placed = segs.withColumns({"__ci": F.floor((F.col("__mx") - ext["x0"]) / side), "__cj": F.floor((F.col("__my") - ext["y0"]) / side)})
+        boxes = placed.groupBy("__ci", "__cj").agg(
+            F.count(F.lit(1)).alias("__n"), F.min("__sxmin").alias("__x0"), F.max("__sxmax").alias("__x1"), F.min("__symin").alias("__y0"),
+            F.max("__symax").alias("__y1"), F.min(F.struct("__ax", "__ay")).alias("__one")) \
+            .withColumns({"__pi": F.shiftright("__ci", 2), "__pj": F.shiftright("__cj", 2)})
+        if level <= 4:  # at most 4 ** 8 squares
+            boxes = F.broadcast(boxes)
+        least = F.hypot(*[F.greatest(F.col(f"__{c}0") - F.col(v), F.col(v) - F.col(f"__{c}1"), F.lit(0.0)) for c, v in (("x", x), ("y", y))])
+        met = todo.join(boxes, ["__pi", "__pj"]).withColumns({
+            "__least": least, "__most": F.least("__most", F.hypot(F.col(x) - F.col("__one.__ax"), F.col(y) - F.col("__one.__ay")))})
+        met = met.withColumn("__most", F.min("__most").over(Window.partitionBy(*pkey))) \
+            .where(F.col("__least") <= F.col("__most") * (1 + 1e-9)).select(*pkey, x, y, "__ci", "__cj", "__most", "__n")
+        met = cut_lineage(met)
+        last = F.lit(level == FINEST_LEVEL) | (F.col("__n") <= FEW_SEGMENTS)
+        c = _closest(x, y)
+        pairs = met.where(last).join(placed, ["__ci", "__cj"]).withColumn("__c", c).select(
+            *pkey, *order, *[k for k in carry if k not in order], F.col("__c.d").alias("__d"), F.col("__c.qx").alias("__qx"), F.col("__c.qy").alias("__qy"))
+        found.append(_best(pairs, pkey, order, carry))
+        todo = met.where(~last).select(*pkey, x, y, F.col("__ci").alias("__pi"), F.col("__cj").alias("__pj"), "__most")
         if todo.isEmpty():
             break
-        r *= 4.0
-        if r > 4 * span:
-            far = todo.select("*")
-            pb = far.agg(F.min(x).alias("a"), F.max(x).alias("b"), F.min(y).alias("c"), F.max(y).alias("d")).first()
-            reach = max(pb["b"] - ext["x0"], ext["x1"] - pb["a"], pb["d"] - ext["y0"], ext["y1"] - pb["c"])
-            r = max(r, math.hypot(reach, reach) * 1.01)
-    out = done[0]
-    for d in done[1:]:
-        out = out.unionByName(d)
-    return out
+    return _best(reduce(DataFrame.unionByName, found), pkey, order, carry)
 
 
 def box_pairs(left: DataFrame, right: DataFrame, lbox: Sequence[str], rbox: Sequence[str], cell: float,

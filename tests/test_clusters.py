@@ -1,7 +1,11 @@
 """Clustering and medians checked against brute force on the test tables."""
 
 import numpy as np
+import pandas as pd
+import pytest
+from pyspark.sql import functions as F
 
+from geoloom.operators.cluster import dbscan
 from geoloom.operators.median import weiszfeld
 from geoloom.plans import clusters, occurrences, gazetteer
 from helpers import duck
@@ -72,3 +76,39 @@ def test_medians_minimise_distance_sum(spark, medium):
         base = s(r.mx, r.my)
         for dx, dy in [(1e-4, 0), (-1e-4, 0), (0, 1e-4), (0, -1e-4)]:
             assert base <= s(r.mx + dx, r.my + dy) * (1 + 1e-6) + 1e-9
+
+
+def _density(ids, xs, ys, eps, m):
+    near = np.hypot(xs[:, None] - xs[None], ys[:, None] - ys[None]) <= eps
+    core = near.sum(axis=1) >= m
+    comp = _components(ids, xs, ys, eps, core)
+    touched = [[comp[ids[j]] for j in np.nonzero(near[i] & core)[0]] for i in range(len(ids))]
+    return {k: (bool(core[i]), comp[k] if core[i] else min(touched[i], default=None)) for i, k in enumerate(ids)}
+
+
+@pytest.mark.parametrize("min_points", [1, 2, 5, 20])
+def test_density_clusters_for_any_count(spark, min_points):
+    rng = np.random.default_rng(min_points)
+    # crowded and thin places, repeated points, and points exactly one reach apart
+    at = np.vstack([rng.normal(0, 0.4, (500, 2)), rng.uniform(-6, 6, (250, 2)), np.repeat(rng.uniform(-6, 6, (8, 2)), 6, axis=0),
+                    [(8.0 + k, 8.0) for k in range(6)]])
+    pdf = pd.DataFrame({"id": rng.permutation(len(at)).astype("int64"), "x": at[:, 0], "y": at[:, 1]})
+    got = dbscan(spark.createDataFrame(pdf), "id", "x", "y", 1.0, min_points).collect()
+    assert len(got) == len(pdf)
+    assert {r.id: (r.is_core, r.cluster_id) for r in got} == _density(pdf.id.tolist(), at[:, 0], at[:, 1], 1.0, min_points)
+
+
+def test_crowded_cells_are_not_compared_pair_by_pair(spark):
+    # two crowds of 60,000 places whose closest members are just out of reach; all their pairs would be 3.6 billion
+    n = 60_000
+    i = F.col("id") % n
+    x = F.when(F.col("id") < n, -i / (n * 5.0)).otherwise(1.001 + i / (n * 5.0))
+    points = spark.range(2 * n).select("id", x.alias("x"), (F.pmod(F.hash("id"), F.lit(1000)) / 5000.0).alias("y"))
+    got = dbscan(points, "id", "x", "y", 1.0, 5).groupBy("cluster_id", "is_core").count().collect()
+    assert {(r.cluster_id, r.is_core, r["count"]) for r in got} == {(0, True, n), (n, True, n)}
+
+
+def test_points_without_coordinates_are_noise(spark):
+    got = dbscan(spark.createDataFrame([(1, None, 2.0), (2, 0.0, 0.0), (3, 0.0, 0.0)], "id long, x double, y double"), "id", "x", "y", 1.0, 2)
+    assert {tuple(r) for r in got.collect()} == {(1, False, None), (2, True, 2), (3, True, 2)}
+    assert dbscan(got.where("false").select("id", F.lit(0.0).alias("x"), F.lit(0.0).alias("y")), "id", "x", "y", 1.0, 5).count() == 0
