@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from geoloom.functions import geometry as G
 from geoloom.session import cut_lineage
 
-FEW_SEGMENTS = 128  # squares with at most so many segments are searched segment by segment
+FEW_SEGMENTS = 64  # squares with at most so many segments are searched segment by segment
 FINEST_LEVEL = 20  # squares of a 4 ** 20th of the layer's extent are not cut further
 
 
@@ -165,8 +165,8 @@ def nearest(points: DataFrame, pkey: list[str], x: str, y: str, segs: DataFrame,
             .where(F.col("__least") <= F.col("__most") * (1 + 1e-9)).select(*pkey, x, y, "__ci", "__cj", "__most", "__n")
         met = cut_lineage(met)
         last = F.lit(level == FINEST_LEVEL) | (F.col("__n") <= FEW_SEGMENTS)
-        c = _closest(x, y)
-        pairs = met.where(last).join(placed, ["__ci", "__cj"]).withColumn("__c", c).select(
+        gap = F.hypot(*[F.greatest(F.col(f"__s{c}min") - F.col(v), F.col(v) - F.col(f"__s{c}max"), F.lit(0.0)) for c, v in (("x", x), ("y", y))])
+        pairs = met.where(last).join(placed, ["__ci", "__cj"]).where(gap <= F.col("__most") * (1 + 1e-9)).withColumn("__c", _closest(x, y)).select(
             *pkey, *order, *[k for k in carry if k not in order], F.col("__c.d").alias("__d"), F.col("__c.qx").alias("__qx"), F.col("__c.qy").alias("__qy"))
         found.append(_best(pairs, pkey, order, carry))
         todo = met.where(~last).select(*pkey, x, y, F.col("__ci").alias("__pi"), F.col("__cj").alias("__pj"), "__most")
