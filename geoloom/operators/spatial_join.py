@@ -163,6 +163,9 @@ def nearest(points: DataFrame, pkey: list[str], x: str, y: str, segs: DataFrame,
             "__least": least, "__most": F.least("__most", F.hypot(F.col(x) - F.col("__one.__ax"), F.col(y) - F.col("__one.__ay")))})
         met = met.withColumn("__most", F.min("__most").over(Window.partitionBy(*pkey))) \
             .where(F.col("__least") <= F.col("__most") * (1 + 1e-9)).select(*pkey, x, y, "__ci", "__cj", "__most", "__n")
+        if level % 2:  # cut once more before anything is stored
+            todo = met.select(*pkey, x, y, F.col("__ci").alias("__pi"), F.col("__cj").alias("__pj"), "__most")
+            continue
         met = cut_lineage(met)
         last = F.lit(level == FINEST_LEVEL) | (F.col("__n") <= FEW_SEGMENTS)
         gap = F.hypot(*[F.greatest(F.col(f"__s{c}min") - F.col(v), F.col(v) - F.col(f"__s{c}max"), F.lit(0.0)) for c, v in (("x", x), ("y", y))])
