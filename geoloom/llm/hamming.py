@@ -31,9 +31,10 @@ _WIDTH = 64 // SEGMENTS
 
 
 def sign_code(vector: Column) -> Column:
-    """A BIGINT whose bit i is 1 where component i is positive; uses the first 64 components."""
-    return F.aggregate(F.slice(F.reverse(F.slice(vector, 1, 64)), 1, 64), F.lit(0).cast("bigint"),
+    """A BIGINT whose bit i is 1 where component i is positive. Vectors of over 64 components raise an error."""
+    code = F.aggregate(F.reverse(vector), F.lit(0).cast("bigint"),
                        lambda a, x: F.shiftleft(a, 1).bitwiseOR(F.when(x > 0, 1).otherwise(0).cast("bigint")))
+    return F.when(F.size(vector) > 64, F.raise_error(F.lit("a code holds at most 64 components"))).otherwise(code)
 
 
 class SegmentIndex:
