@@ -2,7 +2,7 @@
 
 A raster is a table of pixels keyed by integer (px, py) plus a grid description (origin X0, Y0
 and pixel size). Pixel lookups are equi-joins on those keys; zonal statistics join every zone
-to the pixel keys its bounding box spans and test each pixel square exactly.
+to the tiles its bounding box meets and test each of their pixel squares exactly.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from geoloom.functions import geometry as G
+from geoloom.functions.cells import squares_met
+from geoloom.operators import spatial_join as SJ
 from geoloom.sources.tables import read_table
 from geoloom.session import cut_lineage, ship_package, write_table
 
@@ -99,56 +101,50 @@ def raster_mask_by_basin(spark: SparkSession, folder: str) -> DataFrame:
     return kept.drop("a", "b", "c", "d").crossJoin(F.broadcast(ext))
 
 
-def _segment_hits_box(s: Column, x0: Column, y0: Column, x1: Column, y1: Column) -> Column:
-    """Closed segment / closed box intersection (Liang-Barsky)."""
-    ax, ay, bx, by = s["a"]["x"], s["a"]["y"], s["b"]["x"], s["b"]["y"]
-    dx, dy = bx - ax, by - ay
-    t0, t1, out = F.lit(0.0), F.lit(1.0), F.lit(False)
-    for p, q in [(-dx, ax - x0), (dx, x1 - ax), (-dy, ay - y0), (dy, y1 - ay)]:
-        t0 = F.when(p < 0, F.greatest(t0, q / p)).otherwise(t0)
-        t1 = F.when(p > 0, F.least(t1, q / p)).otherwise(t1)
-        out = out | ((p == 0) & (q < 0))
-    return ~out & (t0 <= t1)
+@F.arrow_udf(T.ArrayType(T.DoubleType()))
+def _values_under(parts: pa.Array, filled: pa.Array, values: pa.Array, width: pa.Array, px0: pa.Array, py0: pa.Array,
+                  x0: pa.Array, y0: pa.Array, ax: pa.Array, ay: pa.Array) -> pa.Array:
+    """Values of a tile's pixels whose closed squares meet the shape."""
+    out = []
+    for shape, area, v, w, i, j, left, top, dx, dy in zip(parts.to_pylist(), filled.to_pylist(), values, *(c.to_pylist() for c in (width, px0, py0, x0, y0, ax, ay))):
+        tile = v.values.to_numpy(zero_copy_only=False).astype(float).reshape(-1, w)
+        x, y = left + np.arange(i, i + w) * dx, top - np.arange(j, j + len(tile)) * dy
+        under = tile[squares_met(shape, area, x, x + dx, y - dy, y)]
+        out.append(under[~np.isnan(under)])
+    return pa.array(out, pa.list_(pa.float64()))
 
 
-def box_touches_geometry(geom: Column, x0: Column, y0: Column, x1: Column, y1: Column) -> Column:
-    """True when the closed box meets the geometry: any edge (or point) meets the box, or, for
-    polygons, the box centre lies inside (then the whole box does, as no edge crosses it)."""
-    edges = F.exists(geom["parts"], lambda p: F.exists(p, lambda r: F.when(
-        F.size(r) == 1, F.exists(F.array(F.struct(r[0].alias("a"), r[0].alias("b"))),
-                                 lambda s: _segment_hits_box(s, x0, y0, x1, y1)))
-        .otherwise(F.exists(G.segments(r), lambda s: _segment_hits_box(s, x0, y0, x1, y1)))))
-    inside = geom["type"].isin(*G.POLYGONAL) & G.point_intersects_polygon((x0 + x1) / 2, (y0 + y1) / 2, geom)
-    return edges | inside
+def terrain_tiles(spark: SparkSession, folder: str) -> DataFrame:
+    """The terrain as whole tiles: px0, py0, width, and ``values`` row by row, NULL where there is none."""
+    return placed_tiles(spark, folder).select("px0", "py0", "width", F.transform(
+        "pixels", lambda v: F.when(v != F.col("nodata"), v.cast("double"))).alias("values"))
 
 
-def zonal_stats(spark: SparkSession, folder: str, zones: DataFrame, key: str, px: DataFrame | None = None) -> DataFrame:
+def zonal_stats(spark: SparkSession, folder: str, zones: DataFrame, key: str, tiles: DataFrame | None = None) -> DataFrame:
     """Per zone (``key``, geometry ``g``): pixel_count, mean, min, max, population std of the
     pixels whose closed square meets the zone. Zones with no pixel keep a row with count 0.
 
-    ``px`` (px, py, value) replaces the terrain's own values."""
-    terrain, grid = pixels(spark, folder)
-    px = terrain if px is None else px
-    filled = px.agg(F.min("px").alias("i0"), F.max("px").alias("i1"), F.min("py").alias("j0"), F.max("py").alias("j1"))
-    z = zones.select(key, "g", *[v.alias(k) for k, v in G.bbox("g").items()]) \
-        .crossJoin(F.broadcast(grid)).crossJoin(F.broadcast(filled))
-    ax, ay = F.abs(F.col("sx")), F.abs(F.col("sy"))
-    # pixel index range spanned by the zone's bounding box (pixel squares touching it included)
-    ci0 = F.greatest(F.floor((F.col("xmin") - F.col("x0")) / ax) - 1, "i0")
-    ci1 = F.least(F.floor((F.col("xmax") - F.col("x0")) / ax) + 1, "i1")
-    cj0 = F.greatest(F.floor((F.col("y0") - F.col("ymax")) / ay) - 1, "j0")
-    cj1 = F.least(F.floor((F.col("y0") - F.col("ymin")) / ay) + 1, "j1")
-    span = lambda a, b: F.explode(F.when(a <= b, F.sequence(a, b)))
-    cand = z.where(F.col("xmin").isNotNull()).withColumn("px", span(ci0, ci1)).withColumn("py", span(cj0, cj1)) \
-        .withColumn("px", F.col("px").cast("int")).withColumn("py", F.col("py").cast("int"))
-    sx0 = F.col("x0") + F.col("px") * ax
-    sy1 = F.col("y0") - F.col("py") * ay
-    # the pixel's square follows from its key, so outlines are done with before the shuffle
-    met = cand.where(box_touches_geometry(F.col("g"), sx0, sy1 - ay, sx0 + ax, sy1)).select(key, "px", "py")
-    j = met.join(px.select("px", "py", "value"), ["px", "py"])
-    stats = j.groupBy(key).agg(F.count(F.lit(1)).alias("pixel_count"), F.avg("value").alias("mean"),
-                               F.min("value").alias("dem_min"), F.max("value").alias("dem_max"),
-                               F.stddev_pop("value").alias("dem_std"))
+    ``tiles`` (px0, py0, width, values) replace the terrain's own. Zones meet tiles first and only then pixels, so
+    the work follows the pixels that exist, not those that a zone's bounding box could hold."""
+    ship_package(spark)
+    grid = grid_of(read_table(spark, folder, "dem_tiles")).select("x0", "y0", F.abs("sx").alias("ax"), F.abs("sy").alias("ay"))
+    tiles = terrain_tiles(spark, folder) if tiles is None else tiles
+    tiles = cut_lineage(tiles.where("width > 0 AND size(values) > 0").crossJoin(F.broadcast(grid))).withColumn("tile", F.monotonically_increasing_id())  # grid is a single row
+    edge = lambda c, n, step: F.col(c) + n * F.col(step)
+    rows = F.size("values") / F.col("width")
+    # a little wider than the tile, so that rounding hides no pixel that a zone only touches
+    boxes = tiles.select("tile", edge("x0", F.col("px0") - 0.01, "ax").alias("tx0"), edge("x0", F.col("px0") + F.col("width") + 0.01, "ax").alias("tx1"),
+                         edge("y0", -F.col("py0") - rows - 0.01, "ay").alias("ty0"), edge("y0", 0.01 - F.col("py0"), "ay").alias("ty1"))
+    z = cut_lineage(SJ.with_bbox(zones.select(key, "g"), "g").where("__bxmin IS NOT NULL"))  # shapes are read from text once
+    box = [f"__b{k}" for k in ("xmin", "ymin", "xmax", "ymax")]
+    side = boxes.agg(F.max(F.greatest(F.col("tx1") - F.col("tx0"), F.col("ty1") - F.col("ty0")))).first()[0] or 1.0
+    pairs = SJ.box_pairs(z, boxes, box, ["tx0", "ty0", "tx1", "ty1"], SJ.auto_cell_size(z, *box, side)) \
+        .select(key, "tile", F.col("g.parts").alias("parts"), F.col("g.type").isin(*G.POLYGONAL).alias("filled"))
+    # few bytes make long work here, so partitions are not left to be merged by size
+    met = pairs.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "tile").join(tiles, "tile")
+    stats = met.select(key, F.explode(_values_under("parts", "filled", "values", "width", "px0", "py0", "x0", "y0", "ax", "ay")).alias("value")) \
+        .groupBy(key).agg(F.count(F.lit(1)).alias("pixel_count"), F.avg("value").alias("mean"),
+                          F.min("value").alias("dem_min"), F.max("value").alias("dem_max"), F.stddev_pop("value").alias("dem_std"))
     return zones.select(key).join(stats, key, "left").select(
         key, F.coalesce("pixel_count", F.lit(0)).alias("pixel_count"),
         F.bround("mean", 0).cast("int").alias("dem_mean"), "dem_min", "dem_max", "dem_std")
@@ -203,8 +199,9 @@ def _aspects(pixels: pa.Array, width: pa.Array, nodata: pa.Array, border: pa.Arr
     return pa.array(out, pa.list_(pa.float64()), from_pandas=True)
 
 
-def terrain_aspect(spark: SparkSession, folder: str) -> DataFrame:
-    """(px, py, value): the compass direction that the slope at each terrain pixel faces, NULL where flat or unknown.
+def aspect_tiles(spark: SparkSession, folder: str) -> DataFrame:
+    """The compass direction that the slope at each terrain pixel faces, NULL where flat or unknown, as whole tiles
+    (px0, py0, width, values).
 
     Tiles stay whole: each sends only its outer pixels to the tiles beside it, which must have its size and
     stand on a common grid."""
@@ -218,7 +215,14 @@ def terrain_aspect(spark: SparkSession, folder: str) -> DataFrame:
     border = sent.select((F.col("tx") + F.col("s.a")).alias("tx"), (F.col("ty") + F.col("s.b")).alias("ty"), F.struct(
         (F.col("i") + 1 - F.col("s.a") * w).alias("i"), (F.col("j") + 1 - F.col("s.b") * h).alias("j"),
         F.get("pixels", F.col("j") * w + F.col("i")).alias("v")).alias("p")).groupBy("tx", "ty").agg(F.collect_list("p").alias("border"))
-    return t.join(border, ["tx", "ty"], "left").select("px0", "py0", "width", F.posexplode(_aspects("pixels", "width", "nodata", "border")).alias("k", "value")) \
+    return t.join(border, ["tx", "ty"], "left").select("px0", "py0", "width", _aspects("pixels", "width", "nodata", "border").alias("values"))
+
+
+def terrain_aspect(spark: SparkSession, folder: str, tiles: DataFrame | None = None) -> DataFrame:
+    """(px, py, value): the aspects of ``aspect_tiles`` with a row for each pixel."""
+    w = F.col("width")
+    tiles = aspect_tiles(spark, folder) if tiles is None else tiles
+    return tiles.select("px0", "py0", "width", F.posexplode("values").alias("k", "value")) \
         .select((F.col("px0") + F.col("k") % w).cast("int").alias("px"), (F.col("py0") + F.floor(F.col("k") / w)).cast("int").alias("py"), "value")
 
 
@@ -227,9 +231,10 @@ def basin_terrain_aspect(spark: SparkSession, folder: str) -> DataFrame:
 
     The aspect of each pixel is written as a raster of its own."""
     from geoloom.plans.basins import basins
-    aspect = write_table(terrain_aspect(spark, folder), spark, "terrain_aspect")
+    tiles = cut_lineage(aspect_tiles(spark, folder))
+    write_table(terrain_aspect(spark, folder, tiles), spark, "terrain_aspect")
     b = basins(spark, folder)
-    mean = zonal_stats(spark, folder, b.select("hybas_id", "g"), "hybas_id", aspect.where("value IS NOT NULL")) \
+    mean = zonal_stats(spark, folder, b.select("hybas_id", "g"), "hybas_id", tiles) \
         .select("hybas_id", "pixel_count", F.col("dem_mean").alias("aspect_mean"))
     return write_table(b.drop("g").join(mean, "hybas_id"), spark, "basins_with_aspect").select("hybas_id", "level", "pixel_count", "aspect_mean")
 
