@@ -28,3 +28,10 @@ def test_zones_over_fine_terrain_meet_only_its_tiles(spark):
         .select("k", G.parse_wkt("wkt").alias("g"))
     got = {r.k: (r.pixel_count, r.dem_mean, r.dem_min, r.dem_max) for r in raster.zonal_stats(spark, folder, zones, "k").collect()}
     assert got == {1: (7, 4, 1.0, 6.0), 2: (1, 1, 1.0, 1.0), 3: (0, None, None, None)}
+
+
+def test_aspect_of_a_basin_over_fine_terrain(spark):
+    folder = fine_terrain(spark, [(0.0, 0.0), (30.0, -30.0)], 3, [[1, 2, 3] * 3] * 2)
+    spark.createDataFrame([(7, 4, "POLYGON((-50 -50, 50 -50, 50 50, -50 50, -50 -50))", 0, 1, 1.0, 1.0)], "hybas_id long, level int, shape_wkt string, next_down long, "
+                          "pfaf_id long, sub_area double, up_area double").write.parquet(f"{folder}/basins.parquet")
+    assert [tuple(r) for r in raster.basin_terrain_aspect(spark, folder).collect()] == [(7, 4, 2, 270)]
