@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from geoloom.session import checkpoint_root, new_table_path
 
 N_BUCKETS = 16
+# Each batch rewrites the buckets it touches, so files are taken together up to this size.
+BATCH_BYTES = 1 << 30
 
 
 def _list_dirs(spark: SparkSession, path: str) -> list[str]:
@@ -80,9 +82,9 @@ def merge_batch(batch: DataFrame, batch_id: int, target: str) -> None:
 
 
 def run_upsert_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
-                      on_batch=None) -> None:
-    """Process every file of the table ``source`` (a folder of files, or one file) into ``target``, one
-    file per micro-batch, and stop when nothing is left."""
+                      on_batch=None, batch_bytes: int = BATCH_BYTES) -> None:
+    """Process every file of the table ``source`` (a folder of files, or one file) into ``target``, files of
+    up to ``batch_bytes`` per micro-batch, and stop when nothing is left."""
     schema = spark.read.parquet(source).schema
     # as a pattern, the path may name a file as well as a folder
     pattern = f"{source[:-1]}[{source[-1]}]"
@@ -92,7 +94,7 @@ def run_upsert_stream(spark: SparkSession, source: str, target: str, checkpoint:
         if on_batch is not None:
             on_batch(spark, df, batch_id)
 
-    q = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+    q = (spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
          .parquet(pattern)
          .writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())

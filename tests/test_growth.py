@@ -35,3 +35,15 @@ def test_aspect_of_a_basin_over_fine_terrain(spark):
     spark.createDataFrame([(7, 4, "POLYGON((-50 -50, 50 -50, 50 50, -50 50, -50 -50))", 0, 1, 1.0, 1.0)], "hybas_id long, level int, shape_wkt string, next_down long, "
                           "pfaf_id long, sub_area double, up_area double").write.parquet(f"{folder}/basins.parquet")
     assert [tuple(r) for r in raster.basin_terrain_aspect(spark, folder).collect()] == [(7, 4, 2, 270)]
+
+
+def test_stream_takes_small_files_together(spark):
+    folder = new_table_path(spark, "many_files")
+    rows = spark.range(0, 600, 1, 6).select((F.col("id") % 100).alias("gbifid"), F.format_string("%03d", "id").alias("lastinterpreted"))
+    rows.write.parquet(f"{folder}/records.parquet")
+    for size, batches in ((1 << 30, 1), (1, 6)):
+        seen = []
+        S.run_upsert_stream(spark, f"{folder}/records.parquet", f"{folder}/{size}", f"{folder}/{size}_at", lambda s, b, k: seen.append(k), size)
+        assert len(seen) == batches
+        got = S.read_state(spark, f"{folder}/{size}", rows.schema).collect()
+        assert sorted((r.gbifid, r.lastinterpreted) for r in got) == [(k, str(500 + k)) for k in range(100)]
