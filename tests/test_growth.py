@@ -47,3 +47,12 @@ def test_stream_takes_small_files_together(spark):
         assert len(seen) == batches
         got = S.read_state(spark, f"{folder}/{size}", rows.schema).collect()
         assert sorted((r.gbifid, r.lastinterpreted) for r in got) == [(k, str(500 + k)) for k in range(100)]
+
+
+def test_basin_counts_take_small_files_together(spark, data_root, monkeypatch):
+    folder, merged, merge = new_table_path(spark, "many_records"), [], S.merge_batch
+    for name in ("occurrences", "basins"):
+        spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet").repartition(4).write.parquet(f"{folder}/{name}.parquet")
+    monkeypatch.setattr(S, "merge_batch", lambda df, k, to: (merged.append(k), merge(df, k, to)))
+    got = S.occurrence_stream_basin_counts(spark, folder)
+    assert len(merged) == 1 and got.count() > 0
