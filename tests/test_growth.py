@@ -49,6 +49,17 @@ def test_stream_takes_small_files_together(spark):
         assert sorted((r.gbifid, r.lastinterpreted) for r in got) == [(k, str(500 + k)) for k in range(100)]
 
 
+def test_nearest_within_a_limit(spark):
+    rng = np.random.default_rng(5)
+    at, to = rng.uniform(0, 9, (60, 2)).round(1), rng.uniform(0, 9, (40, 2)).round(1)
+    points = spark.createDataFrame([(k, float(a), float(b)) for k, (a, b) in enumerate(at)], "id int, x double, y double")
+    segs = spark.createDataFrame([(k, *map(float, (a, b, a, b))) for k, (a, b) in enumerate(to)], "k int, __ax double, __ay double, __bx double, __by double")
+    got = {r.id: r.k for r in SJ.nearest_within(points, ["id"], "x", "y", segs, 0.5, ["k"], []).collect()}
+    far = [[math.hypot(*(a - b)) for b in to] for a in at]
+    assert got == {k: int(np.argmin(d)) for k, d in enumerate(far) if min(d) <= 0.5}
+    assert SJ.nearest_within(points, ["id"], "x", "y", segs.where("false"), 0.5, ["k"], []).count() == 0
+
+
 def test_basin_counts_take_small_files_together(spark, data_root, monkeypatch):
     folder, merged, merge = new_table_path(spark, "many_records"), [], S.merge_batch
     for name in ("occurrences", "basins"):
