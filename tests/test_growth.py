@@ -12,6 +12,18 @@ from geoloom.session import cut_lineage, new_table_path
 from geoloom.streaming import occurrence_stream as S
 
 
+def test_gaps_between_buildings_close(spark):
+    # made-up outlines: two houses 8 m apart across the border of two tiles, and one far off
+    square = lambda x: "MULTIPOLYGON(((" + ", ".join(f"{x + a} {b}" for a, b in ((0, 0), (20, 0), (20, 20), (0, 20), (0, 0))) + ")))"
+    rows = [(str(k), "multipolygons", None, None, None, "yes", None, None, square(x)) for k, x in ((1, 488.0), (2, 516.0), (3, 900.0))]
+    folder = new_table_path(spark, "houses")
+    spark.createDataFrame(rows, "osm_id string, layer string, name string, highway string, place string, building string, admin_level string, "
+                          "other_tags string, geom_wkt string").write.parquet(f"{folder}/map_features.parquet")
+    got = {r.block_id: r for r in overlay.building_close_gaps(spark, folder).collect()}
+    assert {k: r.n_buildings for k, r in got.items()} == {1: 2, 3: 1}
+    assert got[3].n_cells == 100 and 200 < got[1].n_cells <= 240
+
+
 def fine_terrain(spark, at, n, values):
     """A folder with square tiles of ``n`` made-up pixels a side, 0.00001 degrees wide, at places far from each other."""
     folder, step = new_table_path(spark, "fine_terrain"), 1e-5
