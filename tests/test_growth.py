@@ -12,6 +12,19 @@ from geoloom.session import cut_lineage, new_table_path
 from geoloom.streaming import occurrence_stream as S
 
 
+def plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_stored_tables_of_many_rows_are_not_broadcast(spark):
+    few = spark.range(300).select("id")
+    many = cut_lineage(few.withColumn("k", F.explode(F.sequence(F.lit(1), F.lit(1000)))))
+    assert many.count() == 300_000
+    assert "BroadcastHashJoin" not in plan(many.join(many.select("id", F.col("k").alias("n")), "id"))
+    small = cut_lineage(few)
+    assert "BroadcastHashJoin" in plan(small.join(small.select("id", F.lit(1).alias("n")), "id"))
+
+
 def test_gaps_between_buildings_close(spark):
     # made-up outlines: two houses 8 m apart across the border of two tiles, and one far off
     square = lambda x: "MULTIPOLYGON(((" + ", ".join(f"{x + a} {b}" for a, b in ((0, 0), (20, 0), (20, 20), (0, 20), (0, 0))) + ")))"
