@@ -34,7 +34,8 @@ LETTERS = np.array([*range(97, 123), *range(0xC0, 0x100)], np.uint64)
 BLOCKS_PER_WORD, BITS_PER_WORD, MOST_BLOCKS = 0.4, 5, 1 << 22
 #: words of this length or more share a shard
 LONGEST_SHARD = 64
-_CELLS = 1 << 20
+#: edits looked up at once; a task holds several numbers for each
+_CELLS = 1 << 17
 _DISTINCT = 1 << 17
 
 

@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import pytest
@@ -46,3 +47,14 @@ def test_all_pairs_of_words(spark, monkeypatch, most_blocks):
 def test_long_chain_of_forms(spark):
     forms = spark.createDataFrame([(f"w{k}", f"w{k + 1}") for k in range(37)], "word string, form string")
     assert {r.root for r in spelling.roots(forms).collect()} == {"w37"}
+
+
+def test_edits_are_looked_up_in_little_memory():
+    words = ["".join(chr(97 + k // 26 ** i % 26) for i in range(8)) for k in range(30000)]
+    tracemalloc.start()
+    for group in spelling.by_length(words):
+        for at in range(group.length):
+            spelling.filter_place(group.replacements(at)[2], 1000)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20e6
