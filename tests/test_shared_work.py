@@ -1,5 +1,11 @@
 """Shapes are decoded once and in many tasks."""
 
+import time
+
+import numpy as np
+import pytest
+
+from geoloom.functions import planar as P
 from geoloom.plans import overlay, streetmap
 
 
@@ -14,3 +20,13 @@ def test_filters_on_features_do_not_decode_text_again(spark, small):
 def test_few_bytes_of_features_are_decoded_in_many_tasks(spark, small):
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert streetmap.roads(spark, small).select("osm_id", "g").rdd.getNumPartitions() == n
+
+
+def test_length_near_a_long_outline_is_measured_at_once():
+    angle = np.linspace(0, 2 * np.pi, 2001)
+    ring = 100 * np.column_stack([np.cos(angle), np.sin(angle)])
+    ring[-1] = ring[0]
+    line = np.column_stack([np.linspace(-150, 150, 101), np.zeros(101)])
+    start = time.monotonic()
+    assert P.line_length_within(line, [[ring]], 10.0) == pytest.approx(220.0, abs=0.01)
+    assert time.monotonic() - start < 2
