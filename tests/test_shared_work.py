@@ -30,3 +30,13 @@ def test_length_near_a_long_outline_is_measured_at_once():
     start = time.monotonic()
     assert P.line_length_within(line, [[ring]], 10.0) == pytest.approx(220.0, abs=0.01)
     assert time.monotonic() - start < 2
+
+
+def test_union_of_many_lines_takes_no_time_by_pairs():
+    n = 6000
+    x = np.arange(n, dtype=float)
+    lines = [np.array([(a, 0.0), (a + 0.5, 1.0), (a + 0.9, 0.0)]) for a in x]
+    start = time.monotonic()
+    pieces, networks = P.line_union(lines)
+    assert time.monotonic() - start < 3
+    assert (len(pieces), networks) == (2 * n, n)
