@@ -135,7 +135,8 @@ def zonal_stats(spark: SparkSession, folder: str, zones: DataFrame, key: str, ti
     # a little wider than the tile, so that rounding hides no pixel that a zone only touches
     boxes = tiles.select("tile", edge("x0", F.col("px0") - 0.01, "ax").alias("tx0"), edge("x0", F.col("px0") + F.col("width") + 0.01, "ax").alias("tx1"),
                          edge("y0", -F.col("py0") - rows - 0.01, "ay").alias("ty0"), edge("y0", 0.01 - F.col("py0"), "ay").alias("ty1"))
-    z = cut_lineage(SJ.with_bbox(zones.select(key, "g"), "g").where("__bxmin IS NOT NULL"))  # shapes are read from text once
+    zones = cut_lineage(SJ.with_bbox(zones.select(key, "g"), "g"))  # shapes are read from text once
+    z = zones.where("__bxmin IS NOT NULL")
     box = [f"__b{k}" for k in ("xmin", "ymin", "xmax", "ymax")]
     side = boxes.agg(F.max(F.greatest(F.col("tx1") - F.col("tx0"), F.col("ty1") - F.col("ty0")))).first()[0] or 1.0
     pairs = SJ.box_pairs(z, boxes, box, ["tx0", "ty0", "tx1", "ty1"], SJ.auto_cell_size(z, *box, side)) \
@@ -163,9 +164,8 @@ def basin_terrain_stats(spark: SparkSession, folder: str) -> DataFrame:
 def river_terrain_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Terrain statistics under every river line, written back as river columns."""
     from geoloom.plans.rivers import rivers
-    r = rivers(spark, folder)
-    st = zonal_stats(spark, folder, r.select("hyriv_id", "g"), "hyriv_id")
-    stored = write_table(r.drop("g").join(st, "hyriv_id", "left"), spark, "rivers_with_terrain")
+    st = zonal_stats(spark, folder, rivers(spark, folder).select("hyriv_id", "g"), "hyriv_id")
+    stored = write_table(read_table(spark, folder, "rivers").join(st, "hyriv_id", "left"), spark, "rivers_with_terrain")
     return stored.select("hyriv_id", "pixel_count", "dem_mean", "dem_min", "dem_max")
 
 

@@ -1,4 +1,4 @@
-"""Shapes are decoded once and in many tasks."""
+"""Shapes are decoded once and in many tasks, and segments are compared only with those near them."""
 
 import time
 
@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from geoloom.functions import planar as P
-from geoloom.plans import overlay, streetmap
+from geoloom.plans import overlay, rivers, streetmap
 
 
 def filters(df):
@@ -22,14 +22,9 @@ def test_few_bytes_of_features_are_decoded_in_many_tasks(spark, small):
     assert streetmap.roads(spark, small).select("osm_id", "g").rdd.getNumPartitions() == n
 
 
-def test_length_near_a_long_outline_is_measured_at_once():
-    angle = np.linspace(0, 2 * np.pi, 2001)
-    ring = 100 * np.column_stack([np.cos(angle), np.sin(angle)])
-    ring[-1] = ring[0]
-    line = np.column_stack([np.linspace(-150, 150, 101), np.zeros(101)])
-    start = time.monotonic()
-    assert P.line_length_within(line, [[ring]], 10.0) == pytest.approx(220.0, abs=0.01)
-    assert time.monotonic() - start < 2
+def test_few_bytes_of_rivers_are_decoded_in_many_tasks(spark, small):
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert rivers.rivers(spark, small).select("hyriv_id", "g").rdd.getNumPartitions() == n
 
 
 def test_union_of_many_lines_takes_no_time_by_pairs():
@@ -40,3 +35,13 @@ def test_union_of_many_lines_takes_no_time_by_pairs():
     pieces, networks = P.line_union(lines)
     assert time.monotonic() - start < 3
     assert (len(pieces), networks) == (2 * n, n)
+
+
+def test_length_near_a_long_outline_is_measured_at_once():
+    angle = np.linspace(0, 2 * np.pi, 2001)
+    ring = 100 * np.column_stack([np.cos(angle), np.sin(angle)])
+    ring[-1] = ring[0]
+    line = np.column_stack([np.linspace(-150, 150, 101), np.zeros(101)])
+    start = time.monotonic()
+    assert P.line_length_within(line, [[ring]], 10.0) == pytest.approx(220.0, abs=0.01)
+    assert time.monotonic() - start < 2
