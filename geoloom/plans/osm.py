@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from geoloom.functions import geometry as G
 from geoloom.functions.rings import closed_rings
-from geoloom.session import ship_package
+from geoloom.session import cut_lineage, ship_package
 
 COMMON_TAGS = ["name", "highway", "place", "building", "admin_level"]
 AREA_KEYS = ["building", "landuse", "natural", "amenity", "leisure", "area"]
@@ -50,7 +50,8 @@ def assemble_osm(nodes: DataFrame, ways: DataFrame, relations: DataFrame) -> Dat
     ship_package(nodes.sparkSession)
     pts = nodes.where(F.size("tags") > 0).select(F.col("node_id").alias("osm_id"), F.lit("points").alias("layer"),
                                                  G.point_geom("lon", "lat").alias("g"), "tags")
-    wl = way_lines(ways, nodes).join(ways.select("way_id", "tags"), "way_id")
+    # lines of ways serve three layers
+    wl = cut_lineage(way_lines(ways, nodes).join(ways.select("way_id", "tags"), "way_id"))
     is_area = F.exists(F.map_keys("tags"), lambda k: k.isin(*AREA_KEYS)) & ~F.map_contains_key("tags", "highway")
     tagged = wl.where(F.size("tags") > 0)
     lines = tagged.where(~(_closed(F.col("line")) & is_area)).select(
@@ -64,6 +65,7 @@ def assemble_osm(nodes: DataFrame, ways: DataFrame, relations: DataFrame) -> Dat
     per_rel = mlines.groupBy("rel_id", "rtype").agg(
         F.first("tags").alias("tags"),
         F.array_sort(F.collect_list(F.struct("mpos", F.col("m.role").alias("role"), "line"))).alias("ms"))
+    per_rel = cut_lineage(per_rel)
 
     def member_rings(inner):
         # coalesce: a member without a role belongs to the outline
