@@ -45,3 +45,18 @@ def test_length_near_a_long_outline_is_measured_at_once():
     start = time.monotonic()
     assert P.line_length_within(line, [[ring]], 10.0) == pytest.approx(220.0, abs=0.01)
     assert time.monotonic() - start < 2
+
+
+def test_crowded_capsules_cover_what_they_did_one_by_one():
+    rng = np.random.default_rng(3)
+    a = rng.random((60, 2))
+    b, r = a + rng.normal(size=(60, 2)) * 0.05, rng.choice([0.03, 0.055], 60)
+    box = np.array([[0.2, 0.2], [0.8, 0.2], [0.8, 0.8], [0.2, 0.8], [0.2, 0.2]])
+    plain = P.region_pieces([*(P.capsule(*c) for c in zip(a, b, r)), [box]], lambda m: m[:-1].any(axis=0) & m[-1])
+    split = []
+    whole = P.split_segments
+    with pytest.MonkeyPatch.context() as m:
+        m.setattr(P, "split_segments", lambda s, tol: split.append(len(s)) or whole(s, tol))
+        got = P.united_capsules(a, b, r, box)
+    assert P.pieces_area(got) == pytest.approx(P.pieces_area(plain), rel=1e-9)
+    assert split[0] < 60 * 64 / 3
