@@ -18,7 +18,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoloom.session import checkpoint_root, new_table_path
+from geoloom.session import checkpoint_root, new_table_path, spread_out
 
 N_BUCKETS = 16
 # Each batch rewrites the buckets it touches, so files are taken together up to this size.
@@ -70,21 +70,19 @@ def merge_batch(batch: DataFrame, batch_id: int, target: str) -> None:
     touched = {r["bucket"] for r in b.select("bucket").distinct().collect()}  # at most N_BUCKETS values
     if touched:
         prev_paths = latest_bucket_paths(spark, target, before=batch_id, buckets=touched)
-        merged = b
+        out = b
         if prev_paths:
-            prev = spark.read.schema(b.drop("bucket").schema).parquet(*prev_paths) \
+            prev = spark.read.schema(b.drop("bucket").schema).parquet(*prev_paths)
+            out = newest_per_key(prev.unionByName(b.drop("bucket"))) \
                 .withColumn("bucket", F.pmod(F.xxhash64("gbifid"), F.lit(N_BUCKETS)).cast("int"))
-            merged = prev.unionByName(b)
-        out = newest_per_key(merged.drop("bucket")) \
-            .withColumn("bucket", F.pmod(F.xxhash64("gbifid"), F.lit(N_BUCKETS)).cast("int"))
         out.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{target}/v={batch_id}")
     b.unpersist()
 
 
 def run_upsert_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
-                      on_batch=None, batch_bytes: int = BATCH_BYTES) -> None:
+                      on_batch=None, batch_bytes: int = BATCH_BYTES, columns: list[str] | None = None) -> None:
     """Process every file of the table ``source`` (a folder of files, or one file) into ``target``, files of
-    up to ``batch_bytes`` per micro-batch, and stop when nothing is left."""
+    up to ``batch_bytes`` per micro-batch, and stop when nothing is left. ``target`` keeps only ``columns``, if given."""
     schema = spark.read.parquet(source).schema
     # as a pattern, the path may name a file as well as a folder
     pattern = f"{source[:-1]}[{source[-1]}]"
@@ -95,7 +93,7 @@ def run_upsert_stream(spark: SparkSession, source: str, target: str, checkpoint:
             on_batch(spark, df, batch_id)
 
     q = (spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
-         .parquet(pattern)
+         .parquet(pattern).select(*columns or schema.names)
          .writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
@@ -118,6 +116,10 @@ def occurrence_stream_upsert(spark: SparkSession, folder: str) -> DataFrame:
                         "coordinateuncertaintyinmeters", "eventdate")
 
 
+#: What decides the basin and the species a record counts for.
+COUNTED = ["gbifid", "lastinterpreted", "taxonkey", "decimallatitude", "decimallongitude"]
+
+
 def _latest_version(spark: SparkSession, root: str, before: int) -> str | None:
     versions = [int(v[2:]) for v in _list_dirs(spark, root) if re.fullmatch(r"v=\d+", v) and int(v[2:]) < before]
     return f"{root}/v={max(versions)}" if versions else None
@@ -130,7 +132,8 @@ def occurrence_stream_basin_counts(spark: SparkSession, folder: str) -> DataFram
     records it delivers: their previous newest version (if valid) is subtracted from the basins it
     lay in, their new newest version added, and the new counts version is the previous one plus
     these deltas. A batch therefore costs the size of the batch plus the (basin, taxon) table, not
-    the size of all records, and re-running it rewrites the same version."""
+    the size of all records, and re-running it rewrites the same version. Of a record's columns, only
+    those that the counts depend on are read and kept."""
     from geoloom.operators import spatial_join as SJ
     from geoloom.plans.basins import basins, BASIN_CELL
     from geoloom.plans.occurrences import coordinate_problem
@@ -138,25 +141,28 @@ def occurrence_stream_basin_counts(spark: SparkSession, folder: str) -> DataFram
     source = f"{folder.rstrip('/')}/occurrences.parquet"
     target, ckpt = _stream_paths(spark, "occurrence_latest_for_counts")
     counts_root = target + "_counts"
-    schema = spark.read.parquet(source).schema
+    schema = spark.read.parquet(source).select(*COUNTED).schema
     b6 = basins(spark, folder, 6).select("hybas_id", "g")
     empty = "hybas_id bigint, taxonkey bigint, n bigint"
 
-    def basin_taxa(s: SparkSession, paths: list[str], keys: DataFrame, sign: int) -> DataFrame:
+    def basin_taxa(s: SparkSession, paths: list[str], keys: DataFrame | None, sign: int) -> DataFrame:
         if not paths:
             return s.createDataFrame([], empty)
-        st = s.read.schema(schema).parquet(*paths).join(keys, "gbifid", "left_semi") \
-            .where(coordinate_problem().isNull()) \
+        st = s.read.schema(schema).parquet(*paths)
+        st = (st if keys is None else st.join(keys, "gbifid", "left_semi")).where(coordinate_problem().isNull()) \
             .select("gbifid", "taxonkey", F.col("decimallongitude").alias("lon"), F.col("decimallatitude").alias("lat"))
-        pairs = SJ.points_in_polygons(st, "lon", "lat", b6, "g", BASIN_CELL)
+        # few bytes make long work here, so records are dealt evenly
+        pairs = SJ.points_in_polygons(spread_out(st, "gbifid"), "lon", "lat", b6, "g", BASIN_CELL)
         return pairs.groupBy("hybas_id", "taxonkey").agg((F.count(F.lit(1)) * sign).alias("n"))
 
     def apply_delta(s: SparkSession, batch: DataFrame, batch_id: int) -> None:
         keys = batch.select("gbifid").distinct()
         touched = {r["b"] for r in keys.select(F.pmod(F.xxhash64("gbifid"), F.lit(N_BUCKETS)).cast("int").alias("b"))
                    .distinct().collect()}  # at most N_BUCKETS values
-        old = basin_taxa(s, latest_bucket_paths(s, target, before=batch_id, buckets=touched), keys, -1)
-        new = basin_taxa(s, latest_bucket_paths(s, target, before=batch_id + 1, buckets=touched), keys, 1)
+        before = latest_bucket_paths(s, target, before=batch_id, buckets=touched)
+        old = basin_taxa(s, before, keys, -1)
+        # without earlier records, all that are stored came with this batch
+        new = basin_taxa(s, latest_bucket_paths(s, target, before=batch_id + 1, buckets=touched), keys if before else None, 1)
         delta = old.unionByName(new).groupBy("hybas_id", "taxonkey").agg(F.sum("n").alias("d")).where("d <> 0")
         prev_path = _latest_version(s, counts_root, batch_id)
         prev = s.read.schema(empty).parquet(prev_path) if prev_path else s.createDataFrame([], empty)
@@ -165,7 +171,7 @@ def occurrence_stream_basin_counts(spark: SparkSession, folder: str) -> DataFram
             .where("n > 0")
         merged.write.mode("overwrite").parquet(f"{counts_root}/v={batch_id}")
 
-    run_upsert_stream(spark, source, target, ckpt, on_batch=apply_delta)
+    run_upsert_stream(spark, source, target, ckpt, on_batch=apply_delta, columns=COUNTED)
     latest = _latest_version(spark, counts_root, 1 << 62)
     if latest is None:
         return spark.createDataFrame([], "hybas_id bigint, records bigint, species bigint")

@@ -92,3 +92,10 @@ def test_basin_counts_take_small_files_together(spark, data_root, monkeypatch):
     monkeypatch.setattr(S, "merge_batch", lambda df, k, to: (merged.append(k), merge(df, k, to)))
     got = S.occurrence_stream_basin_counts(spark, folder)
     assert len(merged) == 1 and got.count() > 0
+
+
+def test_basin_counts_keep_only_what_they_depend_on(spark, small, monkeypatch):
+    merged, merge = [], S.merge_batch
+    monkeypatch.setattr(S, "merge_batch", lambda df, k, to: (merged.append(df.columns), merge(df, k, to)))
+    assert S.occurrence_stream_basin_counts(spark, small).count() > 0
+    assert merged == [["gbifid", "lastinterpreted", "taxonkey", "decimallatitude", "decimallongitude"]]
