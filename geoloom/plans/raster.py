@@ -17,7 +17,7 @@ from geoloom.functions import geometry as G
 from geoloom.functions.cells import squares_met
 from geoloom.operators import spatial_join as SJ
 from geoloom.sources.tables import read_table
-from geoloom.session import cut_lineage, ship_package, write_table
+from geoloom.session import cut_lineage, ship_package, spread_out, write_table
 
 
 def grid_of(tiles: DataFrame) -> DataFrame:
@@ -124,12 +124,12 @@ def zonal_stats(spark: SparkSession, folder: str, zones: DataFrame, key: str, ti
     """Per zone (``key``, geometry ``g``): pixel_count, mean, min, max, population std of the
     pixels whose closed square meets the zone. Zones with no pixel keep a row with count 0.
 
-    ``tiles`` (px0, py0, width, values) replace the terrain's own. Zones meet tiles first and only then pixels, so
+    ``tiles`` (px0, py0, width, values), a stored table, replace the terrain's own. Zones meet tiles first and only then pixels, so
     the work follows the pixels that exist, not those that a zone's bounding box could hold."""
     ship_package(spark)
     grid = grid_of(read_table(spark, folder, "dem_tiles")).select("x0", "y0", F.abs("sx").alias("ax"), F.abs("sy").alias("ay"))
-    tiles = terrain_tiles(spark, folder) if tiles is None else tiles
-    tiles = cut_lineage(tiles.where("width > 0 AND size(values) > 0").crossJoin(F.broadcast(grid))).withColumn("tile", F.monotonically_increasing_id())  # grid is a single row
+    tiles = cut_lineage(terrain_tiles(spark, folder)) if tiles is None else tiles
+    tiles = tiles.where("width > 0 AND size(values) > 0").withColumn("tile", F.monotonically_increasing_id()).crossJoin(F.broadcast(grid))  # grid is a single row
     edge = lambda c, n, step: F.col(c) + n * F.col(step)
     rows = F.size("values") / F.col("width")
     # a little wider than the tile, so that rounding hides no pixel that a zone only touches
@@ -187,14 +187,17 @@ def _facing(framed: np.ndarray) -> np.ndarray:
 
 @F.arrow_udf(T.ArrayType(T.DoubleType()))
 def _aspects(pixels: pa.Array, width: pa.Array, nodata: pa.Array, border: pa.Array) -> pa.Array:
-    """Aspects of a tile's pixels, given the pixels around it as (i, j, v) with (0, 0) at the upper left corner."""
+    """Aspects of a tile's pixels, given the pixels around it as (a, b, v): a row, column or corner of the tile that is
+    a columns and b rows of tiles before it."""
+    at = {0: slice(1, -1), 1: slice(0, 1), -1: slice(-1, None)}
     out = []
     for values, w, none, around in zip(pixels, width.to_pylist(), nodata.to_pylist(), border.to_pylist()):
         tile = values.values.to_numpy(zero_copy_only=False).astype(float).reshape(-1, w)
         framed = np.full((tile.shape[0] + 2, w + 2), np.nan)
         framed[1:-1, 1:-1] = np.where(tile == none, np.nan, tile)
         for p in around or []:
-            framed[p["j"], p["i"]] = np.nan if p["v"] == none else p["v"]
+            side, v = framed[at[p["b"]], at[p["a"]]], np.array(p["v"], float)
+            side[:] = np.where(v == none, np.nan, v).reshape(side.shape)
         out.append(_facing(framed).ravel())
     return pa.array(out, pa.list_(pa.float64()), from_pandas=True)
 
@@ -206,16 +209,21 @@ def aspect_tiles(spark: SparkSession, folder: str) -> DataFrame:
     Tiles stay whole: each sends only its outer pixels to the tiles beside it, which must have its size and
     stand on a common grid."""
     ship_package(spark)
-    t = placed_tiles(spark, folder).select("px0", "py0", "width", "height", "nodata", "pixels") \
-        .withColumns({"tx": F.floor(F.col("px0") / F.col("width")), "ty": F.floor(F.col("py0") / F.col("height"))}).dropDuplicates(["tx", "ty"])
-    w, h = F.col("width"), F.col("height")
-    steps = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a in (-1, 0, 1) for b in (-1, 0, 1) if a or b])
-    side = lambda step, n: F.when(step == 0, F.sequence(F.lit(0), n - 1)).when(step < 0, F.array(F.lit(0))).otherwise(F.array(n - 1))
-    sent = t.withColumn("s", F.explode(steps)).withColumn("i", F.explode(side(F.col("s.a"), w))).withColumn("j", F.explode(side(F.col("s.b"), h)))
-    border = sent.select((F.col("tx") + F.col("s.a")).alias("tx"), (F.col("ty") + F.col("s.b")).alias("ty"), F.struct(
-        (F.col("i") + 1 - F.col("s.a") * w).alias("i"), (F.col("j") + 1 - F.col("s.b") * h).alias("j"),
-        F.get("pixels", F.col("j") * w + F.col("i")).alias("v")).alias("p")).groupBy("tx", "ty").agg(F.collect_list("p").alias("border"))
-    return t.join(border, ["tx", "ty"], "left").select("px0", "py0", "width", _aspects("pixels", "width", "nodata", "border").alias("values"))
+    t = placed_tiles(spark, folder)
+    w, h, tx, ty = F.col("width"), F.col("height"), F.floor(F.col("px0") / F.col("width")), F.floor(F.col("py0") / F.col("height"))
+    own = F.struct("px0", "py0", "width", "nodata", "pixels")
+
+    def sent(a: int, b: int) -> Column:
+        """What the tile that is a columns and b rows of tiles further gets to see."""
+        column, row = w - 1 if a > 0 else F.lit(0), h - 1 if b > 0 else F.lit(0)
+        v = F.transform(F.sequence(F.lit(0), h - 1), lambda j: F.get("pixels", j * w + column)) if a and not b \
+            else F.slice("pixels", row * w + (column if a else 0) + 1, F.lit(1) if a else w)
+        return F.struct((tx + a).alias("tx"), (ty + b).alias("ty"), F.lit(None).alias("own"), F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), v.alias("v")).alias("side"))
+    kept = F.struct(tx.alias("tx"), ty.alias("ty"), own.alias("own"), F.lit(None).alias("side"))
+    met = t.select(F.inline(F.array(kept, *[sent(a, b) for a in (-1, 0, 1) for b in (-1, 0, 1) if a or b])))
+    # few bytes make long work here, so partitions are not left to be merged by size
+    framed = spread_out(met, "tx", "ty").groupBy("tx", "ty").agg(F.first("own", ignorenulls=True).alias("own"), F.collect_list("side").alias("border"))
+    return framed.where("own IS NOT NULL").select("own.px0", "own.py0", "own.width", _aspects("own.pixels", "own.width", "own.nodata", "border").alias("values"))
 
 
 def terrain_aspect(spark: SparkSession, folder: str, tiles: DataFrame | None = None) -> DataFrame:

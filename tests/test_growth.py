@@ -62,6 +62,11 @@ def test_aspect_of_a_basin_over_fine_terrain(spark):
     assert [tuple(r) for r in raster.basin_terrain_aspect(spark, folder).collect()] == [(7, 4, 2, 270)]
 
 
+def test_aspects_are_found_in_many_tasks(spark, small):
+    tiles = cut_lineage(raster.aspect_tiles(spark, small))
+    assert tiles.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_stream_takes_small_files_together(spark):
     folder = new_table_path(spark, "many_files")
     rows = spark.range(0, 600, 1, 6).select((F.col("id") % 100).alias("gbifid"), F.format_string("%03d", "id").alias("lastinterpreted"))
