@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from geoloom.functions import geometry as G
 from geoloom.functions import planar as P
-from geoloom.functions.clip import clip_line, clip_polygon
+from geoloom.functions.clip import clip_line, clip_polygon, cut_line, outside_stretches, stretch_in_corridor
 from geoloom.functions.rings import signed_area
 from geoloom.plans import borders, overlay, streetmap
 
@@ -107,3 +107,16 @@ def test_elevation_bands(spark, made_up):
     assert {k: round(r.area, 9) for k, r in got.items()} == {(1, 0): 8.0, (1, 1000): 4.0, (1, -1000): 2.0}
     # no side between pixels of a band remains inside it
     assert got[1, 0].amax == 1000 and got[1, 0].geom_wkt.count("(") == 3 and "1 1" not in got[1, 0].geom_wkt.replace(",", " , ").split(" , ")
+
+
+def test_side_outside_of_many_corridors(spark):
+    # made-up corridors, all in one batch, against the side cut by their outlines
+    rng = np.random.default_rng(4)
+    corridors = [(*map(float, rng.uniform(0, 5, 4)), float(rng.uniform(0.05, 0.3))) for _ in range(12)]
+    side = np.array([(0.5, 1.0), (4.5, 3.5)])
+    rows = spark.createDataFrame(corridors, "ax double, ay double, bx double, by double, radius double").select(
+        F.struct(*[F.lit(float(v)).alias(c) for v, c in zip(side.ravel(), ("ax", "ay", "bx", "by"))]).alias("side"), F.struct("*").alias("c"))
+    taken = rows.select("side", stretch_in_corridor("side", "c").alias("s")).where("s.first < s.last").groupBy("side").agg(F.collect_list("s").alias("s"))
+    (got,) = taken.select(outside_stretches("side", "s").alias("p")).select("p.*").collect()
+    pieces, inside = cut_line(side, [P.capsule(np.array(c[:2]), np.array(c[2:4]), c[4]) for c in corridors], edge=False)
+    assert inside.any() and np.allclose(np.column_stack(got), pieces[~inside], atol=1e-12)
