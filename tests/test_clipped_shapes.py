@@ -120,3 +120,12 @@ def test_side_outside_of_many_corridors(spark):
     (got,) = taken.select(outside_stretches("side", "s").alias("p")).select("p.*").collect()
     pieces, inside = cut_line(side, [P.capsule(np.array(c[:2]), np.array(c[2:4]), c[4]) for c in corridors], edge=False)
     assert inside.any() and np.allclose(np.column_stack(got), pieces[~inside], atol=1e-12)
+
+
+def test_polygons_away_from_every_outline_are_not_cut(monkeypatch):
+    seen, pieces = [], P.region_pieces
+    monkeypatch.setattr(P, "region_pieces", lambda polygons, *a: (seen.append(len(polygons)), pieces(polygons, *a))[1])
+    box = lambda x, y: [np.array([[x, y], [x + 0.5, y], [x + 0.5, y + 0.5], [x, y + 0.5], [x, y]])]
+    (inner,), = clip_polygon(box(3.0, 3.0), [SQUARE])
+    assert signed_area(inner) == 0.25 and clip_polygon(box(1.2, 1.2), [SQUARE]) == [] and clip_polygon(box(6.0, 1.0), [SQUARE]) == []
+    assert seen == [1]
